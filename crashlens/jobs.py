@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses
-from crashlens.sources import load_table
+from crashlens.plans import analyses, approximate, batch, breakdowns, profiles, readings, steps, vehicles
+from crashlens.schema import CRASH_TABLES
+from crashlens.session import scratch_path
+from crashlens.sources import load_table, read_csv_report, write_csv_report
+from crashlens.sources.views import persons_per_make_sql
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +63,183 @@ def speeding_top_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyses.speeding_top_makes(
         _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"), _t(spark, tables_dir, "charges")
     )
+
+
+# ----- measures and identifiers behind the answers -----
+
+def fatal_no_airbag_make_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.fatal_no_airbag_make_counts(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+def speeding_make_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.speeding_make_counts(
+        _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"), _t(spark, tables_dir, "charges")
+    )
+
+
+def alcohol_zip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.alcohol_zip_counts(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+def hit_and_run_licensed_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.hit_and_run_licensed_vins(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+def severe_no_property_crash_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.severe_no_property_crash_ids(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "damages"))
+
+
+def male_fatality_crash_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.male_fatality_crash_ids(_t(spark, tables_dir, "primary_person"))
+
+
+def top_vehicle_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.top_vehicle_colors(_t(spark, tables_dir, "units"))
+
+
+# ----- the questions read as asked -----
+
+def male_deaths_summed_per_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.male_deaths_summed_per_crash(_t(spark, tables_dir, "primary_person"))
+
+
+def two_wheeler_unit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.two_wheeler_unit_count(_t(spark, tables_dir, "units"))
+
+
+def fatal_driver_car_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.fatal_driver_car_makes(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+def crashes_without_females_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.crashes_without_females_by_state(_t(spark, tables_dir, "primary_person"))
+
+
+def alcohol_car_driver_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.alcohol_car_driver_zips(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+def insured_severe_no_property_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.insured_severe_no_property_crashes(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "damages"))
+
+
+def speeding_driver_units_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.speeding_driver_units_by_make(
+        _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"), _t(spark, tables_dir, "charges")
+    )
+
+
+# ----- data-quality profiles -----
+
+def _all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, tables_dir, name) for name in CRASH_TABLES}
+
+
+def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.exact_duplicate_rows(_all_tables(spark, tables_dir))
+
+
+def sentinel_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.sentinel_null_profile(_all_tables(spark, tables_dir))
+
+
+def unmatched_unit_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.unmatched_unit_references(_all_tables(spark, tables_dir))
+
+
+# ----- vehicles -----
+
+def repeat_crash_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vehicles.repeat_crash_vins(_t(spark, tables_dir, "units"))
+
+
+def vin_linked_crash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the connected-components rounds (each checkpointed) before returning."""
+    return vehicles.vin_linked_crash_groups(_t(spark, tables_dir, "units"))
+
+
+def latest_unit_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the merged units table to ``target`` (default: a new folder under the
+    session's checkpoint folder) and returns it read back."""
+    target = target or scratch_path(spark, "latest_unit_reports")
+    return vehicles.write_latest_unit_reports(_t(spark, tables_dir, "units"), target)
+
+
+# ----- approximate answers -----
+
+def approx_distinct_hit_and_run_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_hit_and_run_vins(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+def approx_top_alcohol_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_top_alcohol_zips(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+# ----- SQL, CSV and the batch -----
+
+def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return persons_per_make_sql(spark, _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+
+
+def csv_sink(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Writes the top-ethnicity answer as one CSV file to ``target`` (default: a new
+    folder under the checkpoint folder) and returns it read back as text."""
+    target = target or scratch_path(spark, "csv_sink")
+    answer = analyses.top_ethnicity_by_body_style(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+    write_csv_report(answer, target)
+    return read_csv_report(spark, target, answer.columns)
+
+
+def crash_report_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes ten CSV reports under ``output_dir`` (default: a new folder under the
+    checkpoint folder) and returns them read back as (analysis, value, detail)."""
+    output_dir = output_dir or scratch_path(spark, "crash_report_batch")
+    return batch.report_batch_from_folder(spark, tables_dir, output_dir)
+
+
+# ----- single steps -----
+
+def _step(fn, *tables: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(*[_t(spark, tables_dir, name) for name in tables])
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+project_columns = _step(steps.project_columns, "units")
+rename_columns = _step(steps.rename_columns, "primary_person")
+derive_columns = _step(steps.derive_columns, "units")
+filter_equals = _step(steps.filter_equals, "primary_person")
+filter_not_equals = _step(steps.filter_not_equals, "primary_person")
+filter_threshold = _step(steps.filter_threshold, "units")
+filter_in = _step(steps.filter_in, "primary_person")
+filter_not_in = _step(steps.filter_not_in, "units")
+filter_contains = _step(steps.filter_contains, "charges")
+filter_not_contains = _step(steps.filter_not_contains, "units")
+filter_any_contains = _step(steps.filter_any_contains, "units")
+filter_compound = _step(steps.filter_compound, "units")
+drop_nulls = _step(steps.drop_nulls, "primary_person")
+group_count = _step(steps.group_count, "units")
+group_count_multi_key = _step(steps.group_count_multi_key, "primary_person")
+group_count_non_null = _step(steps.group_count_non_null, "primary_person")
+group_multi_sum = _step(steps.group_multi_sum, "units")
+distinct_values = _step(steps.distinct_values, "units")
+count_distinct_with_null = _step(steps.count_distinct_with_null, "units")
+global_sum = _step(steps.global_sum, "units")
+scalar_result = _step(steps.scalar_result, "units")
+rank_in_group = _step(steps.rank_in_group, "units", "primary_person")
+top_per_group_with_ties = _step(steps.top_per_group_with_ties, "primary_person")
+sort_by_measure = _step(steps.sort_by_measure, "units")
+top_k = _step(steps.top_k, "units")
+arg_max = _step(steps.arg_max, "units")
+rank_slice = _step(steps.rank_slice, "units")
+join_composite_key = _step(steps.join_composite_key, "units", "primary_person")
+join_single_key = _step(steps.join_single_key, "units", "damages")
+join_three_way = _step(steps.join_three_way, "units", "primary_person", "charges")
+join_top_n_membership = _step(steps.join_top_n_membership, "units")
+upper_case = _step(steps.upper_case, "units")
+extract_digits = _step(steps.extract_digits, "units")
+lenient_int_cast = _step(steps.lenient_int_cast, "units")
+add_measures = _step(steps.add_measures, "units")
