@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.schema import NOT_AVAILABLE, UNIT_KEY
+from crashlens.schema import NOT_AVAILABLE, TABLE_COLUMNS, UNIT_KEY
 
 _PROFILE_TABLES = ["units", "primary_person", "charges", "damages", "endorsements", "restrictions"]
 _REFERRING_TABLES = ["primary_person", "charges", "endorsements", "restrictions"]
@@ -105,3 +105,15 @@ UNMATCHED_UNIT_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"AND u.UNIT_NBR = x.UNIT_NBR)) AS unmatched FROM {t} x"
     for t in _REFERRING_TABLES
 )
+
+SENTINEL_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {c} = 'NA') AS na_text, "
+    f"count(*) FILTER (WHERE rtrim({c}, ' ') = '') AS blank_text, "
+    f"count(*) FILTER (WHERE rtrim({c}, ' ') <> '' AND (starts_with({c}, ' ') OR ends_with({c}, ' '))) AS padded_text "
+    f"FROM {t}"
+    for t in _PROFILE_TABLES
+    for c, kind in TABLE_COLUMNS[t]
+    if kind == "string"
+)
