@@ -48,10 +48,31 @@ def lenient_int(c: str | Column) -> Column:
     return _col(c).try_cast("int")
 
 
+# The largest int, as text, for comparing ten-digit runs.
+_INT_MAX_TEXT = "2147483647"
+
+
+def digits_to_int(digits: str | Column) -> Column:
+    """The int value of a text of ASCII digits; NULL for empty text, NULL or a value
+    beyond the int range.
+
+    Same result as a lenient cast, but the cast only ever sees text that converts:
+    a failing cast is far slower than these length checks.
+    """
+    digits = _col(digits)
+    significant = F.ltrim(digits, F.lit("0"))
+    return (
+        F.when(digits == "", F.lit(None).cast("int"))
+        .when(significant == "", F.lit(0))
+        .when(F.length(significant) <= 9, significant.cast("int"))
+        .when((F.length(significant) == 10) & (significant <= F.lit(_INT_MAX_TEXT)), significant.cast("int"))
+    )
+
+
 def label_level(c: str | Column) -> Column:
     """The integer value of a label's first run of digits (``DAMAGED 05`` is 5);
-    NULL when the label has no digit or is NULL."""
-    return lenient_int(first_digits(c))
+    NULL when the label has no digit or is NULL (or the run exceeds the int range)."""
+    return digits_to_int(first_digits(c))
 
 
 # A real vehicle identification number: 17 characters, digits and upper-case letters

@@ -6,8 +6,8 @@ and a join over the edge table, so hubs (a node with a large share of all edges)
 handled by map-side partial aggregation and adaptive skew-join splitting; nothing
 gathers a component into one task or the driver.  The edge table is checkpointed to
 the shared checkpoint folder after every round to cut lineage, and the loop ends when
-a round leaves the edge set unchanged, at which point every component is a star
-around its smallest node.
+every component is a star around its smallest node (the fixed point of the two
+steps); edges that already form such stars need no round at all.
 """
 
 from __future__ import annotations
@@ -45,11 +45,17 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
-def _unchanged(new: DataFrame, old: DataFrame) -> bool:
-    # Both are sets; equal size and new ⊆ old means equal.
-    if new.count() != old.count():
-        return False
-    return new.join(old, ["lo", "hi"], "left_anti").limit(1).count() == 0
+def _is_star_forest(e: DataFrame) -> bool:
+    # The rounds have converged exactly when every component is a star around its
+    # smallest node: each node is the larger end of at most one edge, and no node is
+    # both the larger end of one edge and the smaller end of another.  One grouping
+    # job decides it.
+    roles = e.select(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")).unionByName(
+        e.select(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("as_hi").alias("as_hi"), F.max("as_lo").alias("as_lo"))
+    violations = per_node.where((F.col("as_hi") > 1) | ((F.col("as_hi") >= 1) & (F.col("as_lo") == 1)))
+    return violations.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame, src: str, dst: str,
@@ -62,14 +68,12 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, src: str
     """
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        if _unchanged(following, current):
-            current = following
-            break
-        current = following
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
     labels = current.select(F.col("hi").alias("_node"), F.col("lo").alias("component"))
     distinct_nodes = nodes.select(F.col(node).alias("_node")).where(F.col("_node").isNotNull()).distinct()
     return distinct_nodes.join(labels, "_node", "left").select(
