@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approximate, batch, breakdowns, profiles, readings, steps, vehicles
+from crashlens.plans import analyses, approximate, batch, breakdowns, profiles, readings, safety, steps, vehicles
 from crashlens.schema import CRASH_TABLES
 from crashlens.session import scratch_path
 from crashlens.sources import load_table, read_csv_report, write_csv_report
@@ -243,3 +243,11 @@ upper_case = _step(steps.upper_case, "units")
 extract_digits = _step(steps.extract_digits, "units")
 lenient_int_cast = _step(steps.lenient_int_cast, "units")
 add_measures = _step(steps.add_measures, "units")
+
+
+# ----- further road-safety tables -----
+
+injury_severity_by_restraint = _step(safety.injury_severity_by_restraint, "primary_person")
+fatality_rate_by_age_band = _step(safety.fatality_rate_by_age_band, "primary_person")
+licence_labels_by_type = _step(safety.licence_labels_by_type, "primary_person", "endorsements", "restrictions")
+report_lag_by_table = _step(safety.report_lag_by_table, "units", "primary_person", "charges")

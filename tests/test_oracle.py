@@ -7,7 +7,7 @@ import pytest
 
 from conftest import as_bag, duck, rows
 from crashlens import jobs
-from crashlens.plans import analyses, batch, breakdowns, profiles, readings, steps, vehicles
+from crashlens.plans import analyses, batch, breakdowns, profiles, readings, safety, steps, vehicles
 from crashlens.sources import views
 
 CASES = {
@@ -47,6 +47,10 @@ CASES = {
     "scalar_result": (jobs.scalar_result, steps.SCALAR_RESULT_SQL),
     "csv_sink": (jobs.csv_sink, analyses.TOP_ETHNICITY_BY_BODY_STYLE_SQL),
     "crash_report_batch": (jobs.crash_report_batch, batch.CRASH_REPORT_BATCH_SQL),
+    "injury_severity_by_restraint": (jobs.injury_severity_by_restraint, safety.INJURY_SEVERITY_BY_RESTRAINT_SQL),
+    "fatality_rate_by_age_band": (jobs.fatality_rate_by_age_band, safety.FATALITY_RATE_BY_AGE_BAND_SQL),
+    "licence_labels_by_type": (jobs.licence_labels_by_type, safety.LICENCE_LABELS_BY_TYPE_SQL),
+    "report_lag_by_table": (jobs.report_lag_by_table, safety.REPORT_LAG_BY_TABLE_SQL),
     "project_columns": (jobs.project_columns, steps.PROJECT_COLUMNS_SQL),
     "rename_columns": (jobs.rename_columns, steps.RENAME_COLUMNS_SQL),
     "derive_columns": (jobs.derive_columns, steps.DERIVE_COLUMNS_SQL),
