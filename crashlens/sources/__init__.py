@@ -2,6 +2,7 @@
 
 from crashlens.sources.csv import (
     CSV_NULL_TEXT,
+    read_csv_inferred,
     read_csv_report,
     read_csv_strings,
     read_csv_table,
@@ -15,6 +16,7 @@ __all__ = [
     "CSV_NULL_TEXT",
     "load_table",
     "load_tables",
+    "read_csv_inferred",
     "read_csv_report",
     "read_csv_strings",
     "read_csv_table",

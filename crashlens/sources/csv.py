@@ -45,6 +45,17 @@ def read_csv_strings(spark: SparkSession, path: str, *, multi_line: bool = False
     return _reader(spark, multi_line).option("inferSchema", "false").csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+    """Read headered CSV letting Spark infer each column's type from the data.
+
+    Convenient for exploration, but inference costs an extra pass over the files and
+    can damage data: ZIP text ``01234`` becomes the number 1234, and a column's type can
+    change between deliveries.  Jobs should use :func:`read_csv_table`, which types
+    columns by name.
+    """
+    return _reader(spark, multi_line).option("inferSchema", "true").csv(path)
+
+
 def read_csv_table(spark: SparkSession, path: str, table: str, *, multi_line: bool = False) -> DataFrame:
     """Read a crash table delivered as headered CSV and type its columns by name.
 

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from conftest import as_bag, duck
 from crashlens.plans import batch
 from crashlens.schema import MissingColumnsError
-from crashlens.sources import load_table, read_csv_report, read_csv_strings, read_csv_table, write_csv, write_csv_report
+from crashlens.sources import (
+    load_table,
+    read_csv_inferred,
+    read_csv_report,
+    read_csv_strings,
+    read_csv_table,
+    write_csv,
+    write_csv_report,
+)
 
 
 def _fresh() -> str:
@@ -112,3 +120,12 @@ def test_batch_cli_exits_non_zero_on_missing_column(spark, odd):
         df.write.parquet(f"{folder}/{name}.parquet")
     assert batch.main(["--tables-dir", folder, "--output-dir", f"{folder}/out"]) == 1
     assert not os.path.exists(f"{folder}/out")
+
+
+def test_inferred_scan_types_columns_from_data(spark):
+    out = f"{_fresh()}/inferred"
+    # Made-up rows: a ZIP with a leading zero, which inference turns into a number.
+    write_csv(spark.createDataFrame([(1, "01234", "x"), (2, "77001", None)], "a bigint, zip string, t string"), out)
+    df = read_csv_inferred(spark, out)
+    assert dict(df.dtypes) == {"a": "int", "zip": "int", "t": "string"}
+    assert sorted(r.zip for r in df.collect()) == [1234, 77001]
