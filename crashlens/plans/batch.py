@@ -47,12 +47,12 @@ def _nested(a: str, b: str) -> bool:
     return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
-def check_paths(inputs: dict[str, str], outputs: dict[str, str]) -> None:
+def check_paths(inputs: dict[str, str], outputs: dict[str, str], *, inputs_are_paths: bool = True) -> None:
     """Refuse any output that equals or contains (or lies inside) an input or another
     output, since writing a report replaces its whole folder."""
     outs = list(outputs.items())
     for name, out in outs:
-        for table, src in inputs.items():
+        for table, src in (inputs.items() if inputs_are_paths else []):
             if _nested(out, src):
                 raise PathClashError(f"output for {name} ({out}) clashes with input {table} ({src})")
     for i, (name_a, a) in enumerate(outs):
@@ -66,13 +66,19 @@ def default_outputs(output_dir: str) -> dict[str, str]:
 
 
 def load_inputs(spark: SparkSession, inputs: dict[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Load every table, check its required columns and type its columns by name."""
+    """Load every table, check its required columns and type its columns by name.
+
+    ``fmt`` is ``parquet`` or ``csv`` (``inputs`` holds paths) or ``table`` (``inputs``
+    holds catalog table names, such as a bucketed layout's tables).
+    """
     tables = {}
     for name in CRASH_TABLES:
         if fmt == "csv":
             df = read_csv_strings(spark, inputs[name])
         elif fmt == "parquet":
             df = spark.read.parquet(inputs[name])
+        elif fmt == "table":
+            df = spark.table(inputs[name])
         else:
             raise ValueError(f"unsupported input format: {fmt}")
         tables[name] = conform(df, name)
@@ -98,7 +104,7 @@ def run_report_batch(spark: SparkSession, inputs: dict[str, str], outputs: dict[
     missing = [name for name in ANALYSES if name not in outputs]
     if missing:
         raise ValueError(f"no output path for: {', '.join(missing)}")
-    check_paths(inputs, outputs)
+    check_paths(inputs, outputs, inputs_are_paths=fmt != "table")
     tables = load_inputs(spark, inputs, fmt)
 
     def answer(name: str) -> list[str]:
@@ -155,7 +161,8 @@ CRASH_REPORT_BATCH_SQL = "\nUNION ALL\n".join(
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Answer the ten crash questions and write CSV reports.")
-    parser.add_argument("--tables-dir", required=True, help="folder holding <table>.parquet or <table> CSV folders")
+    parser.add_argument("--tables-dir", help="folder holding <table>.parquet or <table> CSV folders")
+    parser.add_argument("--database", help="catalog database of a bucketed layout (instead of --tables-dir)")
     parser.add_argument("--output-dir", required=True, help="folder receiving one report folder per answer")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--parallelism", type=int, default=4)
@@ -164,12 +171,18 @@ def main(argv: list[str] | None = None) -> int:
 
     from crashlens.session import build_session
 
+    if bool(args.tables_dir) == bool(args.database):
+        parser.error("give exactly one of --tables-dir and --database")
     spark = build_session("crash-report-batch")
-    suffix = ".parquet" if args.format == "parquet" else ""
-    inputs = {name: f"{args.tables_dir.rstrip('/')}/{name}{suffix}" for name in CRASH_TABLES}
+    if args.database:
+        fmt = "table"
+        inputs = {name: f"`{args.database}`.`{name}`" for name in CRASH_TABLES}
+    else:
+        fmt = args.format
+        suffix = ".parquet" if fmt == "parquet" else ""
+        inputs = {name: f"{args.tables_dir.rstrip('/')}/{name}{suffix}" for name in CRASH_TABLES}
     try:
-        run_report_batch(spark, inputs, default_outputs(args.output_dir),
-                         fmt=args.format, parallelism=args.parallelism)
+        run_report_batch(spark, inputs, default_outputs(args.output_dir), fmt=fmt, parallelism=args.parallelism)
     except Exception as exc:
         log.error("batch failed: %s", exc)
         return 1
