@@ -8,18 +8,18 @@ from crashlens.operators import approx_distinct_with_null, top_k
 from crashlens.plans import analyses
 
 
-def approx_distinct_hit_and_run_vins(units: DataFrame, primary_person: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_hit_and_run_vins(units: DataFrame, primary_person: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimate of the licensed hit-and-run vehicle count (NULL VIN one value).
 
     The hit-and-run units are semi-joined to their licensed driver rows as in the
-    exact answer, but the distinct VINs are estimated with HyperLogLog++ sketches
-    merged map-side instead of shuffling every VIN; ``rsd`` 0.01 keeps the estimate
-    well within 5% of the exact count.
+    exact answer, but the distinct VINs are estimated with HyperLogLog sketches built
+    per task and merged, instead of shuffling every VIN; with ``2**14`` buckets the
+    relative standard error is about 0.8%, well within 5% of the exact count.
     """
     driver_units = analyses.licensed_driver_rows(primary_person).select("CRASH_ID", "UNIT_NBR").distinct()
     hit_and_run = units.where(units["VEH_HNR_FL"] == "Y").select("CRASH_ID", "UNIT_NBR", "VIN")
     vins = hit_and_run.join(driver_units, ["CRASH_ID", "UNIT_NBR"], "left_semi")
-    return approx_distinct_with_null(vins, "VIN", "approx_vins", rsd)
+    return approx_distinct_with_null(vins, "VIN", "approx_vins", lg_k)
 
 
 def approx_top_alcohol_zips(units: DataFrame, primary_person: DataFrame) -> DataFrame:
