@@ -251,3 +251,5 @@ injury_severity_by_restraint = _step(safety.injury_severity_by_restraint, "prima
 fatality_rate_by_age_band = _step(safety.fatality_rate_by_age_band, "primary_person")
 licence_labels_by_type = _step(safety.licence_labels_by_type, "primary_person", "endorsements", "restrictions")
 report_lag_by_table = _step(safety.report_lag_by_table, "units", "primary_person", "charges")
+ethnicity_share_by_body_style = _step(safety.ethnicity_share_by_body_style, "units", "primary_person")
+contributing_factor_ranking = _step(safety.contributing_factor_ranking, "units")

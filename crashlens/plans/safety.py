@@ -5,6 +5,9 @@
 * Licence endorsements and restrictions by the driver's licence type, the one use of
   the two licence tables the ten answers leave aside.
 * How late report rows arrive after their unit's first report, per table.
+* Each ethnicity's share of its body style's unit-person pairs, the margin behind the
+  ties-kept top-ethnicity answer.
+* Contributing factors ranked by the units rows that cite them.
 
 All are groupings over whole tables; every grouping is map-side combined and its
 result is bounded by the number of label combinations, not by the rows.
@@ -17,7 +20,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.schema import DRIVER, UNIT_KEY
+from crashlens.plans.analyses import ethnicity_pairs_by_style
+from crashlens.schema import DRIVER, NOT_AVAILABLE, UNIT_KEY
 
 # Plausible ages, in years; outside it (0, 999 and the like) an age is unknown.
 MIN_AGE = 1
@@ -96,6 +100,23 @@ def report_lag_by_table(units: DataFrame, primary_person: DataFrame, charges: Da
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def ethnicity_share_by_body_style(units: DataFrame, primary_person: DataFrame) -> DataFrame:
+    """Per (body style, ethnicity): unit-person pairs, sentinel styles dropped, and the
+    ethnicity's share of its style's pairs."""
+    pairs = ethnicity_pairs_by_style(units, primary_person)
+    return pairs.withColumn("share", F.col("pairs") / F.sum("pairs").over(Window.partitionBy("VEH_BODY_STYL_ID")))
+
+
+def contributing_factor_ranking(units: DataFrame) -> DataFrame:
+    """Contributing factors by the units rows citing them in either factor column (a
+    row citing one factor twice counts once; NULL and NA are not factors), most cited
+    first, ties by factor."""
+    factors = units.select(F.array_distinct(F.array("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID")).alias("_f"))
+    cited = factors.select(F.explode("_f").alias("factor")).where(F.col("factor") != NOT_AVAILABLE)
+    counts = cited.groupBy("factor").agg(F.count(F.lit(1)).alias("unit_rows"))
+    return counts.orderBy(F.col("unit_rows").desc(), F.col("factor").asc())
+
+
 INJURY_SEVERITY_BY_RESTRAINT_SQL = """
 SELECT PRSN_REST_ID, PRSN_INJRY_SEV_ID, count(*) AS person_rows,
        count(*) / sum(count(*)) OVER (PARTITION BY PRSN_REST_ID) AS share
@@ -137,3 +158,21 @@ REPORT_LAG_BY_TABLE_SQL = "\nUNION ALL\n".join(
 GROUP BY lag_bucket"""
     for t in ["units", "primary_person", "charges"]
 )
+
+ETHNICITY_SHARE_BY_BODY_STYLE_SQL = """
+SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, count(*) AS pairs,
+       count(*) / sum(count(*)) OVER (PARTITION BY VEH_BODY_STYL_ID) AS share
+FROM units u JOIN primary_person p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+WHERE VEH_BODY_STYL_ID NOT IN ('NA', 'UNKNOWN', 'NOT REPORTED', 'OTHER  (EXPLAIN IN NARRATIVE)')
+GROUP BY VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID
+"""
+
+CONTRIBUTING_FACTOR_RANKING_SQL = """
+SELECT factor, count(*) AS unit_rows
+FROM (SELECT CONTRIB_FACTR_1_ID AS factor FROM units
+      UNION ALL
+      SELECT CONTRIB_FACTR_2_ID FROM units
+      WHERE CONTRIB_FACTR_2_ID IS DISTINCT FROM CONTRIB_FACTR_1_ID) f
+WHERE factor <> 'NA'
+GROUP BY factor ORDER BY unit_rows DESC, factor ASC
+"""

@@ -51,6 +51,8 @@ CASES = {
     "fatality_rate_by_age_band": (jobs.fatality_rate_by_age_band, safety.FATALITY_RATE_BY_AGE_BAND_SQL),
     "licence_labels_by_type": (jobs.licence_labels_by_type, safety.LICENCE_LABELS_BY_TYPE_SQL),
     "report_lag_by_table": (jobs.report_lag_by_table, safety.REPORT_LAG_BY_TABLE_SQL),
+    "ethnicity_share_by_body_style": (jobs.ethnicity_share_by_body_style, safety.ETHNICITY_SHARE_BY_BODY_STYLE_SQL),
+    "contributing_factor_ranking": (jobs.contributing_factor_ranking, safety.CONTRIBUTING_FACTOR_RANKING_SQL),
     "project_columns": (jobs.project_columns, steps.PROJECT_COLUMNS_SQL),
     "rename_columns": (jobs.rename_columns, steps.RENAME_COLUMNS_SQL),
     "derive_columns": (jobs.derive_columns, steps.DERIVE_COLUMNS_SQL),
@@ -92,6 +94,7 @@ ORDERED = {
     "fatal_no_airbag_makes", "top_state_non_female", "casualty_makes_3_to_5", "alcohol_top_zips",
     "speeding_top_makes", "top_vehicle_colors", "fatal_driver_car_makes", "alcohol_car_driver_zips",
     "speeding_driver_units_by_make", "sort_by_measure", "top_k", "arg_max", "rank_slice",
+    "contributing_factor_ranking",
 }
 
 
