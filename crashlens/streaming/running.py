@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlens.functions import utc_day
 from crashlens.plans.analyses import alcohol_non_motorcycle_units
 from crashlens.schema import UNIT_KEY, ddl
+from crashlens.session import scratch_path
 
 
 def read_report_stream(spark: SparkSession, landing: str, table: str,
@@ -74,14 +75,15 @@ def daily_unit_reports_stream(units: DataFrame) -> DataFrame:
     return units.groupBy(utc_day("RPT_TS").alias("report_day")).agg(F.count(F.lit(1)).alias("unit_rows"))
 
 
-def alcohol_zip_counts_stream(people: DataFrame, units: DataFrame) -> DataFrame:
-    """Running alcohol-related pair counts per driver ZIP: a stream of person rows
-    joined to the fixed units table.
+def alcohol_unit_weights(units: DataFrame) -> DataFrame:
+    """Alcohol-related non-motorcycle units rows counted per unit (CRASH_ID, UNIT_NBR)."""
+    return alcohol_non_motorcycle_units(units).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_w"))
 
-    The units side is reduced to its alcohol-related non-motorcycle row count per unit
-    before the stream-static join, so each arriving person row meets at most one row.
-    """
-    weights = alcohol_non_motorcycle_units(units).groupBy(*UNIT_KEY).agg(F.count(F.lit(1)).alias("_w"))
+
+def alcohol_zip_counts_stream(people: DataFrame, weights: DataFrame) -> DataFrame:
+    """Running alcohol-related pair counts per driver ZIP: a stream of person rows joined
+    to the per-unit weights of :func:`alcohol_unit_weights` (one row per unit), so each
+    arriving person row meets at most one row."""
     pairs = people.where(F.col("DRVR_ZIP").isNotNull()).select(*UNIT_KEY, "DRVR_ZIP").join(weights, UNIT_KEY)
     return pairs.groupBy("DRVR_ZIP").agg(F.sum("_w").cast("bigint").alias("Num_Crashes"))
 
@@ -106,7 +108,14 @@ def keep_daily_unit_reports(spark: SparkSession, landing: str, target: str, chec
 def keep_alcohol_zip_counts(spark: SparkSession, landing: str, units: DataFrame, target: str, checkpoint: str,
                             *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the per-ZIP alcohol pair counts in ``target`` up to date with every person
-    file in ``landing``, against the fixed ``units`` table, then return them."""
+    file in ``landing``, against the fixed ``units`` table, then return them.
+
+    A stream-static join runs its static side again in every micro-batch, so the
+    per-unit weights are computed once and written as a table in the shared checkpoint
+    folder; each micro-batch then reads only that table.
+    """
+    weights_path = scratch_path(spark, "alcohol-unit-weights")
+    alcohol_unit_weights(units).write.parquet(weights_path)
     stream = read_report_stream(spark, landing, "primary_person", max_files_per_trigger)
-    run_complete(alcohol_zip_counts_stream(stream, units), target, checkpoint)
+    run_complete(alcohol_zip_counts_stream(stream, spark.read.parquet(weights_path)), target, checkpoint)
     return spark.read.parquet(target)
