@@ -138,3 +138,28 @@ def test_label_level_never_fails(spark):
     assert [(r.t, r.n) for r in got] == [("05", 5), ("5", 5), ("", None), (None, None),
                                          ("99999999999999", None), ("7", 7)]
     assert df.select(F.upper("l")).count() == len(labels)
+
+
+def test_hot_key_on_both_sides_counts_exactly(spark):
+    # One made-up unit key holds a third of the rows on both sides of the pair count.
+    fact_rows = [(0, "HOT")] * 300 + [(k, f"M{k % 7}") for k in range(1, 601)]
+    other_rows = [(0,)] * 400 + [(k,) for k in range(1, 801)]
+    fact = spark.createDataFrame(fact_rows, "k int, make string").repartition(5)
+    other = spark.createDataFrame(other_rows, "k int").repartition(5)
+    got = {r.make: r.n for r in count_combinations(fact, [other], ["k"], ["make"], "n").collect()}
+    assert got["HOT"] == 300 * 400
+    assert sum(got.values()) == 300 * 400 + 600
+
+
+def test_latest_rows_with_a_hot_key(spark):
+    import datetime
+
+    base = datetime.datetime(2024, 1, 1)
+    rows = [(0, base + datetime.timedelta(days=i % 50), f"v{i % 3}") for i in range(900)]
+    rows += [(k, base, "only") for k in range(1, 301)]
+    df = spark.createDataFrame(rows, "k int, ts timestamp, v string").repartition(4)
+    got = latest_rows(df, ["k"], "ts").collect()
+    hot = sorted(r.v for r in got if r.k == 0)
+    latest_day = base + datetime.timedelta(days=49)
+    assert hot == sorted({r[2] for r in rows if r[0] == 0 and r[1] == latest_day})
+    assert len([r for r in got if r.k != 0]) == 300
