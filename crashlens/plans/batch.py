@@ -92,7 +92,7 @@ def _report_rows(spark: SparkSession, name: str, path: str, columns: list[str])
 
 
 def run_report_batch(spark: SparkSession, inputs: dict[str, str], outputs: dict[str, str],
-                     *, fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+                     *, fmt: str = "parquet", parallelism: int = 10) -> DataFrame:
     """Answer the ten questions over ``inputs`` (table name -> path) and write each
     answer to ``outputs[answer name]``; return every report read back as rows of
     (analysis, value, detail).
@@ -165,7 +165,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--database", help="catalog database of a bucketed layout (instead of --tables-dir)")
     parser.add_argument("--output-dir", required=True, help="folder receiving one report folder per answer")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    parser.add_argument("--parallelism", type=int, default=4)
+    parser.add_argument("--parallelism", type=int, default=10)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
 
