@@ -2,188 +2,145 @@
 
 ``tables_dir`` is a folder holding the crash tables as ``<name>.parquet``.  Each job
 loads only the tables its question reads and returns the lazy answer; nothing runs
-until the caller acts on it (except where a job's purpose is to write a table or run a
-stream, which the docstring says).
+until the caller acts on it, except where a job's purpose is to write a table, write
+reports or iterate (its docstring says so).  Each job's docstring is that of the plan
+it runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlens.plans import analyses, approximate, batch, breakdowns, profiles, readings, safety, steps, vehicles
+from crashlens.plans import (
+    analyses,
+    approximate,
+    batch,
+    breakdowns,
+    profiles,
+    readings,
+    safety,
+    steps,
+    vehicles,
+)
 from crashlens.schema import CRASH_TABLES
 from crashlens.session import scratch_path
 from crashlens.sources import load_table, read_csv_report, write_csv_report
 from crashlens.sources.views import persons_per_make_sql
 
+Job = Callable[[SparkSession, str], DataFrame]
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return load_table(spark, tables_dir, name)
 
 
-# ----- the ten road-safety answers -----
-
-def male_fatality_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.male_fatality_crashes(_t(spark, tables_dir, "primary_person"))
-
-
-def two_wheeler_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.two_wheeler_total(_t(spark, tables_dir, "units"))
-
-
-def fatal_no_airbag_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.fatal_no_airbag_makes(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def licensed_hit_and_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.licensed_hit_and_run(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def top_state_non_female(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.top_state_non_female(_t(spark, tables_dir, "primary_person"))
+def _named_like(job: Job, plan: Callable) -> Job:
+    job.__name__ = plan.__name__
+    job.__qualname__ = plan.__name__
+    job.__doc__ = plan.__doc__
+    return job
 
 
-def casualty_makes_3_to_5(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.casualty_makes_3_to_5(_t(spark, tables_dir, "units"))
+def _job(plan: Callable[..., DataFrame], *tables: str) -> Job:
+    """A job that loads ``tables`` from the folder and hands them to ``plan``."""
 
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan(*[_t(spark, tables_dir, name) for name in tables])
 
-def top_ethnicity_by_body_style(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.top_ethnicity_by_body_style(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+    return _named_like(job, plan)
 
 
-def alcohol_top_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.alcohol_top_zips(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+def _profile_job(plan: Callable[[dict[str, DataFrame]], DataFrame]) -> Job:
+    """A job that hands all six tables, by name, to ``plan``."""
 
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return plan({name: _t(spark, tables_dir, name) for name in CRASH_TABLES})
 
-def severe_damage_no_property(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.severe_damage_no_property(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "damages"))
+    return _named_like(job, plan)
 
 
-def speeding_top_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyses.speeding_top_makes(
-        _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"), _t(spark, tables_dir, "charges")
-    )
+# ----- the ten road-safety answers -----
 
+male_fatality_crashes = _job(analyses.male_fatality_crashes, "primary_person")
+two_wheeler_total = _job(analyses.two_wheeler_total, "units")
+fatal_no_airbag_makes = _job(analyses.fatal_no_airbag_makes, "units", "primary_person")
+licensed_hit_and_run = _job(analyses.licensed_hit_and_run, "units", "primary_person")
+top_state_non_female = _job(analyses.top_state_non_female, "primary_person")
+casualty_makes_3_to_5 = _job(analyses.casualty_makes_3_to_5, "units")
+top_ethnicity_by_body_style = _job(analyses.top_ethnicity_by_body_style, "units", "primary_person")
+alcohol_top_zips = _job(analyses.alcohol_top_zips, "units", "primary_person")
+severe_damage_no_property = _job(analyses.severe_damage_no_property, "units", "damages")
+speeding_top_makes = _job(analyses.speeding_top_makes, "units", "primary_person", "charges")
 
 # ----- measures and identifiers behind the answers -----
 
-def fatal_no_airbag_make_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.fatal_no_airbag_make_counts(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def speeding_make_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.speeding_make_counts(
-        _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"), _t(spark, tables_dir, "charges")
-    )
-
-
-def alcohol_zip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.alcohol_zip_counts(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def hit_and_run_licensed_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.hit_and_run_licensed_vins(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def severe_no_property_crash_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.severe_no_property_crash_ids(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "damages"))
-
-
-def male_fatality_crash_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.male_fatality_crash_ids(_t(spark, tables_dir, "primary_person"))
-
-
-def top_vehicle_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return breakdowns.top_vehicle_colors(_t(spark, tables_dir, "units"))
-
+fatal_no_airbag_make_counts = _job(breakdowns.fatal_no_airbag_make_counts, "units", "primary_person")
+speeding_make_counts = _job(breakdowns.speeding_make_counts, "units", "primary_person", "charges")
+alcohol_zip_counts = _job(breakdowns.alcohol_zip_counts, "units", "primary_person")
+hit_and_run_licensed_vins = _job(breakdowns.hit_and_run_licensed_vins, "units", "primary_person")
+severe_no_property_crash_ids = _job(breakdowns.severe_no_property_crash_ids, "units", "damages")
+male_fatality_crash_ids = _job(breakdowns.male_fatality_crash_ids, "primary_person")
+top_vehicle_colors = _job(breakdowns.top_vehicle_colors, "units")
 
 # ----- the questions read as asked -----
 
-def male_deaths_summed_per_crash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.male_deaths_summed_per_crash(_t(spark, tables_dir, "primary_person"))
-
-
-def two_wheeler_unit_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.two_wheeler_unit_count(_t(spark, tables_dir, "units"))
-
-
-def fatal_driver_car_makes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.fatal_driver_car_makes(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def crashes_without_females_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.crashes_without_females_by_state(_t(spark, tables_dir, "primary_person"))
-
-
-def alcohol_car_driver_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.alcohol_car_driver_zips(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def insured_severe_no_property_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.insured_severe_no_property_crashes(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "damages"))
-
-
-def speeding_driver_units_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.speeding_driver_units_by_make(
-        _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"), _t(spark, tables_dir, "charges")
-    )
-
+male_deaths_summed_per_crash = _job(readings.male_deaths_summed_per_crash, "primary_person")
+two_wheeler_unit_count = _job(readings.two_wheeler_unit_count, "units")
+fatal_driver_car_makes = _job(readings.fatal_driver_car_makes, "units", "primary_person")
+crashes_without_females_by_state = _job(readings.crashes_without_females_by_state, "primary_person")
+alcohol_car_driver_zips = _job(readings.alcohol_car_driver_zips, "units", "primary_person")
+insured_severe_no_property_crashes = _job(readings.insured_severe_no_property_crashes, "units", "damages")
+speeding_driver_units_by_make = _job(readings.speeding_driver_units_by_make, "units", "primary_person", "charges")
 
 # ----- data-quality profiles -----
 
-def _all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: _t(spark, tables_dir, name) for name in CRASH_TABLES}
-
-
-def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.exact_duplicate_rows(_all_tables(spark, tables_dir))
-
-
-def sentinel_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.sentinel_null_profile(_all_tables(spark, tables_dir))
+exact_duplicate_rows = _profile_job(profiles.exact_duplicate_rows)
+sentinel_null_profile = _profile_job(profiles.sentinel_null_profile)
+unmatched_unit_references = _profile_job(profiles.unmatched_unit_references)
 
+# ----- further road-safety tables -----
 
-def unmatched_unit_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.unmatched_unit_references(_all_tables(spark, tables_dir))
-
+injury_severity_by_restraint = _job(safety.injury_severity_by_restraint, "primary_person")
+fatality_rate_by_age_band = _job(safety.fatality_rate_by_age_band, "primary_person")
+licence_labels_by_type = _job(safety.licence_labels_by_type, "primary_person", "endorsements", "restrictions")
+report_lag_by_table = _job(safety.report_lag_by_table, "units", "primary_person", "charges")
+ethnicity_share_by_body_style = _job(safety.ethnicity_share_by_body_style, "units", "primary_person")
+contributing_factor_ranking = _job(safety.contributing_factor_ranking, "units")
 
 # ----- vehicles -----
 
-def repeat_crash_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vehicles.repeat_crash_vins(_t(spark, tables_dir, "units"))
-
-
-def vin_linked_crash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the connected-components rounds (each checkpointed) before returning."""
-    return vehicles.vin_linked_crash_groups(_t(spark, tables_dir, "units"))
+repeat_crash_vins = _job(vehicles.repeat_crash_vins, "units")
+vin_linked_crash_groups = _job(vehicles.vin_linked_crash_groups, "units")
 
 
 def latest_unit_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Writes the merged units table to ``target`` (default: a new folder under the
-    session's checkpoint folder) and returns it read back."""
+    """Merge amended unit reports (each unit's latest received rows, exact copies once),
+    write the merged units table to ``target`` (default: a new folder under the
+    session's checkpoint folder) and return it read back."""
     target = target or scratch_path(spark, "latest_unit_reports")
     return vehicles.write_latest_unit_reports(_t(spark, tables_dir, "units"), target)
 
 
 # ----- approximate answers -----
 
-def approx_distinct_hit_and_run_vins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_distinct_hit_and_run_vins(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
-
-
-def approx_top_alcohol_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approximate.approx_top_alcohol_zips(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
+approx_distinct_hit_and_run_vins = _job(approximate.approx_distinct_hit_and_run_vins, "units", "primary_person")
+approx_top_alcohol_zips = _job(approximate.approx_top_alcohol_zips, "units", "primary_person")
 
 
 # ----- SQL, CSV and the batch -----
 
 def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register units and primary_person as SQL views and count unit-person pairs per
+    make in SQL."""
     return persons_per_make_sql(spark, _t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
 
 
 def csv_sink(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Writes the top-ethnicity answer as one CSV file to ``target`` (default: a new
-    folder under the checkpoint folder) and returns it read back as text."""
+    """Write the top-ethnicity answer as one headered CSV file to ``target`` (default: a
+    new folder under the checkpoint folder), replacing its content, and return it read
+    back as text."""
     target = target or scratch_path(spark, "csv_sink")
     answer = analyses.top_ethnicity_by_body_style(_t(spark, tables_dir, "units"), _t(spark, tables_dir, "primary_person"))
     write_csv_report(answer, target)
@@ -191,65 +148,47 @@ def csv_sink(spark: SparkSession, tables_dir: str, target: str | None = None) ->
 
 
 def crash_report_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes ten CSV reports under ``output_dir`` (default: a new folder under the
-    checkpoint folder) and returns them read back as (analysis, value, detail)."""
+    """Answer the ten questions, write each as its own CSV report under ``output_dir``
+    (default: a new folder under the checkpoint folder) and return every report read
+    back as (analysis, value, detail)."""
     output_dir = output_dir or scratch_path(spark, "crash_report_batch")
     return batch.report_batch_from_folder(spark, tables_dir, output_dir)
 
 
 # ----- single steps -----
 
-def _step(fn, *tables: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(*[_t(spark, tables_dir, name) for name in tables])
-
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
-project_columns = _step(steps.project_columns, "units")
-rename_columns = _step(steps.rename_columns, "primary_person")
-derive_columns = _step(steps.derive_columns, "units")
-filter_equals = _step(steps.filter_equals, "primary_person")
-filter_not_equals = _step(steps.filter_not_equals, "primary_person")
-filter_threshold = _step(steps.filter_threshold, "units")
-filter_in = _step(steps.filter_in, "primary_person")
-filter_not_in = _step(steps.filter_not_in, "units")
-filter_contains = _step(steps.filter_contains, "charges")
-filter_not_contains = _step(steps.filter_not_contains, "units")
-filter_any_contains = _step(steps.filter_any_contains, "units")
-filter_compound = _step(steps.filter_compound, "units")
-drop_nulls = _step(steps.drop_nulls, "primary_person")
-group_count = _step(steps.group_count, "units")
-group_count_multi_key = _step(steps.group_count_multi_key, "primary_person")
-group_count_non_null = _step(steps.group_count_non_null, "primary_person")
-group_multi_sum = _step(steps.group_multi_sum, "units")
-distinct_values = _step(steps.distinct_values, "units")
-count_distinct_with_null = _step(steps.count_distinct_with_null, "units")
-global_sum = _step(steps.global_sum, "units")
-scalar_result = _step(steps.scalar_result, "units")
-rank_in_group = _step(steps.rank_in_group, "units", "primary_person")
-top_per_group_with_ties = _step(steps.top_per_group_with_ties, "primary_person")
-sort_by_measure = _step(steps.sort_by_measure, "units")
-top_k = _step(steps.top_k, "units")
-arg_max = _step(steps.arg_max, "units")
-rank_slice = _step(steps.rank_slice, "units")
-join_composite_key = _step(steps.join_composite_key, "units", "primary_person")
-join_single_key = _step(steps.join_single_key, "units", "damages")
-join_three_way = _step(steps.join_three_way, "units", "primary_person", "charges")
-join_top_n_membership = _step(steps.join_top_n_membership, "units")
-upper_case = _step(steps.upper_case, "units")
-extract_digits = _step(steps.extract_digits, "units")
-lenient_int_cast = _step(steps.lenient_int_cast, "units")
-add_measures = _step(steps.add_measures, "units")
-
-
-# ----- further road-safety tables -----
-
-injury_severity_by_restraint = _step(safety.injury_severity_by_restraint, "primary_person")
-fatality_rate_by_age_band = _step(safety.fatality_rate_by_age_band, "primary_person")
-licence_labels_by_type = _step(safety.licence_labels_by_type, "primary_person", "endorsements", "restrictions")
-report_lag_by_table = _step(safety.report_lag_by_table, "units", "primary_person", "charges")
-ethnicity_share_by_body_style = _step(safety.ethnicity_share_by_body_style, "units", "primary_person")
-contributing_factor_ranking = _step(safety.contributing_factor_ranking, "units")
+project_columns = _job(steps.project_columns, "units")
+rename_columns = _job(steps.rename_columns, "primary_person")
+derive_columns = _job(steps.derive_columns, "units")
+filter_equals = _job(steps.filter_equals, "primary_person")
+filter_not_equals = _job(steps.filter_not_equals, "primary_person")
+filter_threshold = _job(steps.filter_threshold, "units")
+filter_in = _job(steps.filter_in, "primary_person")
+filter_not_in = _job(steps.filter_not_in, "units")
+filter_contains = _job(steps.filter_contains, "charges")
+filter_not_contains = _job(steps.filter_not_contains, "units")
+filter_any_contains = _job(steps.filter_any_contains, "units")
+filter_compound = _job(steps.filter_compound, "units")
+drop_nulls = _job(steps.drop_nulls, "primary_person")
+group_count = _job(steps.group_count, "units")
+group_count_multi_key = _job(steps.group_count_multi_key, "primary_person")
+group_count_non_null = _job(steps.group_count_non_null, "primary_person")
+group_multi_sum = _job(steps.group_multi_sum, "units")
+distinct_values = _job(steps.distinct_values, "units")
+count_distinct_with_null = _job(steps.count_distinct_with_null, "units")
+global_sum = _job(steps.global_sum, "units")
+scalar_result = _job(steps.scalar_result, "units")
+rank_in_group = _job(steps.rank_in_group, "units", "primary_person")
+top_per_group_with_ties = _job(steps.top_per_group_with_ties, "primary_person")
+sort_by_measure = _job(steps.sort_by_measure, "units")
+top_k = _job(steps.top_k, "units")
+arg_max = _job(steps.arg_max, "units")
+rank_slice = _job(steps.rank_slice, "units")
+join_composite_key = _job(steps.join_composite_key, "units", "primary_person")
+join_single_key = _job(steps.join_single_key, "units", "damages")
+join_three_way = _job(steps.join_three_way, "units", "primary_person", "charges")
+join_top_n_membership = _job(steps.join_top_n_membership, "units")
+upper_case = _job(steps.upper_case, "units")
+extract_digits = _job(steps.extract_digits, "units")
+lenient_int_cast = _job(steps.lenient_int_cast, "units")
+add_measures = _job(steps.add_measures, "units")
