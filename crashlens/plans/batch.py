@@ -15,11 +15,12 @@ import sys
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans.analyses import ANALYSES
-from crashlens.schema import CRASH_TABLES, conform
+from crashlens.schema import CRASH_TABLES, REQUIRED_COLUMNS, conform
 from crashlens.sources.csv import read_csv_report, read_csv_strings, write_csv_report
 from crashlens.sources.tables import table_path
 
@@ -92,7 +93,7 @@ def _report_rows(spark: SparkSession, name: str, path: str, columns: list[str])
 
 
 def run_report_batch(spark: SparkSession, inputs: dict[str, str], outputs: dict[str, str],
-                     *, fmt: str = "parquet", parallelism: int = 10) -> DataFrame:
+                     *, fmt: str = "parquet", parallelism: int = 10, cache_inputs: bool = False) -> DataFrame:
     """Answer the ten questions over ``inputs`` (table name -> path) and write each
     answer to ``outputs[answer name]``; return every report read back as rows of
     (analysis, value, detail).
@@ -100,12 +101,34 @@ def run_report_batch(spark: SparkSession, inputs: dict[str, str], outputs: dict[
     The ten answers are independent Spark jobs submitted ``parallelism`` at a time, so
     the cluster fills the slots a small final stage leaves idle.  Raises
     :class:`BatchFailedError` naming every failed answer after the others finish.
+
+    With ``cache_inputs`` the tables are pruned to the columns the answers read,
+    persisted (memory, spilling to disk) and materialized once before the answers run,
+    so each table is scanned once instead of once per answer; they are released at the
+    end.  Worth it when scans are expensive (remote object stores, CSV input).
     """
     missing = [name for name in ANALYSES if name not in outputs]
     if missing:
         raise ValueError(f"no output path for: {', '.join(missing)}")
     check_paths(inputs, outputs, inputs_are_paths=fmt != "table")
     tables = load_inputs(spark, inputs, fmt)
+    cached: list[DataFrame] = []
+    if cache_inputs:
+        for name in ("units", "primary_person", "charges", "damages"):
+            tables[name] = tables[name].select(*REQUIRED_COLUMNS[name]).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(tables[name])
+        for df in cached:
+            df.count()
+    try:
+        return _answer_all(spark, tables, outputs, parallelism)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _answer_all(spark: SparkSession, tables: dict[str, DataFrame], outputs: dict[str, str],
+                parallelism: int) -> DataFrame:
+    """Write every answer, ``parallelism`` jobs at a time, and read the reports back."""
 
     def answer(name: str) -> list[str]:
         fn, reads, _ = ANALYSES[name]
@@ -166,6 +189,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output-dir", required=True, help="folder receiving one report folder per answer")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--parallelism", type=int, default=10)
+    parser.add_argument("--cache-inputs", action="store_true",
+                        help="scan each table once and keep its needed columns for all answers")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
 
@@ -182,7 +207,8 @@ def main(argv: list[str] | None = None) -> int:
         suffix = ".parquet" if fmt == "parquet" else ""
         inputs = {name: f"{args.tables_dir.rstrip('/')}/{name}{suffix}" for name in CRASH_TABLES}
     try:
-        run_report_batch(spark, inputs, default_outputs(args.output_dir), fmt=fmt, parallelism=args.parallelism)
+        run_report_batch(spark, inputs, default_outputs(args.output_dir), fmt=fmt,
+                         parallelism=args.parallelism, cache_inputs=args.cache_inputs)
     except Exception as exc:
         log.error("batch failed: %s", exc)
         return 1

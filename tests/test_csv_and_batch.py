@@ -92,6 +92,14 @@ def test_batch_writes_ten_reports_matching_sql(spark, sf001):
     assert as_bag(again) == as_bag(rows)
 
 
+def test_batch_with_cached_inputs_gives_the_same_reports(spark, odd):
+    inputs = {name: f"{odd}/{name}.parquet" for name in batch.CRASH_TABLES}
+    plain = batch.run_report_batch(spark, inputs, batch.default_outputs(_fresh())).collect()
+    cached = batch.run_report_batch(spark, inputs, batch.default_outputs(_fresh()), cache_inputs=True).collect()
+    assert as_bag(cached) == as_bag(plain)
+    assert not spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+
+
 def test_batch_refuses_clashing_paths(spark, sf001):
     inputs = {name: f"{sf001}/{name}.parquet" for name in batch.CRASH_TABLES}
     with pytest.raises(batch.PathClashError):
