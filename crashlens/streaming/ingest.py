@@ -12,6 +12,7 @@ read the table through Spark, which honours that log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.streaming.running import read_report_stream
 
@@ -21,15 +22,29 @@ def dedup_stream(units: DataFrame) -> DataFrame:
     return units.dropDuplicates()
 
 
-def ingest_distinct_units(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                          *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append every not-yet-seen distinct units row from ``landing`` to the Parquet
-    table at ``target``, then return the table."""
+def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str, *, once: bool = True,
+                 max_files_per_trigger: int | None = None, trigger_seconds: int | None = None) -> StreamingQuery:
+    """Start appending every not-yet-seen distinct units row from ``landing`` to the
+    Parquet table at ``target``.  With ``once`` it processes what has arrived and
+    stops; otherwise it keeps running and the caller owns the query."""
     stream = read_report_stream(spark, landing, "units", max_files_per_trigger)
-    query = (
+    writer = (
         dedup_stream(stream).writeStream.outputMode("append").format("parquet")
         .option("path", target).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
     )
-    query.awaitTermination()
+    if once:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def ingest_distinct_units(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                          *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append every not-yet-seen distinct units row from ``landing`` to the Parquet
+    table at ``target``, then return the table."""
+    start_ingest(spark, landing, target, checkpoint, max_files_per_trigger=max_files_per_trigger)
     return spark.read.parquet(target)

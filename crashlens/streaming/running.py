@@ -41,11 +41,12 @@ def _replace_with(target: str):
 
 
 def run_complete(aggregate: DataFrame, target: str, checkpoint: str, *, once: bool = True,
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, trigger_seconds: int | None = None) -> StreamingQuery:
     """Start a complete-mode aggregate whose every micro-batch rewrites ``target``.
 
     With ``once`` the query processes everything available and stops (``availableNow``);
-    otherwise it keeps running and the caller owns the returned query.
+    otherwise it keeps running (a micro-batch every ``trigger_seconds``, or as soon as
+    files arrive) and the caller owns the returned query.
     """
     writer = (
         aggregate.writeStream.outputMode("complete")
@@ -56,6 +57,8 @@ def run_complete(aggregate: DataFrame, target: str, checkpoint: str, *, once: bo
         writer = writer.queryName(name)
     if once:
         writer = writer.trigger(availableNow=True)
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     query = writer.start()
     if once:
         query.awaitTermination()
