@@ -54,3 +54,15 @@ def test_batch_reads_the_layout(spark, odd, layout):
     got = batch.run_report_batch(spark, inputs, batch.default_outputs(out), fmt="table").collect()
     plain = batch.report_batch_from_folder(spark, odd, tempfile.mkdtemp(prefix="crashlens-plain-out-")).collect()
     assert as_bag(got) == as_bag(plain)
+
+
+def test_layout_command_line(spark, odd):
+    from crashlens.sources.layout import main
+
+    location = tempfile.mkdtemp(prefix="crashlens-layout-cli-")
+    assert main(["--tables-dir", odd, "--database", "crashlens_layout_cli", "--buckets", "4",
+                 "--location", f"{location}/db"]) == 0
+    units = spark.table("crashlens_layout_cli.units")
+    assert units.count() == load_table(spark, odd, "units").count()
+    bucket_spec = spark.sql("DESCRIBE TABLE EXTENDED crashlens_layout_cli.units").where("col_name = 'Num Buckets'")
+    assert bucket_spec.collect()[0].data_type == "4"

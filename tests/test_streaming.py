@@ -69,3 +69,25 @@ def test_dedup_ingest_adds_no_copy_on_restart(spark, odd):
     second.write.mode("append").parquet(landing)
     got = ingest_distinct_units(spark, landing, out, ckpt, max_files_per_trigger=1)
     assert as_bag(got.collect()) == as_bag(units.distinct().collect())
+
+
+def test_command_line_runs_each_job_once(spark, odd):
+    from crashlens.streaming.__main__ import main
+
+    units = load_table(spark, odd, "units")
+    people = load_table(spark, odd, "primary_person")
+    root = tempfile.mkdtemp(prefix="crashlens-stream-cli-")
+    units.repartition(2).write.parquet(f"{root}/units_landing")
+    people.repartition(2).write.parquet(f"{root}/people_landing")
+    units.write.parquet(f"{root}/units.parquet")
+    for job, landing in [("casualty-totals", "units_landing"), ("daily-reports", "units_landing"),
+                         ("alcohol-zips", "people_landing"), ("ingest-units", "units_landing")]:
+        args = [job, "--landing", f"{root}/{landing}", "--target", f"{root}/{job}-out",
+                "--checkpoint", f"{root}/{job}-ckpt", "--units", f"{root}/units.parquet"]
+        assert main(args) == 0
+    read = spark.read.parquet
+    assert as_bag(read(f"{root}/casualty-totals-out").collect()) == as_bag(steps.group_multi_sum(units).collect())
+    assert read(f"{root}/daily-reports-out").agg(F.sum("unit_rows")).collect()[0][0] == units.count()
+    assert as_bag(read(f"{root}/alcohol-zips-out").collect()) == as_bag(
+        analyses.alcohol_zip_pairs(units, people).collect())
+    assert read(f"{root}/ingest-units-out").count() == units.distinct().count()
