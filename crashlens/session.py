@@ -43,22 +43,24 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  A local session without it gets a
-    fresh temporary folder; a cluster session without it is an error, because a
-    machine-local folder is not visible to other executors.
+    Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder already
+    set on its SparkContext).  A local session without either gets a fresh temporary
+    folder; a cluster session without one is an error, because a machine-local folder
+    is not visible to other executors.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="crashlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="crashlens-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
