@@ -16,14 +16,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# Jobs that write tables or reports, or iterate, when called; their plans are checked
+# through the plans they are built from.
+_RUNS_WHEN_CALLED = {"latest_unit_reports", "csv_sink", "crash_report_batch", "vin_linked_crash_groups"}
+
+
 def _all_jobs():
-    return {name: getattr(jobs, name) for name in analyses.ANALYSES} | {
-        "speeding_driver_units_by_make": jobs.speeding_driver_units_by_make,
-        "crashes_without_females_by_state": jobs.crashes_without_females_by_state,
-        "rank_slice": jobs.rank_slice,
-        "top_per_group_with_ties": jobs.top_per_group_with_ties,
-        "sentinel_null_profile": jobs.sentinel_null_profile,
-        "exact_duplicate_rows": jobs.exact_duplicate_rows,
+    return {
+        name: job for name, job in vars(jobs).items()
+        if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == jobs.__name__
+        and name not in _RUNS_WHEN_CALLED
     }
 
 
@@ -43,11 +45,17 @@ def test_filters_reach_the_scan(spark, sf001):
     assert re.search(r"ReadSchema: struct<CRASH_ID:bigint,UNIT_NBR:int,PRSN_AIRBAG_ID:string>", formatted)
 
 
+def _window_is_partitioned(line: str) -> bool:
+    # Partition expressions come first in windowspecdefinition(...) and carry no sort
+    # direction; an unpartitioned window starts with an ordering or the frame.
+    first = line.split("windowspecdefinition(", 1)[1].split(", ", 1)[0]
+    return not (first.startswith("specifiedwindowframe") or " ASC " in f"{first} " or " DESC " in f"{first} ")
+
+
 def test_windows_are_partitioned_or_bounded(spark, sf001):
     for name, job in _all_jobs().items():
         lines = _plan(job(spark, sf001)).splitlines()
         for i, line in enumerate(lines):
-            if "Window [" in line and "WindowGroupLimit" not in line:
-                partitioned = line.count("], [") >= 2
+            if "Window [" in line and "windowspecdefinition(" in line:
                 # An unpartitioned window may only number the rows a top-k kept.
-                assert partitioned or "TakeOrderedAndProject" in lines[i + 1], name
+                assert _window_is_partitioned(line) or "TakeOrderedAndProject" in lines[i + 1], name
