@@ -108,6 +108,8 @@ licence_labels_by_type = _job(safety.licence_labels_by_type, "primary_person", "
 report_lag_by_table = _job(safety.report_lag_by_table, "units", "primary_person", "charges")
 ethnicity_share_by_body_style = _job(safety.ethnicity_share_by_body_style, "units", "primary_person")
 contributing_factor_ranking = _job(safety.contributing_factor_ranking, "units")
+fatality_rate_by_vehicle_age = _job(safety.fatality_rate_by_vehicle_age, "units")
+unit_count_reconciliation = _job(safety.unit_count_reconciliation, "units", "primary_person")
 
 # ----- vehicles -----
 

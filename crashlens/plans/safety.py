@@ -8,6 +8,8 @@
 * Each ethnicity's share of its body style's unit-person pairs, the margin behind the
   ties-kept top-ethnicity answer.
 * Contributing factors ranked by the units rows that cite them.
+* Fatality rate by vehicle age at report.
+* Whether each unit's death and injury counts agree with its person rows.
 
 All are groupings over whole tables; every grouping is map-side combined and its
 result is bounded by the number of label combinations, not by the rows.
@@ -20,6 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions import utc_day
 from crashlens.plans.analyses import ethnicity_pairs_by_style
 from crashlens.schema import DRIVER, NOT_AVAILABLE, UNIT_KEY
 
@@ -117,6 +120,58 @@ def contributing_factor_ranking(units: DataFrame) -> DataFrame:
     return counts.orderBy(F.col("unit_rows").desc(), F.col("factor").asc())
 
 
+# Plausible model years; 0, 9999 and the like are unknown.  Ages band by five years,
+# with every vehicle 20 years or older in the last band (band start 20).
+MIN_MODEL_YEAR = 1900
+AGE_BAND_YEARS = 5
+OLDEST_AGE_BAND = 20
+
+
+def fatality_rate_by_vehicle_age(units: DataFrame) -> DataFrame:
+    """Units rows, units rows with a death and their ratio per vehicle-age band: the
+    UTC year of the report minus the model year, in five-year bands (20 and over in
+    one band); ``age_band_start`` is NULL for an unknown or implausible model year."""
+    report_year = F.year(utc_day("RPT_TS"))
+    age = report_year - F.col("VEH_MOD_YEAR")
+    plausible = F.col("VEH_MOD_YEAR").between(MIN_MODEL_YEAR, report_year + 1) & (age >= 0)
+    band = F.when(plausible, F.least(F.floor(age / AGE_BAND_YEARS) * AGE_BAND_YEARS, F.lit(OLDEST_AGE_BAND)).cast("int"))
+    per_band = units.groupBy(band.alias("age_band_start")).agg(
+        F.count(F.lit(1)).alias("unit_rows"),
+        F.count_if(F.col("DEATH_CNT") > 0).alias("fatal_unit_rows"),
+    )
+    return per_band.withColumn("fatality_rate", F.col("fatal_unit_rows") / F.col("unit_rows"))
+
+
+def unit_count_reconciliation(units: DataFrame, primary_person: DataFrame) -> DataFrame:
+    """Distinct units rows per (measure, outcome): whether the unit's DEATH_CNT (or
+    TOT_INJRY_CNT) equals the sum over its distinct person rows.  Outcomes: ``agree``,
+    ``disagree``, ``no person rows``, ``unit count missing`` and ``person counts
+    missing`` (the unit has person rows but none gives the count)."""
+    people = primary_person.distinct().groupBy(*UNIT_KEY).agg(
+        F.sum("DEATH_CNT").alias("person_deaths"),
+        F.sum("TOT_INJRY_CNT").alias("person_injuries"),
+        F.lit(True).alias("has_people"),
+    )
+    joined = units.distinct().select(*UNIT_KEY, "DEATH_CNT", "TOT_INJRY_CNT").join(people, UNIT_KEY, "left")
+
+    def outcome(unit_count: str, person_sum: str):
+        return (
+            F.when(F.col("has_people").isNull(), F.lit("no person rows"))
+            .when(F.col(unit_count).isNull(), F.lit("unit count missing"))
+            .when(F.col(person_sum).isNull(), F.lit("person counts missing"))
+            .when(F.col(unit_count) == F.col(person_sum), F.lit("agree"))
+            .otherwise(F.lit("disagree"))
+        )
+
+    measured = joined.select(
+        F.explode(F.array(
+            F.struct(F.lit("deaths").alias("measure"), outcome("DEATH_CNT", "person_deaths").alias("outcome")),
+            F.struct(F.lit("injuries").alias("measure"), outcome("TOT_INJRY_CNT", "person_injuries").alias("outcome")),
+        )).alias("m")
+    ).select("m.*")
+    return measured.groupBy("measure", "outcome").agg(F.count(F.lit(1)).alias("unit_rows"))
+
+
 INJURY_SEVERITY_BY_RESTRAINT_SQL = """
 SELECT PRSN_REST_ID, PRSN_INJRY_SEV_ID, count(*) AS person_rows,
        count(*) / sum(count(*)) OVER (PARTITION BY PRSN_REST_ID) AS share
@@ -176,3 +231,37 @@ FROM (SELECT CONTRIB_FACTR_1_ID AS factor FROM units
 WHERE factor <> 'NA'
 GROUP BY factor ORDER BY unit_rows DESC, factor ASC
 """
+
+FATALITY_RATE_BY_VEHICLE_AGE_SQL = """
+SELECT age_band_start, count(*) AS unit_rows, count(*) FILTER (WHERE DEATH_CNT > 0) AS fatal_unit_rows,
+       count(*) FILTER (WHERE DEATH_CNT > 0) / count(*) AS fatality_rate
+FROM (SELECT *, CASE WHEN VEH_MOD_YEAR BETWEEN 1900 AND year(RPT_TS AT TIME ZONE 'UTC') + 1
+                      AND year(RPT_TS AT TIME ZONE 'UTC') - VEH_MOD_YEAR >= 0
+                     THEN CAST(least(floor((year(RPT_TS AT TIME ZONE 'UTC') - VEH_MOD_YEAR) / 5) * 5, 20) AS INT)
+                END AS age_band_start
+      FROM units) u
+GROUP BY age_band_start
+"""
+
+UNIT_COUNT_RECONCILIATION_SQL = """
+WITH people AS (
+  SELECT CRASH_ID, UNIT_NBR, sum(DEATH_CNT) AS person_deaths, sum(TOT_INJRY_CNT) AS person_injuries
+  FROM (SELECT DISTINCT * FROM primary_person) p GROUP BY CRASH_ID, UNIT_NBR),
+joined AS (
+  SELECT u.DEATH_CNT, u.TOT_INJRY_CNT, p.person_deaths, p.person_injuries, p.CRASH_ID IS NOT NULL AS has_people
+  FROM (SELECT DISTINCT * FROM units) u
+  LEFT JOIN people p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR)
+SELECT measure, outcome, count(*) AS unit_rows FROM (
+  SELECT 'deaths' AS measure,
+         CASE WHEN NOT has_people THEN 'no person rows' WHEN DEATH_CNT IS NULL THEN 'unit count missing'
+              WHEN person_deaths IS NULL THEN 'person counts missing'
+              WHEN DEATH_CNT = person_deaths THEN 'agree' ELSE 'disagree' END AS outcome
+  FROM joined
+  UNION ALL
+  SELECT 'injuries',
+         CASE WHEN NOT has_people THEN 'no person rows' WHEN TOT_INJRY_CNT IS NULL THEN 'unit count missing'
+              WHEN person_injuries IS NULL THEN 'person counts missing'
+              WHEN TOT_INJRY_CNT = person_injuries THEN 'agree' ELSE 'disagree' END
+  FROM joined) o
+GROUP BY measure, outcome
+"""

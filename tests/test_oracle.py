@@ -53,6 +53,8 @@ CASES = {
     "report_lag_by_table": (jobs.report_lag_by_table, safety.REPORT_LAG_BY_TABLE_SQL),
     "ethnicity_share_by_body_style": (jobs.ethnicity_share_by_body_style, safety.ETHNICITY_SHARE_BY_BODY_STYLE_SQL),
     "contributing_factor_ranking": (jobs.contributing_factor_ranking, safety.CONTRIBUTING_FACTOR_RANKING_SQL),
+    "fatality_rate_by_vehicle_age": (jobs.fatality_rate_by_vehicle_age, safety.FATALITY_RATE_BY_VEHICLE_AGE_SQL),
+    "unit_count_reconciliation": (jobs.unit_count_reconciliation, safety.UNIT_COUNT_RECONCILIATION_SQL),
     "project_columns": (jobs.project_columns, steps.PROJECT_COLUMNS_SQL),
     "rename_columns": (jobs.rename_columns, steps.RENAME_COLUMNS_SQL),
     "derive_columns": (jobs.derive_columns, steps.DERIVE_COLUMNS_SQL),
