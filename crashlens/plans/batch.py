@@ -1,10 +1,11 @@
 """The crash report batch: load the six tables, answer the ten questions and write each
 answer as its own headered CSV report.
 
-Run it with ``spark-submit -m crashlens.plans.batch --tables-dir IN --output-dir OUT``
-(or ``python -m crashlens.plans.batch ...``).  The process exits non-zero when any
-answer fails; the answers that succeeded are still written.  Re-running rewrites the
-same ten reports, so a stopped run is repaired by running it again.
+Run it with ``python -m crashlens.plans.batch --tables-dir IN --output-dir OUT``, or on
+a cluster with ``spark-submit --py-files crashlens.zip crashlens/plans/batch.py ...``.
+The process exits non-zero when any answer fails; the answers that succeeded are still
+written.  Re-running rewrites the same ten reports, so a stopped run is repaired by
+running it again.
 """
 
 from __future__ import annotations
