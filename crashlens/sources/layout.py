@@ -14,7 +14,9 @@ Run once per delivery::
         --buckets 4096 --location hdfs:///warehouse/crash
 
 Choose the bucket count so a bucket file holds roughly 128-512 MB of the largest table;
-it must be the same for all tables for the joins to stay shuffle-free.
+it must be the same for all tables for the joins to stay shuffle-free.  Spark records
+bucketing in the table catalog, not in the files: other jobs see the layout only when
+the session uses a persistent catalog (the cluster's metastore).
 """
 
 from __future__ import annotations
