@@ -158,3 +158,22 @@ def test_answers_do_not_depend_on_partitioning(edge):
         if name == "top_ethnicity_by_body_style":
             before, after = sorted(before, key=str), sorted(after, key=str)
         assert before == after, name
+
+
+def test_measures_behind_the_answers(edge):
+    from crashlens.plans import breakdowns
+
+    u, p, c, d = edge["units"], edge["primary_person"], edge["charges"], edge["damages"]
+
+    def bag(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    # FORD: two people in the fatal unit with airbags not deployed; DODGE: one.
+    assert bag(breakdowns.fatal_no_airbag_make_counts(u, p)) == [("DODGE", 1), ("FORD", 2)]
+    # TOYOTA: one licence holder times three speeding charges; FORD: one holder times two.
+    assert bag(breakdowns.speeding_make_counts(u, p, c)) == [("FORD", 2), ("TOYOTA", 3)]
+    assert bag(breakdowns.alcohol_zip_counts(u, p)) == [("01234", 2), ("75067", 1), ("78521", 1)]
+    assert bag(breakdowns.hit_and_run_licensed_vins(u, p)) == sorted([(None,), ("V1",), ("V6",)], key=str)
+    assert bag(breakdowns.severe_no_property_crash_ids(u, d)) == [(1,), (2,)]
+    assert bag(breakdowns.male_fatality_crash_ids(p)) == [(3, 3)]
+    assert [tuple(r) for r in breakdowns.top_vehicle_colors(u).collect()] == [("BLK", 3), ("RED", 2), ("WHI", 2)]
