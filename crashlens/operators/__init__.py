@@ -8,7 +8,7 @@ from crashlens.operators.aggregates import (
     group_sums,
     row_count,
 )
-from crashlens.operators.dedup import latest_rows
+from crashlens.operators.dedup import fold_latest_rows, latest_rows
 from crashlens.operators.graph import connected_components
 from crashlens.operators.joins import count_combinations, keep_top_n_members, top_values
 from crashlens.operators.ranking import (
@@ -28,6 +28,7 @@ __all__ = [
     "connected_components",
     "count_combinations",
     "count_distinct_with_null",
+    "fold_latest_rows",
     "global_sum",
     "group_count",
     "group_count_non_null",

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _key_match(left: DataFrame, right: DataFrame, keys: list[str]):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
 def latest_rows(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
     """Keep, for each key, the distinct rows whose ``ts`` equals the key's latest ``ts``.
 
@@ -24,3 +28,18 @@ def latest_rows(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
         [distinct[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys] + [distinct[ts].eqNullSafe(latest["_latest"])],
     )
     return distinct.join(latest, cond, "left_semi")
+
+
+def fold_latest_rows(merged: DataFrame, arriving: DataFrame, keys: list[str], ts: str) -> DataFrame:
+    """Fold newly arrived rows into a table already merged by :func:`latest_rows`.
+
+    Only keys that occur in ``arriving`` are merged again (their merged rows plus the
+    new ones); every other merged row passes through untouched, so a delivery costs
+    work in proportion to the keys it touches plus one anti-join over the merged table
+    (shuffle-free when the table is bucketed on the keys).  The result equals merging
+    everything from scratch.
+    """
+    touched = arriving.select(*keys).distinct()
+    untouched = merged.join(touched, _key_match(merged, touched, keys), "left_anti")
+    again = merged.join(touched, _key_match(merged, touched, keys), "left_semi").unionByName(arriving)
+    return untouched.unionByName(latest_rows(again, keys, ts).select(*merged.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import is_real_vin
-from crashlens.operators import connected_components, latest_rows
+from crashlens.operators import connected_components, fold_latest_rows, latest_rows
 from crashlens.schema import UNIT_KEY
 
 
@@ -57,6 +57,14 @@ def write_latest_unit_reports(units: DataFrame, target: str) -> DataFrame:
     return units.sparkSession.read.parquet(target)
 
 
+def fold_unit_reports(merged: DataFrame, arriving: DataFrame, target: str) -> DataFrame:
+    """Fold a new delivery of unit reports into the merged units table, write the new
+    version to ``target`` (a folder other than the merged table's, which is still being
+    read) and return it read back.  Only units the delivery touches are merged again."""
+    fold_latest_rows(merged, arriving.select(*merged.columns), UNIT_KEY, "RPT_TS").write.mode("overwrite").parquet(target)
+    return merged.sparkSession.read.parquet(target)
+
+
 REPEAT_CRASH_VINS_SQL = """
 SELECT VIN, count(DISTINCT CRASH_ID) AS crashes FROM units
 WHERE regexp_full_match(VIN, '[0-9A-HJ-NPR-Z]{17}') AND VIN <> '00000000000000000'

@@ -163,3 +163,18 @@ def test_latest_rows_with_a_hot_key(spark):
     latest_day = base + datetime.timedelta(days=49)
     assert hot == sorted({r[2] for r in rows if r[0] == 0 and r[1] == latest_day})
     assert len([r for r in got if r.k != 0]) == 300
+
+
+def test_folding_deliveries_equals_merging_everything(spark, odd):
+    from crashlens.operators import fold_latest_rows
+
+    units = load_table(spark, odd, "units")
+    keys = ["CRASH_ID", "UNIT_NBR"]
+    # Split the table into three deliveries by report time, re-sending some rows.
+    first = units.where("RPT_TS < '2024-01-01'")
+    second = units.where("RPT_TS >= '2024-01-01' AND RPT_TS < '2024-09-01'")
+    third = units.where("RPT_TS >= '2024-09-01'").unionByName(first.sample(0.05, seed=1))
+    merged = latest_rows(first, keys, "RPT_TS")
+    merged = fold_latest_rows(merged, second, keys, "RPT_TS")
+    merged = fold_latest_rows(merged, third, keys, "RPT_TS")
+    assert as_bag(merged.collect()) == as_bag(latest_rows(units, keys, "RPT_TS").collect())
