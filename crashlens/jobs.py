@@ -18,6 +18,7 @@ from crashlens.plans import (
     approximate,
     batch,
     breakdowns,
+    crashes,
     profiles,
     readings,
     safety,
@@ -111,6 +112,8 @@ contributing_factor_ranking = _job(safety.contributing_factor_ranking, "units")
 fatality_rate_by_vehicle_age = _job(safety.fatality_rate_by_vehicle_age, "units")
 unit_count_reconciliation = _job(safety.unit_count_reconciliation, "units", "primary_person")
 
+crash_summary = _job(crashes.crash_summary, "units", "primary_person", "charges", "damages")
+
 # ----- vehicles -----
 
 repeat_crash_vins = _job(vehicles.repeat_crash_vins, "units")

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import as_bag, duck, rows
 from crashlens import jobs
-from crashlens.plans import analyses, batch, breakdowns, profiles, readings, safety, steps, vehicles
+from crashlens.plans import analyses, batch, breakdowns, crashes, profiles, readings, safety, steps, vehicles
 from crashlens.sources import views
 
 CASES = {
@@ -55,6 +55,7 @@ CASES = {
     "contributing_factor_ranking": (jobs.contributing_factor_ranking, safety.CONTRIBUTING_FACTOR_RANKING_SQL),
     "fatality_rate_by_vehicle_age": (jobs.fatality_rate_by_vehicle_age, safety.FATALITY_RATE_BY_VEHICLE_AGE_SQL),
     "unit_count_reconciliation": (jobs.unit_count_reconciliation, safety.UNIT_COUNT_RECONCILIATION_SQL),
+    "crash_summary": (jobs.crash_summary, crashes.CRASH_SUMMARY_SQL),
     "project_columns": (jobs.project_columns, steps.PROJECT_COLUMNS_SQL),
     "rename_columns": (jobs.rename_columns, steps.RENAME_COLUMNS_SQL),
     "derive_columns": (jobs.derive_columns, steps.DERIVE_COLUMNS_SQL),
