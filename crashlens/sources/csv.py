@@ -120,6 +120,10 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 
 
 def read_csv_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read back a report written by :func:`write_csv_report`, every column as text."""
+    """Read back a report written by :func:`write_csv_report`, every column as text.
+
+    Reports are single small files, so they are parsed with line breaks allowed inside
+    quoted values at no cost in parallelism.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**_READ).schema(schema).csv(path)
+    return _reader(spark, multi_line=True).schema(schema).csv(path)

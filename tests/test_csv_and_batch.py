@@ -29,7 +29,8 @@ def _fresh() -> str:
 
 def test_report_round_trip_keeps_awkward_text(spark):
     # Values made up for the test: commas, quotes, outer spaces, empty text, NA, NULL.
-    data = [("a, b", '"q"'), (" padded ", ""), ("NA", None), (None, "x"), ("01234", "tab\there")]
+    data = [("a, b", '"q"'), (" padded ", ""), ("NA", None), (None, "x"), ("01234", "tab\there"),
+            ("two\nlines", "Ünïcödé")]
     df = spark.createDataFrame(data, "c1 string, c2 string")
     out = f"{_fresh()}/report"
     write_csv_report(df, out)
