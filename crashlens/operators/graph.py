@@ -29,11 +29,12 @@ def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     # For every edge (u, v) with u < v, connect v to the smallest node of u's closed
     # neighbourhood; u's smaller neighbours are the lo ends of edges whose hi is u.
+    # Duplicate edges may result; the small-star step that always follows is unaffected
+    # by them and removes them, so no distinct (and no shuffle) is spent here.
     smaller = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
-    out = e.join(smaller, e["lo"] == smaller["node"], "left").select(
+    return e.join(smaller, e["lo"] == smaller["node"], "left").select(
         F.coalesce(F.col("m"), F.col("lo")).alias("lo"), F.col("hi")
     )
-    return out.distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:

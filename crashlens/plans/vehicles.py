@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import is_real_vin
 from crashlens.operators import connected_components, fold_latest_rows, latest_rows
 from crashlens.schema import UNIT_KEY
+from crashlens.session import checkpoint_root
 
 
 def real_vin_crashes(units: DataFrame) -> DataFrame:
@@ -32,9 +33,11 @@ def vin_linked_crash_groups(units: DataFrame) -> DataFrame:
     its group's smallest CRASH_ID and the number of crashes in the group.
 
     Each VIN links its crashes to the VIN's smallest crash (a star, never all pairs);
-    connected components of those links give the groups.
+    connected components of those links give the groups.  The (VIN, crash) pairs are
+    checkpointed once, since both the links and the list of crashes are built from them.
     """
-    pairs = real_vin_crashes(units)
+    checkpoint_root(units.sparkSession)
+    pairs = real_vin_crashes(units).checkpoint()
     first = pairs.groupBy("VIN").agg(F.min("CRASH_ID").alias("first_crash"))
     links = pairs.join(first, "VIN").where(F.col("CRASH_ID") != F.col("first_crash"))
     labels = connected_components(pairs, "CRASH_ID", links, "CRASH_ID", "first_crash")
