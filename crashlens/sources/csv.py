@@ -11,6 +11,8 @@ as NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,13 +111,23 @@ def _utc_text(ts):
     )
 
 
+class ReservedTextError(ValueError):
+    """A report value equals the text that stands for NULL."""
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a small answer as exactly one headered CSV data file in folder ``path``.
 
     Overwrite replaces everything the folder held.  The answer is funnelled into one
     task, so use this only for answers of bounded size (reports are at most a few
-    dozen rows).
+    dozen rows).  An answer holding the text ``\\N`` is refused, since it would read
+    back as NULL.
     """
+    text_cols = [c for c, t in df.dtypes if t == "string"]
+    if text_cols:
+        clash = df.where(reduce(lambda a, b: a | b, [F.col(f"`{c}`") == CSV_NULL_TEXT for c in text_cols]))
+        if clash.limit(1).count():
+            raise ReservedTextError(f"report for {path} holds the text {CSV_NULL_TEXT}, which CSV reports use for NULL")
     write_csv(df, path, single_file=True)
 
 

@@ -39,6 +39,15 @@ def test_report_round_trip_keeps_awkward_text(spark):
     assert as_bag(back.collect()) == as_bag(data)
 
 
+def test_report_refuses_the_null_text(spark):
+    from crashlens.sources.csv import ReservedTextError
+
+    # A made-up value equal to the text reports use for NULL.
+    df = spark.createDataFrame([("ok",), ("\\N",)], "v string")
+    with pytest.raises(ReservedTextError):
+        write_csv_report(df, f"{_fresh()}/report")
+
+
 def test_one_column_null_row_survives(spark):
     df = spark.createDataFrame([(None,), ("",), ("z",)], "only string")
     out = f"{_fresh()}/report"
