@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import mixing, neighbours, packing, personal_data, quality, secrets, sharding, toxicity
+from crashlens.llm import mixing, near_dedup, neighbours, packing, personal_data, quality, secrets, sharding, toxicity
 from crashlens.llm.labelled import labelled_sample
 from crashlens.llm.spans import listed, number_of
 
@@ -72,3 +72,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of their places, and all spans."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return _span_columns(personal_data.find_personal_data(documents), personal_data.BASE_KINDS, "personal")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))

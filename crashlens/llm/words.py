@@ -144,21 +144,28 @@ def sliced(batches: Iterator[pa.RecordBatch], text: str = "text",
             i = j
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` words in a row, wherever they stand."""
+    n = len(hashes) - width + 1
+    out = np.zeros(max(n, 0), dtype=np.uint64)
+    for k in range(width if n > 0 else 0):
+        out = out * np.uint64(0x9FB21C651E98DF25) + hashes[k:k + n]
+    return mix64(out)
+
+
+def run_starts(first: np.ndarray, width: int) -> np.ndarray:
+    """The words that start a run of ``width`` words inside one row."""
+    inside = np.ones(int(first[-1]), dtype=bool)
+    for k in range(1, width):  # the last words of each row
+        last = first[1:] - k
+        inside[last[last >= first[:-1]]] = False
+    return np.flatnonzero(inside)
+
+
 def windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``width`` words inside one row, and where each run starts."""
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    out = np.zeros(n, dtype=np.uint64)
-    factor = np.uint64(0x9FB21C651E98DF25)
-    for k in range(width):
-        out = out * factor + hashes[k:k + n]
-    inside = np.ones(len(hashes), dtype=bool)
-    for k in range(1, width):  # runs that would cross into the next row
-        ends = first[1:] - k
-        inside[ends[ends >= first[:-1]]] = False
-    starts = np.flatnonzero(inside[:n])
-    return mix64(out[starts]), starts
+    starts = run_starts(first, width)
+    return run_hashes(hashes, width)[starts], starts
 
 
 def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
