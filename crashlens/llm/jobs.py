@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import mixing, near_dedup, neighbours, packing, personal_data, quality, secrets, sharding, toxicity
+from crashlens.llm import (
+    mixing, near_dedup, neighbours, packing, personal_data, quality, secrets, sharding, substring_dedup, toxicity,
+)
 from crashlens.llm.labelled import labelled_sample
 from crashlens.llm.spans import listed, number_of
 
@@ -77,3 +79,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what stays."""
+    return substring_dedup.without_repeated_passages(_table(spark, tables_dir, "documents"))

@@ -115,9 +115,9 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, shards
 def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: a row of ``documents`` for each draw, shuffled inside its shard.
 
-    A document that is cut keeps its first words.  doc_id must be unique.
+    A document that is cut keeps its first words.  Rows with the same doc_id are drawn alike.
     """
-    draws = mix.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw"))
+    draws = mix.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw"))
     first = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+" + WORD + "+){"), F.col("_draw.words"), F.lit("}+"))
     cut = F.when(F.col("_draw.words") < F.col("_size"), F.regexp_substr("text", first)).otherwise(F.col("text"))
     return (

@@ -211,3 +211,14 @@ def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:
                 ["doc_id", "score", "predicted"])
 
     return documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).mapInArrow(score, SCORE_SCHEMA)
+
+
+def without_toxic(documents: DataFrame, model: Model) -> DataFrame:
+    """The documents that the model doesn't call toxic, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            clean = pa.array(model.score(texts_of(batch.column("text"))) < 0.5)
+            yield pa.RecordBatch.from_struct_array(batch.column("row").filter(clean))
+
+    whole = documents.select(F.struct("*").alias("row"), F.lower("text").alias("text"))
+    return whole.mapInArrow(keep, documents.schema)
