@@ -85,29 +85,36 @@ def earlier_matches(index: FMIndex, text: np.ndarray, starts: np.ndarray, ends:
                     width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of at least ``width`` symbols of text[start:end] that also occur under a smaller owner.
 
-    Every pattern is read backwards from its end for as long as a smaller owner has what was
-    read: that length is the matching statistic of the end.  A match of length m from ``end``
-    settles every window inside it, so the next end to read from is the last one whose window
-    starts before the match.  Returns (pattern, start, end) for each match found.
+    A window is ``width`` symbols of a pattern; first and last are the undecided windows at
+    either side.  A window is read backwards from its end for as long as a smaller owner has
+    what was read: the matching statistic of that end.  Read from the last window's end, a
+    match decides every window inside it.  Read from the first window's end, a stop decides
+    every window that covers the place it stopped at.  The sides take turns, except that the
+    last one goes on while it stops early.  Returns (pattern, start, end) for each match.
     """
     found = []
     active = np.flatnonzero(ends - starts >= width)
-    end = ends[active].copy()
-    at, low, high = end.copy(), np.zeros(len(active), np.int64), np.full(len(active), index.size)
+    first, last = starts[active].copy(), ends[active] - width
+    leading = np.zeros(len(active), dtype=bool)  # whether the first window is being read
+    at, low, high = last + width, np.zeros(len(active), np.int64), np.full(len(active), index.size)
     while len(active):
-        more = at > starts[active]
+        more = at > first
         new_low, new_high = index.extend(low, high, text[np.where(more, at - 1, 0)])
         more &= new_low < new_high
         checked = np.flatnonzero(more)
         more[checked] = index.least_owner(new_low[checked], new_high[checked]) < owners[active[checked]]
         low, high, at = np.where(more, new_low, 0), np.where(more, new_high, index.size), at - more
         stopped = np.flatnonzero(~more)
-        match = stopped[end[stopped] - at[stopped] >= width]
-        found.append((active[match], at[match], end[match]))
-        # after a match: the window that starts one before it; otherwise the next end
-        end[stopped] -= 1
-        end[match] = at[match] + width - 1
-        at[stopped] = end[stopped]
-        going = end - starts[active] >= width
-        active, end, at, low, high = (x[going] for x in (active, end, at, low, high))
+        if not len(stopped):
+            continue
+        place, head = at[stopped], leading[stopped]
+        end = np.where(head, first[stopped], last[stopped]) + width
+        match = end - place >= width
+        found.append((active[stopped[match]], place[match], end[match]))
+        first[stopped] = np.where(head, np.where(match, first[stopped] + 1, place), first[stopped])
+        last[stopped] = np.where(head, last[stopped], np.where(match, place, last[stopped]) - 1)
+        leading[stopped] = ~head & (end - place > 8)
+        at[stopped] = np.where(leading[stopped], first[stopped], last[stopped]) + width
+        going = first <= last
+        active, first, last, leading, at, low, high = (x[going] for x in (active, first, last, leading, at, low, high))
     return tuple(np.concatenate(x) if found else np.zeros(0, np.int64) for x in zip(*found or [((), (), ())], strict=True))

@@ -86,19 +86,23 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches of each distinct passage, from one index per shard; rows come by anchor."""
     def search(shard: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        hashes = [np.frombuffer(own, np.uint64) for *_, own in shard]
+        anchor, content, first, words = zip(*shard, strict=True)
+        hashes = [np.frombuffer(own, np.uint64) for own in words]
         lengths = np.array([len(h) for h in hashes])
         _, symbols = np.unique(np.concatenate(hashes), return_inverse=True)
         starts = np.cumsum(lengths + 1) - lengths - 1
         text = np.zeros(int((lengths + 1).sum()), dtype=np.int64)  # 0 ends each passage
         text[np.arange(len(symbols)) + np.repeat(np.arange(len(shard)), lengths)] = symbols + 1
-        owners = np.array([doc for _, _, doc, _ in shard], dtype=np.int64)
+        owners = np.array(first, dtype=np.int64)
         index = FMIndex(text, np.repeat(owners, lengths + 1))
         passage, start, end = earlier_matches(index, text, starts, starts + lengths, owners, WINDOW)
-        keys = np.array([s[:2] for s in shard], dtype=np.int64).reshape(-1, 2)[passage]
+        order = np.argsort(passage, kind="stable")
+        passage, start, end = passage[order], start[order], end[order]
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array((start - starts[passage]).astype(np.int32)),
-             pa.array((end - starts[passage]).astype(np.int32))], ["anchor", "content", "from", "to"])
+            [pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(owners),
+             _lists((start - starts[passage]).astype(np.int32), passage, len(shard)),
+             _lists((end - starts[passage]).astype(np.int32), passage, len(shard))],
+            ["anchor", "content", "first", "froms", "tos"])
 
     shard, size = [], 0
     for batch in batches:
@@ -137,17 +141,21 @@ def repeated_stretches(documents: DataFrame, scanned: DataFrame) -> DataFrame:
     wanted = passages.join(shared, F.col("p.anchor") == F.col("anchor")).groupBy("doc_id").agg(
         F.collect_list("p").alias("passages"))
     texts = kept(documents.join(wanted, "doc_id"))
-    found = kept(texts.mapInArrow(_passages, "anchor long, content long, doc_id long, start int, words binary"))
+    # cut again where they are needed: written down, they would take more room than the texts
+    found = texts.mapInArrow(_passages, "anchor long, content long, doc_id long, start int, words binary")
     # equal passages are searched once, for the first document that has them
-    firsts = kept(found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.first("words").alias("words")))
-    matches = firsts.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        _searched, "anchor long, content long, from int, to int")
+    firsts = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.first("words").alias("words"))
+    matches = kept(firsts.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
+        _searched, "anchor long, content long, first long, froms array<int>, tos array<int>"))
     places = found.select("anchor", "content", "doc_id", "start", (F.octet_length("words") / 8).cast("int").alias("length"))
-    again = places.join(firsts.select("anchor", "content", "first"), ["anchor", "content"]).where("first < doc_id").select(
-        "doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
-    inside = places.join(kept(matches), ["anchor", "content"]).select(
-        "doc_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
-    stretches = again.union(inside).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("stretches"))
+    whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("length")).alias("end")))
+    parts = F.transform(F.arrays_zip("froms", "tos"), lambda m: F.struct(
+        (F.col("start") + m["froms"]).alias("start"), (F.col("start") + m["tos"]).alias("end")))
+    stretches = (
+        places.join(matches, ["anchor", "content"])
+        .select("doc_id", F.when(F.col("first") < F.col("doc_id"), whole).otherwise(parts).alias("own"))
+        .where(F.size("own") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("own")).alias("stretches"))
+    )
     return texts.select("doc_id", "text").join(stretches, "doc_id")
 
 
