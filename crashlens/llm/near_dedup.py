@@ -7,9 +7,9 @@ order; it tells edits from mere word overlap.  Texts that meet in a sketch and w
 signatures agree are candidates, and a banded alignment of their shingles decides.
 
 Equal texts are one text from the start.  Texts that meet in a sketch are linked to one
-leader each, never all with all.  Those that the alignment parts from their leader meet
-again without it, until none are left, so a leader that resembles two texts only a little
-doesn't hide their link.
+leader each, never all with all: the text nearest to what most of them have in common, such
+as the original among its edited copies.  Those that the alignment parts from their leader
+meet again without it, until a round finds no further link.
 """
 
 from __future__ import annotations
@@ -85,6 +85,14 @@ def agreement(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((others == one) & (one > 0)).sum(axis=1) / np.maximum(((others > 0) | (one > 0)).sum(axis=1), 1)
 
 
+def central(marks: np.ndarray) -> int:
+    """The text whose signature agrees best with the commonest byte of every place."""
+    if len(marks) < 3:
+        return 0
+    counts = np.bincount((marks + np.arange(64) * 256).ravel(), minlength=64 * 256).reshape(64, 256)
+    return int(agreement(counts.argmax(axis=1), marks).argmax())
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shingles matched in both orders, over all shingles of both texts.
 
@@ -151,9 +159,10 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     leader, mark = ids[known], marks[known]
                     known += 1
                 else:
-                    leader, mark = doc[rest[0]], marked[rest[0]]
-                    new.append(rest[0])
-                    rest = rest[1:]
+                    chosen = central(marked[rest])
+                    leader, mark = doc[rest[chosen]], marked[rest[chosen]]
+                    new.append(rest[chosen])
+                    rest = np.delete(rest, chosen)
                 near = agreement(mark, marked[rest]) >= CANDIDATE
                 if near.any():
                     found = doc[rest[near]]
@@ -195,9 +204,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     while True:
         met = kept(waiting.repartition("sketch").sortWithinPartitions("sketch", "doc_id").mapInArrow(
             _linked, "leader long, doc_id long, sketch long"))
-        pairs = met.select("leader", "doc_id").distinct()
         if met.isEmpty():
             break
+        pairs = met.select("leader", "doc_id").distinct()
         if texts is None:  # later rounds pair only texts of the first
             ids = met.select("doc_id").union(met.select("leader")).distinct()
             texts = kept(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]))
@@ -205,6 +214,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         checked = kept(pairs.join(texts, "doc_id").join(leaders, "leader").mapInArrow(
             _aligned, "leader long, doc_id long, near boolean"))
         found = checked.where("near").select("leader", "doc_id")
+        if found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         apart = met.join(checked.where("NOT near"), ["leader", "doc_id"]).select("doc_id", "sketch")
         waiting = apart.join(rows.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id")
