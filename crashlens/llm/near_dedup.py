@@ -9,13 +9,15 @@ signatures agree are candidates, and a banded alignment of their shingles decide
 Equal texts are one text from the start.  Texts that meet in a sketch are linked to one
 leader each, never all with all: the text nearest to what most of them have in common, such
 as the original among its edited copies.  Those that the alignment parts from their leader
-meet again without it, until a round finds no further link.
+meet once more with finer signatures, and then are linked to every leader that may be near,
+until one surely is.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,13 @@ SHINGLE = 5  # words
 SIMILARITY = 0.8  # aligned shingles / (shingles of both texts - aligned)
 SKETCHES = 16  # a pair at SIMILARITY shares none with a chance of 1 in 100,000
 SAMPLED = 3  # shingles per sketch
-CANDIDATE = 0.6  # signature agreement from which a pair is aligned: four deviations below SIMILARITY
+# Signature places, the agreement from which a pair is aligned (four deviations below
+# SIMILARITY), and that from which a text needs no other leader: for all texts, and for
+# those that were parted from their leader.
+COARSE = (64, 0.6, 0.6)
+FINE = (512, 0.73, 0.85)
 _CHUNK = 1 << 15
 _FACTORS = mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
-_BINS = np.arange(64, dtype=np.uint64) << np.uint64(58)
 
 
 def labelled_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -71,12 +76,14 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return sketch
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """A byte for each 64th of the hash range: its smallest shingle there, or 0 without one."""
+def signature(shingles: np.ndarray, places: int) -> np.ndarray:
+    """A byte for each equal part of the hash range: its smallest shingle there, or 0 without one."""
+    shift = np.uint64(65 - places.bit_length())
+    parts = np.arange(places, dtype=np.uint64)
     ordered = np.append(np.sort(shingles), np.uint64(0))
-    at = np.searchsorted(ordered[:-1], _BINS)
+    at = np.searchsorted(ordered[:-1], parts << shift)
     lowest = ordered[at]
-    held = (at < len(shingles)) & (lowest >> np.uint64(58) == _BINS >> np.uint64(58))
+    held = (at < len(shingles)) & (lowest >> shift == parts)
     return np.where(held, lowest % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
 
 
@@ -89,7 +96,8 @@ def central(marks: np.ndarray) -> int:
     """The text whose signature agrees best with the commonest byte of every place."""
     if len(marks) < 3:
         return 0
-    counts = np.bincount((marks + np.arange(64) * 256).ravel(), minlength=64 * 256).reshape(64, 256)
+    places = marks.shape[1]
+    counts = np.bincount((marks + np.arange(places) * 256).ravel(), minlength=places * 256).reshape(places, 256)
     return int(agreement(counts.argmax(axis=1), marks).argmax())
 
 
@@ -128,22 +136,22 @@ def _sketched(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(total[0]), pa.array(total[1]),
                  pa.array([order_sketches(s).view(np.int64) if len(s) else [] for s in own], pa.list_(pa.int64())),
-                 pa.array([signature(s).tobytes() for s in own], pa.binary())],
+                 pa.array([signature(s, COARSE[0]).tobytes() for s in own], pa.binary())],
                 ["doc_id", "words1", "words2", "sketches", "signature"])
 
     return documents.mapInArrow(
         sketch, "doc_id long, words1 long, words2 long, sketches array<long>, signature binary")
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], places: int, near: float, sure: float) -> Iterator[pa.RecordBatch]:
     """Link texts that share a sketch to a leader whose signature agrees; rows come sorted by sketch.
 
     What is kept of a sketch from batch to batch is its leaders.
     """
-    last, ids, marks = None, np.zeros(0, np.int64), np.zeros((0, 64), np.uint8)
+    last, ids, marks = None, np.zeros(0, np.int64), np.zeros((0, places), np.uint8)
     for batch in batches:
         sketch, doc = (batch.column(c).to_numpy() for c in ("sketch", "doc_id"))
-        marked = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, 64)
+        marked = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, places)
         edges = np.flatnonzero(np.diff(sketch)) + 1
         begins, ends = np.append(0, edges), np.append(edges, len(sketch))
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -152,7 +160,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if a == b:
                 continue
             if sketch[a] != last:
-                last, ids, marks = sketch[a], np.zeros(0, np.int64), np.zeros((0, 64), np.uint8)
+                last, ids, marks = sketch[a], np.zeros(0, np.int64), np.zeros((0, places), np.uint8)
             rest, known, new = np.arange(a, b), 0, []
             while len(rest):
                 if known < len(ids):
@@ -163,17 +171,24 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     leader, mark = doc[rest[chosen]], marked[rest[chosen]]
                     new.append(rest[chosen])
                     rest = np.delete(rest, chosen)
-                near = agreement(mark, marked[rest]) >= CANDIDATE
-                if near.any():
-                    found = doc[rest[near]]
+                agreed = agreement(mark, marked[rest])
+                if (agreed >= near).any():
+                    found = doc[rest[agreed >= near]]
                     out.append((np.full(len(found), leader), found, np.full(len(found), last)))
-                    rest = rest[~near]
+                    rest = rest[agreed < sure]
             ids, marks = np.append(ids, doc[new]), np.concatenate([marks, marked[new]])
         if out:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["leader", "doc_id", "sketch"])
 
 
+def _finely_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        shingles, first = labelled_shingles(texts_of(batch.column("text")))
+        marks = [signature(shingles[a:b], FINE[0]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks, pa.binary())], ["doc_id", "signature"])
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether the two texts of each pair are near duplicates."""
     for batch in batches:
@@ -200,30 +215,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     firsts = kept(rows.where(F.col("doc_id").isNotNull()).groupBy(*copies).agg(F.min("doc_id").alias("first")))
     distinct = rows.join(firsts.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
     waiting = distinct.select("doc_id", "signature", F.explode("sketches").alias("sketch"))
-    links, texts = None, None
-    while True:
-        met = kept(waiting.repartition("sketch").sortWithinPartitions("sketch", "doc_id").mapInArrow(
-            _linked, "leader long, doc_id long, sketch long"))
-        if met.isEmpty():
-            break
-        pairs = met.select("leader", "doc_id").distinct()
-        if texts is None:  # later rounds pair only texts of the first
-            ids = met.select("doc_id").union(met.select("leader")).distinct()
-            texts = kept(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]))
+
+    def met(texts: DataFrame, marks: tuple[int, float, float]) -> DataFrame:
+        link = partial(_linked, places=marks[0], near=marks[1], sure=marks[2])
+        return kept(texts.repartition("sketch").sortWithinPartitions("sketch", "doc_id").mapInArrow(
+            link, "leader long, doc_id long, sketch long"))
+
+    def checked(pairs: DataFrame) -> DataFrame:
         leaders = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
-        checked = kept(pairs.join(texts, "doc_id").join(leaders, "leader").mapInArrow(
+        pairs = pairs.select("leader", "doc_id").distinct()
+        return kept(pairs.join(texts, "doc_id").join(leaders, "leader").mapInArrow(
             _aligned, "leader long, doc_id long, near boolean"))
-        found = checked.where("near").select("leader", "doc_id")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        apart = met.join(checked.where("NOT near"), ["leader", "doc_id"]).select("doc_id", "sketch")
-        waiting = apart.join(rows.select("doc_id", "signature").dropDuplicates(["doc_id"]), "doc_id")
-    if links is None:
-        classes = firsts.withColumn("class_id", F.col("first"))
-    else:
-        found = connected_components(firsts, "first", links, "leader", "doc_id")
-        classes = kept(firsts.join(found, F.col("first") == F.col("node")).select(*copies, F.col("component").alias("class_id")))
+
+    coarse = met(waiting, COARSE)
+    ids = coarse.select("doc_id").union(coarse.select("leader")).distinct()
+    texts = kept(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]))
+    links = checked(coarse)
+    apart = coarse.join(links.where("NOT near"), ["leader", "doc_id"]).select("doc_id", "sketch")
+    fine = texts.join(apart.select("doc_id").distinct(), "doc_id").mapInArrow(
+        _finely_marked, "doc_id long, signature binary")
+    links = links.union(checked(met(apart.join(fine, "doc_id"), FINE))).where("near")
+    found = connected_components(firsts, "first", links, "leader", "doc_id")
+    classes = kept(firsts.join(found, F.col("first") == F.col("node")).select(
+        *copies, F.col("component").alias("class_id")))
     return rows.join(classes, copies, "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.col("class_id")).alias("class_id"))
 
