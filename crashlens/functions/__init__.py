@@ -5,6 +5,7 @@ from crashlens.functions.labels import (
     first_digits,
     is_real_vin,
     label_level,
+    level_above,
     lenient_int,
     names_motorcycle,
     upper_label,
@@ -17,6 +18,7 @@ __all__ = [
     "first_digits",
     "is_real_vin",
     "label_level",
+    "level_above",
     "lenient_int",
     "names_motorcycle",
     "upper_label",

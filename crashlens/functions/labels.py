@@ -75,9 +75,16 @@ def label_level(c: str | Column) -> Column:
     return digits_to_int(first_digits(c))
 
 
+def level_above(c: str | Column, level: int) -> Column:
+    """True when the number in a label's first run of digits exceeds ``level`` (0 to 8),
+    however long the run; NULL when the label has no digit or is NULL."""
+    significant = F.ltrim(first_digits(c), F.lit("0"))
+    return F.when(first_digits(c) != "", (F.length(significant) > 1) | (significant > F.lit(str(level))))
+
+
 # A real vehicle identification number: 17 characters, digits and upper-case letters
 # except I, O and Q.
-_VIN_PATTERN = "^[0-9A-HJ-NPR-Z]{17}$"
+_VIN_PATTERN = r"^[0-9A-HJ-NPR-Z]{17}\z"
 _ALL_ZERO_VIN = "00000000000000000"
 
 

@@ -59,8 +59,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return violations.limit(1).count() == 0
 
 
-def connected_components(nodes: DataFrame, node: str, edges: DataFrame, src: str, dst: str,
-                         *, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, node: str, edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` lists the nodes (column ``node``; isolated nodes are their own
@@ -69,12 +68,8 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, src: str
     """
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges, src, dst).checkpoint()
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint()
-        rounds += 1
     labels = current.select(F.col("hi").alias("_node"), F.col("lo").alias("component"))
     distinct_nodes = nodes.select(F.col(node).alias("_node")).where(F.col("_node").isNotNull()).distinct()
     return distinct_nodes.join(labels, "_node", "left").select(

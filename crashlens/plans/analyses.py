@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions import any_contains, label_level, names_motorcycle
+from crashlens.functions import any_contains, level_above, names_motorcycle
 from crashlens.operators import (
     arg_max,
     count_combinations,
@@ -74,7 +74,7 @@ def severe_damage_test() -> Column:
     Insurance is shown when FIN_RESP_TYPE_ID is present and not exactly ``NA``.
     """
     insured = F.col("FIN_RESP_TYPE_ID").isNotNull() & (F.col("FIN_RESP_TYPE_ID") != NOT_AVAILABLE)
-    return ((label_level("VEH_DMAG_SCL_1_ID") > 4) & insured) | (label_level("VEH_DMAG_SCL_2_ID") > 4)
+    return ((level_above("VEH_DMAG_SCL_1_ID", 4)) & insured) | (level_above("VEH_DMAG_SCL_2_ID", 4))
 
 
 def styled_units(units: DataFrame) -> DataFrame:

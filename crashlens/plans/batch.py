@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import os
 import sys
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -40,8 +41,13 @@ class BatchFailedError(RuntimeError):
 
 
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+    """The path as its file system names it, so that two spellings of one folder are equal."""
+    session = SparkSession.getActiveSession()
+    if session is None:
+        return os.path.abspath(path.removeprefix("file:").replace("//", "/"))
+    hadoop = session.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop.getFileSystem(session.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop).toString().rstrip("/")
 
 
 def _nested(a: str, b: str) -> bool:
@@ -67,16 +73,18 @@ def default_outputs(output_dir: str) -> dict[str, str]:
     return {name: f"{output_dir.rstrip('/')}/{name}" for name in ANALYSES}
 
 
-def load_inputs(spark: SparkSession, inputs: dict[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
+def load_inputs(spark: SparkSession, inputs: dict[str, str], fmt: str = "parquet",
+                *, multi_line: bool = False) -> dict[str, DataFrame]:
     """Load every table, check its required columns and type its columns by name.
 
     ``fmt`` is ``parquet`` or ``csv`` (``inputs`` holds paths) or ``table`` (``inputs``
-    holds catalog table names, such as a bucketed layout's tables).
+    holds catalog table names, such as a bucketed layout's tables).  Set ``multi_line`` for
+    CSV whose quoted values hold line breaks; Spark can't split such files.
     """
     tables = {}
     for name in CRASH_TABLES:
         if fmt == "csv":
-            df = read_csv_strings(spark, inputs[name])
+            df = read_csv_strings(spark, inputs[name], multi_line=multi_line)
         elif fmt == "parquet":
             df = spark.read.parquet(inputs[name])
         elif fmt == "table":
@@ -94,7 +102,8 @@ def _report_rows(spark: SparkSession, name: str, path: str, columns: list[str])
 
 
 def run_report_batch(spark: SparkSession, inputs: dict[str, str], outputs: dict[str, str],
-                     *, fmt: str = "parquet", parallelism: int = 10, cache_inputs: bool = False) -> DataFrame:
+                     *, fmt: str = "parquet", parallelism: int = 10, cache_inputs: bool = False,
+                     multi_line: bool = False) -> DataFrame:
     """Answer the ten questions over ``inputs`` (table name -> path) and write each
     answer to ``outputs[answer name]``; return every report read back as rows of
     (analysis, value, detail).
@@ -112,7 +121,7 @@ def run_report_batch(spark: SparkSession, inputs: dict[str, str], outputs: dict[
     if missing:
         raise ValueError(f"no output path for: {', '.join(missing)}")
     check_paths(inputs, outputs, inputs_are_paths=fmt != "table")
-    tables = load_inputs(spark, inputs, fmt)
+    tables = load_inputs(spark, inputs, fmt, multi_line=multi_line)
     cached: list[DataFrame] = []
     if cache_inputs:
         for name in ("units", "primary_person", "charges", "damages"):
@@ -187,7 +196,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Answer the ten crash questions and write CSV reports.")
     parser.add_argument("--tables-dir", help="folder holding <table>.parquet or <table> CSV folders")
     parser.add_argument("--database", help="catalog database of a bucketed layout (instead of --tables-dir)")
-    parser.add_argument("--output-dir", required=True, help="folder receiving one report folder per answer")
+    parser.add_argument("--output-dir", help="folder receiving one report folder per answer")
+    parser.add_argument("--input", action="append", default=[], metavar="TABLE=PATH", help="path of one table")
+    parser.add_argument("--output", action="append", default=[], metavar="ANSWER=PATH", help="folder of one report")
+    parser.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--parallelism", type=int, default=10)
     parser.add_argument("--cache-inputs", action="store_true",
@@ -197,8 +209,14 @@ def main(argv: list[str] | None = None) -> int:
 
     from crashlens.session import build_session
 
-    if bool(args.tables_dir) == bool(args.database):
-        parser.error("give exactly one of --tables-dir and --database")
+    own_inputs, own_outputs = (dict(x.split("=", 1) for x in given) for given in (args.input, args.output))
+    if unknown := (own_inputs.keys() - set(CRASH_TABLES)) | (own_outputs.keys() - ANALYSES.keys()):
+        parser.error(f"unknown names: {', '.join(sorted(unknown))}")
+    if args.tables_dir and args.database or not (
+            args.tables_dir or args.database or own_inputs.keys() == set(CRASH_TABLES)):
+        parser.error("give --tables-dir, --database or an --input for every table")
+    if not args.output_dir and own_outputs.keys() != ANALYSES.keys():
+        parser.error("give --output-dir or an --output for every answer")
     spark = build_session("crash-report-batch")
     if args.database:
         fmt = "table"
@@ -206,10 +224,12 @@ def main(argv: list[str] | None = None) -> int:
     else:
         fmt = args.format
         suffix = ".parquet" if fmt == "parquet" else ""
-        inputs = {name: f"{args.tables_dir.rstrip('/')}/{name}{suffix}" for name in CRASH_TABLES}
+        folder = (args.tables_dir or "").rstrip("/")
+        inputs = {name: f"{folder}/{name}{suffix}" for name in CRASH_TABLES} | own_inputs
     try:
-        run_report_batch(spark, inputs, default_outputs(args.output_dir), fmt=fmt,
-                         parallelism=args.parallelism, cache_inputs=args.cache_inputs)
+        outputs = (default_outputs(args.output_dir) if args.output_dir else {}) | own_outputs
+        run_report_batch(spark, inputs, outputs, fmt=fmt, parallelism=args.parallelism,
+                         cache_inputs=args.cache_inputs, multi_line=args.multi_line)
     except Exception as exc:
         log.error("batch failed: %s", exc)
         return 1

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.functions import any_contains, label_level, names_motorcycle
+from crashlens.functions import any_contains, level_above, names_motorcycle
 from crashlens.operators import count_distinct_with_null, row_count, top_k
 from crashlens.plans.analyses import top_colour_units
 from crashlens.schema import (
@@ -89,7 +89,7 @@ def insured_severe_no_property_crashes(units: DataFrame, damages: DataFrame) ->
     fin = F.col("FIN_RESP_TYPE_ID")
     insured_severe = units.where(
         fin.isNotNull() & (fin != NOT_AVAILABLE)
-        & ((label_level("VEH_DMAG_SCL_1_ID") > 4) | (label_level("VEH_DMAG_SCL_2_ID") > 4))
+        & ((level_above("VEH_DMAG_SCL_1_ID", 4)) | (level_above("VEH_DMAG_SCL_2_ID", 4)))
     ).select("CRASH_ID").distinct()
     damaged = damages.where(F.col("DAMAGED_PROPERTY") != NO_PROPERTY).select("CRASH_ID").distinct()
     return row_count(insured_severe.join(damaged, "CRASH_ID", "left_anti"), "crashes")

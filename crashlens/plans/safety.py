@@ -53,7 +53,13 @@ def injury_severity_by_restraint(primary_person: DataFrame) -> DataFrame:
 
 def fatality_rate_by_age_band(primary_person: DataFrame) -> DataFrame:
     """Persons, persons killed (injury severity exactly KILLED) and their ratio per
-    ten-year age band; ``age_band_start`` is NULL for unknown or implausible ages."""
+    ten-year age band; ``age_band_start`` is NULL for unknown or implausible ages.
+
+    A person, by crash, unit and person number, counts once, however many rows report them:
+    killed if any row says so, and of the largest age given."""
+    primary_person = primary_person.groupBy(*UNIT_KEY, "PRSN_NBR").agg(
+        F.max(F.when(F.col("PRSN_AGE").between(MIN_AGE, MAX_AGE), F.col("PRSN_AGE"))).alias("PRSN_AGE"),
+        F.max(F.when(F.col("PRSN_INJRY_SEV_ID") == KILLED, KILLED)).alias("PRSN_INJRY_SEV_ID"))
     age = F.col("PRSN_AGE")
     band = F.when(age.between(MIN_AGE, MAX_AGE), (F.floor(age / 10) * 10).cast("int"))
     per_band = primary_person.groupBy(band.alias("age_band_start")).agg(
@@ -181,8 +187,9 @@ FROM primary_person GROUP BY PRSN_REST_ID, PRSN_INJRY_SEV_ID
 FATALITY_RATE_BY_AGE_BAND_SQL = """
 SELECT age_band_start, count(*) AS persons, count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') AS killed,
        count(*) FILTER (WHERE PRSN_INJRY_SEV_ID = 'KILLED') / count(*) AS fatality_rate
-FROM (SELECT *, CASE WHEN PRSN_AGE BETWEEN 1 AND 119 THEN CAST(floor(PRSN_AGE / 10) * 10 AS INT) END
-             AS age_band_start FROM primary_person) p
+FROM (SELECT max(CASE WHEN PRSN_INJRY_SEV_ID = 'KILLED' THEN 'KILLED' END) AS PRSN_INJRY_SEV_ID,
+             CAST(floor(max(CASE WHEN PRSN_AGE BETWEEN 1 AND 119 THEN PRSN_AGE END) / 10) * 10 AS INT) AS age_band_start
+      FROM primary_person GROUP BY CRASH_ID, UNIT_NBR, PRSN_NBR) p
 GROUP BY age_band_start
 """
 

@@ -4,15 +4,14 @@ Spark's CSV defaults are lossy for crash answers: the writer trims outer spaces,
 with the default NULL text an empty value reads back as NULL and a one-column row
 holding NULL becomes a blank line, which readers skip.  This dialect therefore
 quotes every value, escapes quotes by doubling them, keeps outer spaces and writes
-NULL as the unquoted-looking text ``\\N``, so an empty value (written ``""``) stays
-apart from NULL.  The text ``\\N`` itself is reserved: a value equal to it reads back
-as NULL.
+NULL as the text ``\\N``, so an empty value (written ``""``) stays apart from NULL.  In
+text a backslash is written ``\\s``, a line feed ``\\n`` and a carriage return ``\\r``, so
+no value looks like NULL and files stay one line per row, which Spark can split.  Readers
+undo this only where ``escaped`` says that this library wrote the file.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,21 +32,43 @@ _WRITE = {**_COMMON, "quoteAll": "true", "emptyValue": '""'}
 _READ = {**_COMMON, "mode": "FAILFAST"}
 
 
+# In the order of writing; reading undoes them from the last to the first.
+_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def _escape(text):
+    for plain, written in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    def undo(text):
+        for plain, written in reversed(_ESCAPES):
+            text = F.replace(text, F.lit(written), F.lit(plain))
+        return text
+
+    return df.select(*[undo(F.col(f"`{c}`")).alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
+
+
 def _reader(spark: SparkSession, multi_line: bool):
     return spark.read.options(**_READ).option("multiLine", str(multi_line).lower())
 
 
-def read_csv_strings(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, *, multi_line: bool = False,
+                     escaped: bool = False) -> DataFrame:
     """Read headered CSV with every column as text, one string column per header.
 
     Values come back exactly as written: no trimming, no case change, leading zeros
     kept; NULL stays NULL and ``NA`` stays two letters of text.  Set ``multi_line``
     only when values may hold line breaks, since it stops Spark splitting a file.
     """
-    return _reader(spark, multi_line).option("inferSchema", "false").csv(path)
+    read = _reader(spark, multi_line).option("inferSchema", "false").csv(path)
+    return _unescaped(read) if escaped else read
 
 
-def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = False,
+                     escaped: bool = False) -> DataFrame:
     """Read headered CSV letting Spark infer each column's type from the data.
 
     Convenient for exploration, but inference costs an extra pass over the files and
@@ -55,17 +76,19 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = Fals
     change between deliveries.  Jobs should use :func:`read_csv_table`, which types
     columns by name.
     """
-    return _reader(spark, multi_line).option("inferSchema", "true").csv(path)
+    read = _reader(spark, multi_line).option("inferSchema", "true").csv(path)
+    return _unescaped(read) if escaped else read
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, *, multi_line: bool = False) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, *, multi_line: bool = False,
+                   escaped: bool = False) -> DataFrame:
     """Read a crash table delivered as headered CSV and type its columns by name.
 
     Columns bind by header name ignoring case, never by position; extra columns are
     dropped and a missing required column fails with an error naming it.  Numeric and
     time text that does not convert becomes NULL.
     """
-    raw = read_csv_strings(spark, path, multi_line=multi_line)
+    raw = read_csv_strings(spark, path, multi_line=multi_line, escaped=escaped)
     return conform(raw, table, columns=[name for name, _ in TABLE_COLUMNS[table]])
 
 
@@ -76,7 +99,8 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
     time zone, so a reader in any zone gets the same instants back.
     """
     out = df.select(*[
-        _utc_text(F.col(f"`{name}`")).alias(name) if t == "timestamp" else F.col(f"`{name}`")
+        _utc_text(F.col(f"`{name}`")).alias(name) if t == "timestamp"
+        else _escape(F.col(f"`{name}`")).alias(name) if t == "string" else F.col(f"`{name}`")
         for name, t in df.dtypes
     ])
     if single_file:
@@ -111,31 +135,19 @@ def _utc_text(ts):
     )
 
 
-class ReservedTextError(ValueError):
-    """A report value equals the text that stands for NULL."""
-
-
 def write_csv_report(df: DataFrame, path: str) -> None:
     """Write a small answer as exactly one headered CSV data file in folder ``path``.
 
     Overwrite replaces everything the folder held.  The answer is funnelled into one
     task, so use this only for answers of bounded size (reports are at most a few
-    dozen rows).  An answer holding the text ``\\N`` is refused, since it would read
-    back as NULL.
+    dozen rows).
     """
-    text_cols = [c for c, t in df.dtypes if t == "string"]
-    if text_cols:
-        clash = df.where(reduce(lambda a, b: a | b, [F.col(f"`{c}`") == CSV_NULL_TEXT for c in text_cols]))
-        if clash.limit(1).count():
-            raise ReservedTextError(f"report for {path} holds the text {CSV_NULL_TEXT}, which CSV reports use for NULL")
     write_csv(df, path, single_file=True)
 
 
 def read_csv_report(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read back a report written by :func:`write_csv_report`, every column as text.
 
-    Reports are single small files, so they are parsed with line breaks allowed inside
-    quoted values at no cost in parallelism.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return _reader(spark, multi_line=True).schema(schema).csv(path)
+    return _unescaped(_reader(spark, multi_line=False).schema(schema).csv(path))

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag, duck
+from crash_rows import as_bag, duck
 from crashlens.plans import batch
 from crashlens.schema import MissingColumnsError
 from crashlens.sources import (
@@ -39,13 +39,13 @@ def test_report_round_trip_keeps_awkward_text(spark):
     assert as_bag(back.collect()) == as_bag(data)
 
 
-def test_report_refuses_the_null_text(spark):
-    from crashlens.sources.csv import ReservedTextError
-
-    # A made-up value equal to the text reports use for NULL.
-    df = spark.createDataFrame([("ok",), ("\\N",)], "v string")
-    with pytest.raises(ReservedTextError):
-        write_csv_report(df, f"{_fresh()}/report")
+def test_text_that_looks_like_null_or_breaks_lines_survives(spark):
+    # Values made up for the test.
+    data = [("\\N",), ("a\nb",), ("a\rb",), ("a\\",), ("\\n",), ("\\s",), ("",), (None,)]
+    df = spark.createDataFrame(data, "v string")
+    path = f"{_fresh()}/report"
+    write_csv_report(df, path)
+    assert as_bag(read_csv_report(spark, path, ["v"]).collect()) == as_bag(data)
 
 
 def test_one_column_null_row_survives(spark):

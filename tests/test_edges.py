@@ -177,3 +177,47 @@ def test_measures_behind_the_answers(edge):
     assert bag(breakdowns.severe_no_property_crash_ids(u, d)) == [(1,), (2,)]
     assert bag(breakdowns.male_fatality_crash_ids(p)) == [(3, 3)]
     assert [tuple(r) for r in breakdowns.top_vehicle_colors(u).collect()] == [("BLK", 3), ("RED", 2), ("WHI", 2)]
+
+
+def test_levels_beyond_the_int_range_count_as_above(spark):
+    from crashlens.functions import level_above
+
+    # Labels made up for the test.
+    labels = ["DAMAGED 99999999999", "DAMAGED 05", "DAMAGED 4", "DAMAGED 000", "NO DAMAGE", None]
+    df = spark.createDataFrame([(x,) for x in labels], "l string")
+    assert [r[0] for r in df.select(level_above("l", 4)).collect()] == [True, True, False, False, None, None]
+
+
+def test_vin_with_a_trailing_line_break_is_not_real(spark):
+    from crashlens.functions.labels import is_real_vin
+
+    df = spark.createDataFrame([("1HGCM82633A004352",), ("1HGCM82633A004352\n",)], "v string")
+    assert [r[0] for r in df.select(is_real_vin("v")).collect()] == [True, False]
+
+
+def test_estimate_counts_empty_text_and_null(spark):
+    from crashlens.operators.sketches import approx_distinct_with_null
+
+    df = spark.createDataFrame([("",), ("a",), (None,), ("a",)], "v string")
+    assert approx_distinct_with_null(df, "v", "n").first()[0] == 3
+
+
+def test_paths_that_name_one_folder_clash(spark, tmp_path):
+    import os
+
+    import pytest
+
+    from crashlens.plans.batch import PathClashError, check_paths
+
+    for other in (f"file://{tmp_path}/x", f"{tmp_path}/./x", f"{tmp_path}/x/", os.path.relpath(f"{tmp_path}/x")):
+        with pytest.raises(PathClashError):
+            check_paths({"units": f"{tmp_path}/x"}, {"a": other})
+
+
+def test_a_person_reported_twice_counts_once_in_age_bands(spark):
+    from crashlens.plans.safety import fatality_rate_by_age_band
+
+    rows = [(1, 1, 1, 25, "KILLED"), (1, 1, 1, 25, "KILLED"), (1, 1, 2, 27, "NOT INJURED"), (2, 1, 1, 0, None)]
+    people = spark.createDataFrame(rows, "CRASH_ID long, UNIT_NBR int, PRSN_NBR int, PRSN_AGE int, PRSN_INJRY_SEV_ID string")
+    got = {tuple(r) for r in fatality_rate_by_age_band(people).collect()}
+    assert got == {(20, 2, 1, 0.5), (None, 1, 0, 0.0)}

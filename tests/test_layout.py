@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import as_bag, rows
+from crash_rows import as_bag, rows
 from crashlens.plans import analyses, batch, breakdowns
 from crashlens.schema import CRASH_TABLES
 from crashlens.sources import load_table

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from crash_rows import as_bag
 from crashlens.operators import (
     approx_distinct_with_null,
     arg_max,

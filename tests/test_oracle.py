@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import as_bag, duck, rows
+from crash_rows import as_bag, duck, rows
 from crashlens import jobs
 from crashlens.plans import analyses, batch, breakdowns, crashes, profiles, readings, safety, steps, vehicles
 from crashlens.sources import views

@@ -3,7 +3,7 @@ All rows are made up for the test."""
 
 from __future__ import annotations
 
-from conftest import as_bag
+from crash_rows import as_bag
 from crashlens.plans import readings
 
 PEOPLE = "CRASH_ID bigint, UNIT_NBR int, PRSN_NBR int, PRSN_TYPE_ID string, PRSN_GNDR_ID string, DEATH_CNT int, DRVR_LIC_STATE_ID string"

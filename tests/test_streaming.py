@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import as_bag
+from crash_rows import as_bag
 from crashlens.plans import analyses, steps
 from crashlens.sources import load_table
 from crashlens.streaming.ingest import ingest_distinct_units
