@@ -25,7 +25,7 @@ from crashlens.llm.words import run_hashes, run_starts, sliced, texts_of
 
 WINDOW = 50
 SHINGLE = 8
-SHARD_WORDS = 200_000  # a shard is closed at the first new anchor after so many words
+SHARD_WORDS = 600_000  # a shard is closed at the first new anchor after so many words
 
 
 def _lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
@@ -51,7 +51,9 @@ def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = _least_in_reach(run_hashes(words.hashes(), SHINGLE), WINDOW - SHINGLE + 1)[at]
             row = words.row[at]
             new = np.append(True, (least[1:] != least[:-1]) | (row[1:] != row[:-1]))
-            begin = np.flatnonzero(new)
+            # text that repeats itself keeps one anchor for long; its passages are cut short
+            runs = np.flatnonzero(new)
+            begin = np.flatnonzero((np.arange(len(at)) - runs[np.cumsum(new) - 1]) % WINDOW == 0)
             last = np.append(begin[1:], len(at)) - 1
             row, anchor = row[begin], least[begin].view(np.int64)
             start, end = at[begin] - words.first[row], at[last] + WINDOW - words.first[row]
