@@ -8,6 +8,7 @@ from crashlens.functions.labels import (
     level_above,
     lenient_int,
     names_motorcycle,
+    one_spelling,
     upper_label,
 )
 from crashlens.functions.measures import add_measures, utc_day
@@ -21,6 +22,7 @@ __all__ = [
     "level_above",
     "lenient_int",
     "names_motorcycle",
+    "one_spelling",
     "upper_label",
     "utc_day",
 ]

@@ -23,6 +23,11 @@ def upper_label(c: str | Column) -> Column:
     return F.upper(_col(c))
 
 
+def one_spelling(c: str | Column) -> Column:
+    """A label in upper case, without outer spaces and with single ones inside (U+0020 only)."""
+    return upper_label(F.regexp_replace(F.trim(_col(c)), " +", " "))
+
+
 def names_motorcycle(style: str | Column) -> Column:
     """True when a body style, upper-cased, contains MOTORCYCLE; NULL for a NULL style."""
     return upper_label(style).contains(MOTORCYCLE)

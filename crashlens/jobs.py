@@ -18,11 +18,13 @@ from crashlens.plans import (
     approximate,
     batch,
     breakdowns,
+    cleaned,
     crashes,
     profiles,
     readings,
     safety,
     steps,
+    trends,
     vehicles,
 )
 from crashlens.schema import CRASH_TABLES
@@ -100,6 +102,7 @@ speeding_driver_units_by_make = _job(readings.speeding_driver_units_by_make, "un
 exact_duplicate_rows = _profile_job(profiles.exact_duplicate_rows)
 sentinel_null_profile = _profile_job(profiles.sentinel_null_profile)
 unmatched_unit_references = _profile_job(profiles.unmatched_unit_references)
+label_spelling_variants = _profile_job(profiles.label_spelling_variants)
 
 # ----- further road-safety tables -----
 
@@ -112,12 +115,18 @@ contributing_factor_ranking = _job(safety.contributing_factor_ranking, "units")
 fatality_rate_by_vehicle_age = _job(safety.fatality_rate_by_vehicle_age, "units")
 unit_count_reconciliation = _job(safety.unit_count_reconciliation, "units", "primary_person")
 
+crash_severity_by_unit_count = _job(trends.crash_severity_by_unit_count, "units")
+monthly_casualty_trend = _job(trends.monthly_casualty_trend, "units")
+restraint_use_by_seat_position = _job(trends.restraint_use_by_seat_position, "primary_person")
+adjusted_injury_odds = _job(trends.adjusted_injury_odds, "primary_person")
+
 crash_summary = _job(crashes.crash_summary, "units", "primary_person", "charges", "damages")
 
 # ----- vehicles -----
 
 repeat_crash_vins = _job(vehicles.repeat_crash_vins, "units")
 vin_linked_crash_groups = _job(vehicles.vin_linked_crash_groups, "units")
+double_reported_crashes = _job(vehicles.double_reported_crashes, "units")
 
 
 def latest_unit_reports(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -128,6 +137,23 @@ def latest_unit_reports(spark: SparkSession, tables_dir: str, target: str | None
     return vehicles.write_latest_unit_reports(_t(spark, tables_dir, "units"), target)
 
 
+def unit_report_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write every version of each unit report with the time it was valid to ``target``
+    (default: a new folder under the checkpoint folder) and return the table read back."""
+    target = target or scratch_path(spark, "unit_report_history")
+    return vehicles.write_unit_report_history(_t(spark, tables_dir, "units"), target)
+
+
+def clean_person_vehicles(spark: SparkSession, tables_dir: str, target: str | None = None,
+                          set_aside: str | None = None) -> DataFrame:
+    """Write the cleaned table of people with their vehicles to ``target``, and people whose
+    unit has no report to ``set_aside`` (default: new folders under the checkpoint folder);
+    returns the cleaned table read back."""
+    return cleaned.write_clean_person_vehicles(
+        _t(spark, tables_dir, "primary_person"), _t(spark, tables_dir, "units"),
+        target or scratch_path(spark, "clean_person_vehicles"), set_aside or scratch_path(spark, "people_without_unit"))
+
+
 # ----- approximate answers -----
 
 approx_distinct_hit_and_run_vins = _job(approximate.approx_distinct_hit_and_run_vins, "units", "primary_person")

@@ -16,18 +16,17 @@ def latest_rows(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
     """Keep, for each key, the distinct rows whose ``ts`` equals the key's latest ``ts``.
 
     Exact copies collapse into one row; distinct rows sharing the latest time all stay.
-    Keys and times compare NULL-safely, so no key is lost.  The latest time per key is
-    a partial/final aggregation and the filter a semi-join, so a key with very many
-    rows is neither gathered into one task nor sorted.
+    Keys and times compare NULL-safely, so no key is lost.  The latest time per key comes
+    from the key and time columns alone, and a semi-join drops older rows before whole rows
+    are compared, so a key with very many rows is neither gathered into one task nor sorted.
     """
-    distinct = df.distinct()
-    latest = distinct.groupBy(*keys).agg(F.max(ts).alias("_latest"))
+    latest = df.groupBy(*keys).agg(F.max(ts).alias("_latest"))
     latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_latest")
     cond = reduce(
         lambda a, b: a & b,
-        [distinct[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys] + [distinct[ts].eqNullSafe(latest["_latest"])],
+        [df[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys] + [df[ts].eqNullSafe(latest["_latest"])],
     )
-    return distinct.join(latest, cond, "left_semi")
+    return df.join(latest, cond, "left_semi").distinct()
 
 
 def fold_latest_rows(merged: DataFrame, arriving: DataFrame, keys: list[str], ts: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The algorithm alternates the large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014).  Each step is a grouping
-and a join over the edge table, so hubs (a node with a large share of all edges) are
-handled by map-side partial aggregation and adaptive skew-join splitting; nothing
-gathers a component into one task or the driver.  The edge table is checkpointed to
+and a join over the edge table.  The grouped side is checkpointed before the join, which
+lets adaptive execution split the rows of a hub (a node with a large share of all edges);
+nothing gathers a component into one task or the driver.  The edge table is checkpointed to
 the shared checkpoint folder after every round to cut lineage, and the loop ends when
 every component is a star around its smallest node (the fixed point of the two
 steps); edges that already form such stars need no round at all.
@@ -31,7 +31,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     # neighbourhood; u's smaller neighbours are the lo ends of edges whose hi is u.
     # Duplicate edges may result; the small-star step that always follows is unaffected
     # by them and removes them, so no distinct (and no shuffle) is spent here.
-    smaller = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+    smaller = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m")).checkpoint()
     return e.join(smaller, e["lo"] == smaller["node"], "left").select(
         F.coalesce(F.col("m"), F.col("lo")).alias("lo"), F.col("hi")
     )
@@ -39,7 +39,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
 def _small_star(e: DataFrame) -> DataFrame:
     # For every node v, connect v and all its smaller neighbours to the smallest of them.
-    smallest = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = e.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
     joined = e.join(smallest, "hi")
     moved = joined.where(F.col("lo") != F.col("m")).select(F.col("m").alias("lo"), F.col("lo").alias("hi"))
     own = smallest.select(F.col("m").alias("lo"), F.col("hi"))
@@ -69,7 +69,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame, src: str
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges, src, dst).checkpoint()
     while not _is_star_forest(current):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
     labels = current.select(F.col("hi").alias("_node"), F.col("lo").alias("component"))
     distinct_nodes = nodes.select(F.col(node).alias("_node")).where(F.col("_node").isNotNull()).distinct()
     return distinct_nodes.join(labels, "_node", "left").select(

@@ -35,11 +35,10 @@ def crash_summary(units: DataFrame, primary_person: DataFrame, charges: DataFram
         F.bool_or(F.col("VEH_HNR_FL") == HIT_AND_RUN).alias("hit_and_run"),
         F.bool_or(any_contains(["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"], ALCOHOL)).alias("alcohol"),
     )
-    killed = F.when(F.col("PRSN_INJRY_SEV_ID") == KILLED, F.struct("UNIT_NBR", "PRSN_NBR"))
-    per_people = primary_person.groupBy("CRASH_ID").agg(
-        F.count_distinct(F.struct("UNIT_NBR", "PRSN_NBR")).alias("persons"),
-        F.count_distinct(killed).alias("killed"),
-    )
+    persons = primary_person.groupBy("CRASH_ID", "UNIT_NBR", "PRSN_NBR").agg(
+        F.bool_or(F.col("PRSN_INJRY_SEV_ID") == KILLED).alias("killed"))
+    per_people = persons.groupBy("CRASH_ID").agg(
+        F.count(F.lit(1)).alias("persons"), F.count_if("killed").alias("killed"))
     per_charges = charges.groupBy("CRASH_ID").agg(
         F.count_if(F.col("CHARGE").contains(SPEED)).alias("speeding_charges"),
     )

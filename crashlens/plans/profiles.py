@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.functions import one_spelling
 from crashlens.schema import NOT_AVAILABLE, TABLE_COLUMNS, UNIT_KEY
 
 _PROFILE_TABLES = ["units", "primary_person", "charges", "damages", "endorsements", "restrictions"]
+_LABEL_TABLES = ["units", "primary_person", "endorsements", "restrictions"]
 _REFERRING_TABLES = ["primary_person", "charges", "endorsements", "restrictions"]
 
 
@@ -77,6 +79,26 @@ def sentinel_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def label_spelling_variants(tables: dict[str, DataFrame]) -> DataFrame:
+    """Labels found in several spellings in one column (case and spaces apart they are equal):
+    each spelling, its rows, and the label's commonest spelling.
+
+    Each table is scanned once and its labels are counted before the shuffle; spellings are
+    then compared among the distinct values of a column only.
+    """
+    frames = []
+    for name in _LABEL_TABLES:
+        labels = [c for c, kind in tables[name].dtypes if kind == "string" and c.endswith(("_ID", "_FL"))]
+        values = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in labels)))
+        frames.append(tables[name].select(values.alias("v")).where("v.spelling IS NOT NULL")
+                      .groupBy(F.lit(name).alias("table_name"), "v.column_name", "v.spelling")
+                      .agg(F.count(F.lit(1)).alias("spelling_rows")))
+    label = Window.partitionBy("table_name", "column_name", one_spelling("spelling"))
+    commonest = F.min_by("spelling", F.struct(-F.col("spelling_rows"), "spelling")).over(label)
+    counted = _union(frames).withColumns({"_spellings": F.count(F.lit(1)).over(label), "common_spelling": commonest})
+    return counted.where("_spellings > 1").drop("_spellings")
+
+
 def unmatched_unit_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table that names a unit: rows, and rows whose (CRASH_ID, UNIT_NBR) has no
     ``units`` row; repeated rows count each time."""
@@ -117,3 +139,17 @@ SENTINEL_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for c, kind in TABLE_COLUMNS[t]
     if kind == "string"
 )
+
+LABEL_SPELLING_VARIANTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, column_name, spelling, spelling_rows, common_spelling FROM (
+  SELECT *, count(*) OVER w AS spellings,
+         first_value(spelling) OVER (w ORDER BY spelling_rows DESC, spelling) AS common_spelling
+  FROM (SELECT column_name, spelling, count(*) AS spelling_rows,
+               upper(regexp_replace(trim(spelling, ' '), ' +', ' ', 'g')) AS label
+        FROM (UNPIVOT {t} ON COLUMNS(lambda c: c <> 'CRASH_ID' AND regexp_matches(c, '_(ID|FL)$'))
+              INTO NAME column_name VALUE spelling) v
+        GROUP BY column_name, spelling) c
+  WINDOW w AS (PARTITION BY column_name, label)) s
+WHERE spellings > 1"""
+    for t in _LABEL_TABLES
+)

@@ -37,8 +37,9 @@ def car_units(units: DataFrame) -> DataFrame:
 
 def male_deaths_summed_per_crash(primary_person: DataFrame) -> DataFrame:
     """Crashes whose male death counts, added over the crash's distinct male person
-    rows (exact copies once, amended rows as they are), exceed two."""
-    males = primary_person.where(F.col("PRSN_GNDR_ID") == MALE).distinct()
+    rows (exact copies once, amended rows as they are), exceed two.  Rows without a death
+    add nothing and go before copies are removed."""
+    males = primary_person.where((F.col("PRSN_GNDR_ID") == MALE) & (F.col("DEATH_CNT") != 0)).distinct()
     per_crash = males.groupBy("CRASH_ID").agg(F.sum("DEATH_CNT").cast("bigint").alias("male_deaths"))
     return per_crash.where(F.col("male_deaths") > 2)
 

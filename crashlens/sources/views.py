@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Pairs per make, written as SQL over the registered views: every combination of a
-# units row and a primary_person row on (CRASH_ID, UNIT_NBR) counts.
+# units row and a primary_person row on (CRASH_ID, UNIT_NBR) counts, without being built.
 PERSONS_PER_MAKE_SQL = """
-SELECT u.VEH_MAKE_ID, count(*) AS persons
-FROM units u JOIN primary_person p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
+SELECT u.VEH_MAKE_ID, CAST(sum(p.persons) AS BIGINT) AS persons
+FROM units u
+JOIN (SELECT CRASH_ID, UNIT_NBR, count(*) AS persons FROM primary_person GROUP BY CRASH_ID, UNIT_NBR) p
+  ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
 GROUP BY u.VEH_MAKE_ID
 """
 

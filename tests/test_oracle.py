@@ -7,7 +7,9 @@ import pytest
 
 from crash_rows import as_bag, duck, rows
 from crashlens import jobs
-from crashlens.plans import analyses, batch, breakdowns, crashes, profiles, readings, safety, steps, vehicles
+from crashlens.plans import (
+    analyses, batch, breakdowns, cleaned, crashes, profiles, readings, safety, steps, trends, vehicles,
+)
 from crashlens.sources import views
 
 CASES = {
@@ -56,6 +58,13 @@ CASES = {
     "fatality_rate_by_vehicle_age": (jobs.fatality_rate_by_vehicle_age, safety.FATALITY_RATE_BY_VEHICLE_AGE_SQL),
     "unit_count_reconciliation": (jobs.unit_count_reconciliation, safety.UNIT_COUNT_RECONCILIATION_SQL),
     "crash_summary": (jobs.crash_summary, crashes.CRASH_SUMMARY_SQL),
+    "crash_severity_by_unit_count": (jobs.crash_severity_by_unit_count, trends.CRASH_SEVERITY_BY_UNIT_COUNT_SQL),
+    "monthly_casualty_trend": (jobs.monthly_casualty_trend, trends.MONTHLY_CASUALTY_TREND_SQL),
+    "restraint_use_by_seat_position": (jobs.restraint_use_by_seat_position, trends.RESTRAINT_USE_BY_SEAT_POSITION_SQL),
+    "label_spelling_variants": (jobs.label_spelling_variants, profiles.LABEL_SPELLING_VARIANTS_SQL),
+    "double_reported_crashes": (jobs.double_reported_crashes, vehicles.DOUBLE_REPORTED_CRASHES_SQL),
+    "unit_report_history": (jobs.unit_report_history, vehicles.UNIT_REPORT_HISTORY_SQL),
+    "clean_person_vehicles": (jobs.clean_person_vehicles, cleaned.CLEAN_PERSON_VEHICLES_SQL),
     "project_columns": (jobs.project_columns, steps.PROJECT_COLUMNS_SQL),
     "rename_columns": (jobs.rename_columns, steps.RENAME_COLUMNS_SQL),
     "derive_columns": (jobs.derive_columns, steps.DERIVE_COLUMNS_SQL),
