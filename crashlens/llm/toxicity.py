@@ -15,10 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.labelled import labelled_sample
+from crashlens.llm.numbering import kept
 from crashlens.llm.words import SLICE_BYTES, Texts, sliced, texts_of
 
 # English words of abuse that start the vote before any label is seen.
@@ -103,25 +105,36 @@ def _seed_patterns() -> list[tuple[int, int]]:
     return [(8, int.from_bytes(w.encode()[:8], "little")) for w in SEED_LEXICON]
 
 
-def _typical_patterns(texts: Texts, toxic: np.ndarray, most: int) -> list[tuple[int, int]]:
-    """Word patterns whose share of toxic texts exceeds that of clean texts most surely."""
-    packed, row = _beginnings(texts)
-    n1, n0 = max(1, toxic.sum()), max(1, (~toxic).sum())
-    found = []
-    for length in LENGTHS:
-        order = np.lexsort((row, values := _pattern(packed, length)))
-        v, r = values[order], row[order]
-        new = np.ones(len(v), dtype=bool)
-        new[1:] = (v[1:] != v[:-1]) | (r[1:] != r[:-1])
-        v, r = v[new], r[new]
-        known, at = np.unique(v, return_inverse=True)
-        hits1 = np.bincount(at, weights=toxic[r], minlength=len(known))
-        hits = np.bincount(at, minlength=len(known))
-        p1, p0, p = hits1 / n1, (hits - hits1) / n0, (hits + 1) / (n1 + n0 + 2)
-        sure = (p1 - p0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
-        keep = np.flatnonzero((known != 0) & (hits >= 4) & (sure > 4))
-        found += zip(sure[keep].tolist(), [length] * len(keep), known[keep].tolist(), strict=True)
-    return [(length, value) for _, length, value in sorted(found, reverse=True)[:most]]
+def _pattern_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per word pattern of a slice: the texts that have it, and how many of them are toxic."""
+    for batch in sliced(batches):
+        packed, row = _beginnings(texts_of(batch.column("text")))
+        toxic = batch.column("label").to_numpy() == 1
+        for length in LENGTHS:
+            order = np.lexsort((row, values := _pattern(packed, length)))
+            v, r = values[order], row[order]
+            new = v != 0
+            new[1:] &= (v[1:] != v[:-1]) | (r[1:] != r[:-1])
+            known, at = np.unique(v[new], return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(known), length, np.int32)), pa.array(known.view(np.int64)),
+                 pa.array(np.bincount(at, minlength=len(known))),
+                 pa.array(np.bincount(at, weights=toxic[r[new]], minlength=len(known)).astype(np.int64))],
+                ["length", "pattern", "texts", "toxic"])
+
+
+def _typical_patterns(sample: DataFrame, toxic: int, clean: int) -> list[tuple[int, int]]:
+    """Up to FEATURES word patterns whose share of toxic texts exceeds that of clean texts most surely."""
+    share = (F.col("texts") + 1) / (toxic + clean + 2)
+    gap = F.col("toxic") / toxic - (F.col("texts") - F.col("toxic")) / clean
+    sure = gap / F.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
+    found = (
+        sample.mapInArrow(_pattern_counts, "length int, pattern long, texts long, toxic long")
+        .groupBy("length", "pattern").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .where(F.col("texts") >= 4).withColumn("sure", sure).where(F.col("sure") > 4)
+        .orderBy(F.desc("sure"), F.desc("length"), F.desc("pattern")).limit(FEATURES)
+    )
+    return [(r["length"], r["pattern"] % (1 << 64)) for r in found.collect()]
 
 
 def posterior_labels(votes: np.ndarray, answers: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -151,21 +164,13 @@ def posterior_labels(votes: np.ndarray, answers: np.ndarray, start: np.ndarray,
     return chance
 
 
-def fit(sample_texts: pa.Array, labels: np.ndarray) -> Model:
-    """Fit the classifier on texts and their 0/1 labels.
-
-    Without labels of both kinds, any word of the seed lexicon makes a text toxic.
-    """
-    toxic = labels.astype(bool)
-    if toxic.all() or not toxic.any():
-        model = _model_of(_seed_patterns())
-        model.weights[:], model.bias = 6.0, -3.0
-        return model
-    texts = texts_of(sample_texts)
-    chosen = list(dict.fromkeys([*_seed_patterns(), *_typical_patterns(texts, toxic, FEATURES)]))
-    model = _model_of(chosen)
-    row, slot, n, words = model.counts(texts)
-    votes = np.zeros((texts.rows, VOTERS + 1))
+def fit(model: Model, texts: pa.Table) -> None:
+    """Set the model's weights from ``texts``: label, words, and the slots and occurrences of patterns."""
+    toxic, words = (texts[c].to_numpy() for c in ("label", "words"))
+    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(texts["slots"]).to_numpy())
+    slot, n = (np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in texts[name].chunks)])
+               for name in ("slots", "occurrences"))
+    votes = np.zeros((len(toxic), VOTERS + 1))
     voter = slot < VOTERS
     votes[row[voter], slot[voter]] = 1
     votes[:, -1] = toxic  # the annotators
@@ -173,27 +178,47 @@ def fit(sample_texts: pa.Array, labels: np.ndarray) -> Model:
     target = posterior_labels(votes, answers, toxic)
 
     # logistic regression on the posteriors: Adam over the sparse pattern counts
-    x, size = np.log1p(n), np.log1p(words) / 10
-    both = np.append(np.zeros(len(chosen)), [0.0, np.log(target.mean() / (1 - target.mean()))])
+    x, size, width = np.log1p(n), np.log1p(words) / 10, len(model.weights)
+    both = np.append(np.zeros(width), [0.0, np.log(target.mean() / (1 - target.mean()))])
     step1, step2 = np.zeros_like(both), np.zeros_like(both)
     for i in range(1, 401):
-        logit = np.bincount(row, weights=x * both[slot], minlength=texts.rows) + both[-2] * size + both[-1]
-        gap = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - target) / texts.rows
-        slope = np.append(np.bincount(slot, weights=x * gap[row], minlength=len(chosen)), [gap @ size, gap.sum()])
+        logit = np.bincount(row, weights=x * both[slot], minlength=len(toxic)) + both[-2] * size + both[-1]
+        gap = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - target) / len(toxic)
+        slope = np.append(np.bincount(slot, weights=x * gap[row], minlength=width), [gap @ size, gap.sum()])
         slope[:-2] += 1e-5 * both[:-2]
         step1, step2 = 0.9 * step1 + 0.1 * slope, 0.99 * step2 + 0.01 * slope**2
         both -= 0.1 * (step1 / (1 - 0.9**i)) / (np.sqrt(step2 / (1 - 0.99**i)) + 1e-8)
     model.weights, model.per_log_word, model.bias = both[:-2], both[-2] / 10, both[-1]
-    return model
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame, where=None) -> Model:
-    """Fit on up to SAMPLE labelled documents; ``where`` says which label rows may be learned from."""
+    """Fit on up to SAMPLE labelled documents; ``where`` says which label rows may be learned from.
+
+    The texts stay on the executors: the driver gets the chosen patterns, and which of them
+    each text has.  Without labels of both kinds, any word of the seed lexicon makes a text toxic.
+    """
     short = documents.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    sample = labelled_sample(short, labels, "toxic", SAMPLE, where).orderBy("doc_id")
-    rows = sample.select("label", F.lower("text").alias("text")).toArrow().combine_chunks()
-    texts = pa.concat_arrays([pa.array([], pa.large_string()), *(c.cast(pa.large_string()) for c in rows["text"].chunks)])
-    return fit(texts, rows["label"].to_numpy())
+    sample = kept(labelled_sample(short, labels, "toxic", SAMPLE, where).select(
+        "doc_id", F.when(F.col("label") != 0, 1).otherwise(0).alias("label"), F.lower("text").alias("text")))
+    per_label = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if len(per_label) < 2:
+        model = _model_of(_seed_patterns())
+        model.weights[:], model.bias = 6.0, -3.0
+        return model
+    model = _model_of(list(dict.fromkeys([*_seed_patterns(), *_typical_patterns(sample, per_label[1], per_label[0])])))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            row, slot, n, words = model.counts(texts_of(batch.column("text")))
+            ends = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("label"), pa.array(words),
+                 *(pa.ListArray.from_arrays(ends, pa.array(values.astype(np.int32))) for values in (slot, n))],
+                ["doc_id", "label", "words", "slots", "occurrences"])
+
+    counted = sample.mapInArrow(count, "doc_id long, label int, words long, slots array<int>, occurrences array<int>")
+    fit(model, counted.orderBy("doc_id", "words").toArrow())
+    return model
 
 
 def toxicity_scores(documents: DataFrame, model: Model) -> DataFrame:
