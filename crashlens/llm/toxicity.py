@@ -10,8 +10,10 @@ posteriors and scores the whole corpus; it sees nothing but the text.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +38,65 @@ FEATURES = 4_096
 LENGTHS = (4, 5, 6, 7, 8)  # bytes of a word's beginning that make a pattern
 SCORE_SCHEMA = "doc_id long, score double, predicted int"
 
-_LETTER = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
+# What a character is to words: it parts them, it belongs to one, or a word may begin at it
+# whatever stands before.
+_BREAK, _LETTER, _ANYWHERE = range(3)
+# Scripts without spaces between words: Thai and Lao, Burmese, Khmer, Tai, Balinese, Javanese,
+# Chinese, Japanese and Yi.  Variation selectors go with the symbols before them.
+_UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+    (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31FF), (0x3400, 0xA4CF), (0xA980, 0xA9FF),
+    (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFE00, 0xFE0F), (0xFF66, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF),
+)
+
+
+@cache
+def _kinds() -> np.ndarray:
+    """The kind of every code point; symbols such as emoji are words of their own."""
+    kinds = np.full(0x110000, _LETTER, dtype=np.uint8)
+    for first, last in _UNSPACED:
+        kinds[first:last + 1] = _ANYWHERE
+    for code in range(0x80, 0x20000):
+        category = unicodedata.category(chr(code))
+        if category[0] in "PZ" or category in ("Cc", "Sk"):
+            kinds[code] = _BREAK
+        elif category[0] == "S":
+            kinds[code] = _ANYWHERE
+    kinds[[0x200B, 0xFEFF]] = _BREAK  # spaces without width
+    kinds[:0x80] = [_LETTER if chr(code).isalnum() else _BREAK for code in range(0x80)]
+    return kinds
+
+
+def _kind_of_bytes(buf: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte of UTF-8 text belongs to."""
+    kinds = _kinds()
+    out = kinds[:0x80][buf & 0x7F]
+    lead = np.flatnonzero(buf >= 0xC0)
+    size = 2 + (buf[lead] >= 0xE0) + (buf[lead] >= 0xF0)
+    for length in (2, 3, 4):
+        at = lead[size == length]
+        code = buf[at].astype(np.int64) & (0x7F >> length)
+        for k in range(1, length):
+            code = code << 6 | buf[at + k] & 0x3F
+        for k in range(length):
+            out[at + k] = kinds[code]
+    return out
 
 
 def _beginnings(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The first eight bytes of each run of letters as one number, zero after its end; its row."""
+    """The first eight bytes of each word as one number, zero after its end; its row.
+
+    A word is a run of letters.  In scripts without word spaces one begins at every character.
+    """
     n = len(texts.buf)
-    inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = _LETTER[texts.buf]
-    edge = np.zeros(n + 1, dtype=bool)
+    kind = _kind_of_bytes(texts.buf)
+    edge = np.ones(n + 1, dtype=bool)
+    edge[1:-1] = kind[1:] != kind[:-1]
     edge[texts.offsets] = True
-    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
-    ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
+    starts = np.flatnonzero((kind == _LETTER) & edge[:-1] | (kind == _ANYWHERE) & (texts.buf & 0xC0 != 0x80))
+    edges = np.flatnonzero(edge)
+    ends = edges[np.searchsorted(edges, starts, side="right")]
     padded = np.concatenate([texts.buf, np.zeros(8, np.uint8)])
     packed = np.zeros(len(starts), dtype=np.uint64)
     for k in range(8):
