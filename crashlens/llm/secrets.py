@@ -61,19 +61,37 @@ def _looks_random(value: Column) -> Column:
     return ~value.rlike(ALLOWED) & (window_entropy(value) >= bits)
 
 
+def _outside(span: Column, patterns: Column) -> Column:
+    """The parts of a span that no pattern's span covers, as spans."""
+    def part(start: Column, end: Column) -> Column:
+        value = F.substring(span["value"], start - span["start"] + 1, end - start)
+        found = F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"),
+                         value.alias("value"))
+        return F.filter(F.array(found).cast(f"array<{SPAN}>"), lambda s: s["start"] < s["end"])
+
+    def cut(state: Column, pattern: Column) -> Column:
+        return F.struct(F.greatest(state["at"], pattern["end"]).alias("at"),
+                        F.concat(state["found"], part(state["at"], pattern["start"])).alias("found"))
+
+    begin = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    over = F.filter(patterns, lambda p: (p["start"] < span["end"]) & (span["start"] < p["end"]))
+    return F.aggregate(over, begin, cut, lambda state: F.concat(state["found"], part(state["at"], span["end"])))
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """Add to every document ``patterns``, the spans of known forms, and ``secrets``, all spans.
 
-    Spans are sorted by start, then in the order assign, access, hex, entropy; a string that
-    a pattern covers isn't reported again for its entropy.  A NULL or empty text has none.
+    Spans are sorted by start, then in the order assign, access, hex, entropy; what a
+    pattern covers isn't reported again for its entropy, but the rest of the string may be.  A NULL or empty text has none.
     Repeated rows get equal spans; other columns pass through, unless they have these names.
     """
     text = F.coalesce("text", F.lit(""))
     patterns = F.array_sort(F.concat(
         find_spans(text, "assign", 0, ASSIGNED, group=1, passes=lambda value: F.length(value) >= 12),
         find_spans(text, "access", 1, ACCESS_KEY), find_spans(text, "hex", 2, HEXADECIMAL)))
-    random = find_spans(text, "entropy", 3, CANDIDATE, passes=_looks_random)
-    apart = F.filter("_random", lambda s: ~F.exists("patterns", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"])))
+    random = find_spans(text, "entropy", 3, CANDIDATE)
+    apart = F.filter(F.flatten(F.transform("_random", lambda s: _outside(s, F.col("patterns")))),
+                     lambda s: s["value"].rlike(CANDIDATE) & _looks_random(s["value"]))
     return (
         documents.withColumns({"patterns": patterns, "_random": random})
         .withColumn("secrets", F.array_sort(F.concat("patterns", apart)).cast(f"array<{SPAN}>")).drop("_random")
