@@ -8,16 +8,15 @@ signatures agree are candidates, and a banded alignment of their shingles decide
 
 Equal texts are one text from the start.  Texts that meet in a sketch are linked to one
 leader each, never all with all: the text nearest to what most of them have in common, such
-as the original among its edited copies.  Those that the alignment parts from their leader
-meet once more with finer signatures, and then are linked to every leader that may be near,
-until one surely is.
+as the original among its edited copies.  A text can be near to a follower and not to its
+leader, so where texts of different groups share a sketch after that, every pair across
+groups whose finer signatures agree is aligned, until the groups are one.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +31,13 @@ SHINGLE = 5  # words
 SIMILARITY = 0.8  # aligned shingles / (shingles of both texts - aligned)
 SKETCHES = 16  # a pair at SIMILARITY shares none with a chance of 1 in 100,000
 SAMPLED = 3  # shingles per sketch
-# Signature places, the agreement from which a pair is aligned (four deviations below
-# SIMILARITY), and that from which a text needs no other leader: for all texts, and for
-# those that were parted from their leader.
-COARSE = (64, 0.6, 0.6)
-FINE = (512, 0.73, 0.85)
+# Signature places, and the agreement from which a pair is aligned (four deviations below
+# SIMILARITY): for texts and their leaders, and for pairs across groups.
+COARSE = (64, 0.6)
+FINE = (512, 0.73)
+# Texts of one sketch, and bytes of them, that a task compares with as many others at once.
+PART_TEXTS = 1000
+PART_BYTES = 16 << 20
 _CHUNK = 1 << 15
 _FACTORS = mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -122,7 +123,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    """Per document: a hash of its word sequence, its sketches and its signature."""
+    """Per document: a hash of its word sequence, its sketches, its signature and its shingles' size."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             texts = texts_of(batch.column("text"))
@@ -136,25 +137,26 @@ def _sketched(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(total[0]), pa.array(total[1]),
                  pa.array([order_sketches(s).view(np.int64) if len(s) else [] for s in own], pa.list_(pa.int64())),
-                 pa.array([signature(s, COARSE[0]).tobytes() for s in own], pa.binary())],
-                ["doc_id", "words1", "words2", "sketches", "signature"])
+                 pa.array([signature(s, COARSE[0]).tobytes() for s in own], pa.binary()), pa.array(np.diff(first) * 8)],
+                ["doc_id", "words1", "words2", "sketches", "signature", "bytes"])
 
     return documents.mapInArrow(
-        sketch, "doc_id long, words1 long, words2 long, sketches array<long>, signature binary")
+        sketch, "doc_id long, words1 long, words2 long, sketches array<long>, signature binary, bytes long")
 
 
-def _linked(batches: Iterator[pa.RecordBatch], places: int, near: float, sure: float) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link texts that share a sketch to a leader whose signature agrees; rows come sorted by sketch.
 
     What is kept of a sketch from batch to batch is its leaders.
     """
+    places, near = COARSE
     last, ids, marks = None, np.zeros(0, np.int64), np.zeros((0, places), np.uint8)
     for batch in batches:
         sketch, doc = (batch.column(c).to_numpy() for c in ("sketch", "doc_id"))
         marked = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, places)
         edges = np.flatnonzero(np.diff(sketch)) + 1
         begins, ends = np.append(0, edges), np.append(edges, len(sketch))
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        out: list[tuple[np.ndarray, np.ndarray]] = []
         several = (ends - begins > 1) | (begins == 0) | (ends == len(sketch))
         for a, b in zip(begins[several].tolist(), ends[several].tolist(), strict=True):
             if a == b:
@@ -171,22 +173,15 @@ def _linked(batches: Iterator[pa.RecordBatch], places: int, near: float, sure: f
                     leader, mark = doc[rest[chosen]], marked[rest[chosen]]
                     new.append(rest[chosen])
                     rest = np.delete(rest, chosen)
-                agreed = agreement(mark, marked[rest])
-                if (agreed >= near).any():
-                    found = doc[rest[agreed >= near]]
-                    out.append((np.full(len(found), leader), found, np.full(len(found), last)))
-                    rest = rest[agreed < sure]
+                agreed = agreement(mark, marked[rest]) >= near
+                if agreed.any():
+                    found = doc[rest[agreed]]
+                    out.append((np.full(len(found), leader), found))
+                    rest = rest[~agreed]
             ids, marks = np.append(ids, doc[new]), np.concatenate([marks, marked[new]])
         if out:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["leader", "doc_id", "sketch"])
-
-
-def _finely_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        shingles, first = labelled_shingles(texts_of(batch.column("text")))
-        marks = [signature(shingles[a:b], FINE[0]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks, pa.binary())], ["doc_id", "signature"])
+                [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], ["leader", "doc_id"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +195,91 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [part.column("leader"), part.column("doc_id"), pa.array(near, pa.bool_())], ["leader", "doc_id", "near"])
 
 
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        shingles, first = labelled_shingles(texts_of(batch.column("text")))
+        own = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "shingles"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each sketch and block, which come sorted."""
+    held, last = [], None
+    for batch in batches:
+        keys = list(zip(*(batch.column(c).to_pylist() for c in ("sketch", "block")), strict=True))
+        begins = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
+        for a, b in zip(begins, [*begins[1:], len(keys)], strict=True):
+            if held and keys[a] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            last = keys[a]
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def bridges(shingles: list[np.ndarray], group: np.ndarray, part: np.ndarray, earlier: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of near texts that join all groups which near pairs connect.
+
+    Texts of two parts are compared across the parts only.  A pair that agrees in a column of
+    ``earlier``, the sketches before the one these texts share, is left to that sketch.
+    """
+    places, near = FINE
+    marks = np.stack([signature(s, places) for s in shingles])
+    group, found = group.copy(), []
+    names, sizes = np.unique(group, return_counts=True)
+    main, at, across = group == names[sizes.argmax()], np.arange(len(group)), part.min() != part.max()
+    for i in np.flatnonzero(~main):
+        others = (group != group[i]) & (main | (at > i))
+        if across:
+            others &= part != part[i]
+        others = np.flatnonzero(others)
+        others = others[~(earlier[others] == earlier[i]).any(axis=1)]
+        agreed = agreement(marks[i], marks[others])
+        for j in others[np.argsort(-agreed, kind="stable")[:(agreed >= near).sum()]]:
+            if group[j] != group[i] and aligned_similarity(shingles[i], shingles[j]) >= SIMILARITY:
+                found.append((i, j))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def _bridged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        group, part, doc = (block[c].to_numpy() for c in ("component", "part", "doc_id"))
+        if (group == group[0]).all():
+            continue
+        sketches = np.array(block["sketches"].to_pylist(), dtype=np.int64)
+        found = bridges([np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()], group, part,
+                        sketches[:, :block["place"][0].as_py()])
+        if found:
+            one, other = np.array(found).T
+            yield pa.RecordBatch.from_arrays([pa.array(doc[one]), pa.array(doc[other])], ["node", "component"])
+
+
+def _across_groups(documents: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (node, component) between near texts that share a sketch but no group yet.
+
+    The texts of a sketch are dealt into parts, and each pair of parts is a block of its own,
+    so that no task holds a large sketch.
+    """
+    sketched = distinct.join(groups, F.col("doc_id") == F.col("node")).select(
+        "doc_id", "component", "bytes", "sketches", F.posexplode("sketches").alias("place", "sketch"))
+    mixed = sketched.groupBy("sketch").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("bytes") / PART_BYTES)).cast("int").alias("parts"),
+    ).where("least < most").select("sketch", "parts")
+    met = kept(sketched.join(mixed, "sketch"))
+    texts = documents.join(met.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    block = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (
+        F.least("part", other) * F.col("parts") + F.greatest("part", other)))
+    rows = met.withColumn("part", part).withColumn("block", F.explode(block)).join(
+        texts.mapInArrow(_shingled, "doc_id long, shingles binary"), "doc_id")
+    return kept(rows.repartition("sketch", "block").sortWithinPartitions("sketch", "block", "doc_id").select(
+        "sketch", "block", "part", "place", "doc_id", "component", "sketches", "shingles",
+    ).mapInArrow(_bridged, "node long, component long"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents that are the same but for small edits.
 
@@ -214,28 +294,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     copies = ["words1", "words2"]
     firsts = kept(rows.where(F.col("doc_id").isNotNull()).groupBy(*copies).agg(F.min("doc_id").alias("first")))
     distinct = rows.join(firsts.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    waiting = distinct.select("doc_id", "signature", F.explode("sketches").alias("sketch"))
-
-    def met(texts: DataFrame, marks: tuple[int, float, float]) -> DataFrame:
-        link = partial(_linked, places=marks[0], near=marks[1], sure=marks[2])
-        return kept(texts.repartition("sketch").sortWithinPartitions("sketch", "doc_id").mapInArrow(
-            link, "leader long, doc_id long, sketch long"))
-
-    def checked(pairs: DataFrame) -> DataFrame:
-        leaders = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
-        pairs = pairs.select("leader", "doc_id").distinct()
-        return kept(pairs.join(texts, "doc_id").join(leaders, "leader").mapInArrow(
-            _aligned, "leader long, doc_id long, near boolean"))
-
-    coarse = met(waiting, COARSE)
-    ids = coarse.select("doc_id").union(coarse.select("leader")).distinct()
+    met = kept(
+        distinct.select("doc_id", "signature", F.explode("sketches").alias("sketch"))
+        .repartition("sketch").sortWithinPartitions("sketch", "doc_id").mapInArrow(_linked, "leader long, doc_id long")
+        .distinct())
+    ids = met.select("doc_id").union(met.select("leader")).distinct()
     texts = kept(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]))
-    links = checked(coarse)
-    apart = coarse.join(links.where("NOT near"), ["leader", "doc_id"]).select("doc_id", "sketch")
-    fine = texts.join(apart.select("doc_id").distinct(), "doc_id").mapInArrow(
-        _finely_marked, "doc_id long, signature binary")
-    links = links.union(checked(met(apart.join(fine, "doc_id"), FINE))).where("near")
-    found = connected_components(firsts, "first", links, "leader", "doc_id")
+    leaders = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
+    links = kept(met.join(texts, "doc_id").join(leaders, "leader").mapInArrow(
+        _aligned, "leader long, doc_id long, near boolean")).where("near")
+    groups = kept(connected_components(firsts, "first", links, "leader", "doc_id"))
+    links = groups.union(_across_groups(documents, distinct, groups))
+    found = connected_components(firsts, "first", links, "node", "component")
     classes = kept(firsts.join(found, F.col("first") == F.col("node")).select(
         *copies, F.col("component").alias("class_id")))
     return rows.join(classes, copies, "left").select(
