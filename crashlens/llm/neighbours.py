@@ -129,8 +129,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     ``vectors`` has vec_id and embedding (an array of numbers); ``is_query`` picks the query
     rows.  Returns query_id, rank (from 1), vec_id and score, the cosine in double precision,
     nearest first, ties to the smaller vec_id.  Vectors that are NULL, zero or hold a NULL or
-    non-finite number take no part; nor do those of another length than the longest.  Rows
-    with the query's own vec_id are no candidates.  Repeated rows are found once each.
+    non-finite number take no part.  A query's neighbours are of its own length.  Rows with
+    the query's own vec_id are no candidates.  Repeated rows are found once each.
     """
     numbers = F.col("embedding").cast("array<double>")
     # infinite and NaN numbers fail the comparison with the largest double
@@ -138,11 +138,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
         numbers, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & sound).select(
         F.col("vec_id").cast("long").alias("id"), numbers.alias("vector"), is_query.alias("query"))
-    size = rows.agg(F.max(F.size("vector"))).first()[0]
+    asked = rows.groupBy(F.size("vector").alias("size")).agg(F.max("query").alias("query")).where("query")
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size in sorted(r["size"] for r in asked.collect()):
+        found = found.union(_nearest_of_one_length(rows.where(F.size("vector") == size), k))
+    return found
+
+
+def _nearest_of_one_length(rows: DataFrame, k: int) -> DataFrame:
+    """The result of nearest_vectors for rows (id, vector, query) whose vectors have the same length."""
     result = "query_id long, vec_id long, score double"
-    if size is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == size)
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).select("vector").toArrow()
     index = fit_index(_matrix(sample["vector"].combine_chunks()), k)
 
