@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
-    mixing, near_dedup, neighbours, packing, personal_data, quality, secrets, sharding, substring_dedup, toxicity,
+    fill_middle, merkle, mixing, near_dedup, neighbours, packing, personal_data, quality, secrets, sharding,
+    substring_dedup, toxicity, url_filter,
 )
 from crashlens.llm.labelled import labelled_sample
 from crashlens.llm.spans import listed, number_of
 
+URL_RULES = {"net/": url_filter.BLOCK, "example.net/en/": url_filter.ALLOW, "example.com/de/": url_filter.BLOCK,
+             "org/fr/": url_filter.ALLOW}
 TRUSTED_TEXTS = 20_000  # labelled good texts that the trusted model is fitted on, at most
 
 
@@ -84,3 +89,31 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats an earlier one, and a digest of what stays."""
     return substring_dedup.without_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text rebuilt from it."""
+    found = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = fill_middle.original_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", merkle.digest(F.col("output")).alias("output_sha256"),
+                        merkle.digest(restored).alias("restored_sha256"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed, by rules for hosts and paths and by unwanted words."""
+    return url_filter.url_verdicts(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on the document itself or, for every third one,
+    on a copy whose text was put in lower case, which the proof must refuse."""
+    def leaf(text: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.when(altered, leaf(F.translate("text", string.ascii_uppercase, string.ascii_lowercase)))
+    proofs = merkle.merkle_proofs(
+        _table(spark, tables_dir, "documents"), leaf(F.col("text")), "lang", "doc_id", keep={"shown": lowered})
+    folded = proofs.withColumn("folded_root", merkle.refolded(F.coalesce("shown", "leaf"), F.col("steps")))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("steps")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

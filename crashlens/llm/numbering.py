@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.session import checkpoint_root
+from crashlens.session import checkpoint_root, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Parts that every group is cut into, so that no task holds a group: a group of a billion
@@ -24,6 +24,16 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows, written once as Parquet to the shared scratch folder and read from there.
+
+    Unlike a checkpoint, this computes every row once, and later reads take only the columns
+    they need."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def running_totals(df: DataFrame, group: list[str], order: str, amount: Column, total: str) -> DataFrame:
     """Add column ``total``: the sum of ``amount`` over the rows before this one in its group.
 
