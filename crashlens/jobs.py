@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.plans import (
     analyses,
     approximate,
+    as_of,
     batch,
     breakdowns,
     cleaned,
     crashes,
+    deliveries,
+    lags,
+    patterns,
     profiles,
     readings,
     safety,
@@ -86,6 +90,7 @@ hit_and_run_licensed_vins = _job(breakdowns.hit_and_run_licensed_vins, "units",
 severe_no_property_crash_ids = _job(breakdowns.severe_no_property_crash_ids, "units", "damages")
 male_fatality_crash_ids = _job(breakdowns.male_fatality_crash_ids, "primary_person")
 top_vehicle_colors = _job(breakdowns.top_vehicle_colors, "units")
+casualty_cube = _job(breakdowns.casualty_cube, "units")
 
 # ----- the questions read as asked -----
 
@@ -120,6 +125,17 @@ monthly_casualty_trend = _job(trends.monthly_casualty_trend, "units")
 restraint_use_by_seat_position = _job(trends.restraint_use_by_seat_position, "primary_person")
 adjusted_injury_odds = _job(trends.adjusted_injury_odds, "primary_person")
 
+rows_with_report_as_of = _job(as_of.rows_with_report_as_of, "units", "primary_person", "charges")
+frequent_factor_sets = _job(patterns.frequent_factor_sets, "units", "primary_person")
+
+
+def report_lag_quantiles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write a summary of each day's charge delays to ``target`` (default: a new folder under the
+    checkpoint folder) and return the quantiles per month that follow from them."""
+    target = target or scratch_path(spark, "charge-lag-summaries")
+    return lags.report_lag_quantiles(_t(spark, tables_dir, "charges"), _t(spark, tables_dir, "units"), target)
+
+
 crash_summary = _job(crashes.crash_summary, "units", "primary_person", "charges", "damages")
 
 # ----- vehicles -----
@@ -137,6 +153,13 @@ def latest_unit_reports(spark: SparkSession, tables_dir: str, target: str | None
     return vehicles.write_latest_unit_reports(_t(spark, tables_dir, "units"), target)
 
 
+def merged_reports_by_partition(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Fold each month of unit reports into the merged table in ``store`` (default: a new folder
+    under the checkpoint folder), rewriting only the crash-number ranges it touches; returns what
+    each delivery brought."""
+    return deliveries.merged_reports_by_partition(_t(spark, tables_dir, "units"), store or scratch_path(spark, "unit-reports"))
+
+
 def unit_report_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write every version of each unit report with the time it was valid to ``target``
     (default: a new folder under the checkpoint folder) and return the table read back."""

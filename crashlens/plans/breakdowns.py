@@ -55,6 +55,21 @@ def top_vehicle_colors(units: DataFrame, n: int = 10) -> DataFrame:
     return top_values(units.where(F.col("VEH_COLOR_ID") != NOT_AVAILABLE), "VEH_COLOR_ID", n, "unit_rows")
 
 
+def casualty_cube(units: DataFrame) -> DataFrame:
+    """Units rows, deaths and injuries for every combination of make, body style and colour,
+    and for every way to leave some of them out.
+
+    ``all_makes``, ``all_styles`` and ``all_colors`` tell a subtotal from vehicles whose value is
+    NULL.  Rows are first counted per full combination, so the subtotals are added up from
+    counts and not from copies of the rows."""
+    keys = {"VEH_MAKE_ID": "all_makes", "VEH_BODY_STYL_ID": "all_styles", "VEH_COLOR_ID": "all_colors"}
+    measures = {"unit_rows": F.count(F.lit(1)), "deaths": F.sum("DEATH_CNT"), "injuries": F.sum("TOT_INJRY_CNT")}
+    combinations = units.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
+    totals = combinations.cube(*keys).agg(
+        *((F.grouping(key) == 1).alias(flag) for key, flag in keys.items()), *(F.sum(name).alias(name) for name in measures))
+    return totals.select(*keys, *keys.values(), *measures)
+
+
 FATAL_NO_AIRBAG_MAKE_COUNTS_SQL = """
 SELECT VEH_MAKE_ID, count(*) AS pairs
 FROM units u JOIN primary_person p ON u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR
@@ -110,3 +125,10 @@ SELECT VEH_COLOR_ID, count(*) AS unit_rows
 FROM units WHERE VEH_COLOR_ID <> 'NA'
 GROUP BY VEH_COLOR_ID ORDER BY unit_rows DESC, VEH_COLOR_ID ASC LIMIT 10
 """
+
+CASUALTY_CUBE_SQL = """
+SELECT VEH_MAKE_ID, VEH_BODY_STYL_ID, VEH_COLOR_ID, grouping(VEH_MAKE_ID) = 1 AS all_makes, grouping(VEH_BODY_STYL_ID) = 1 AS all_styles,
+       grouping(VEH_COLOR_ID) = 1 AS all_colors, count(*) AS unit_rows, CAST(sum(DEATH_CNT) AS BIGINT) AS deaths,
+       CAST(sum(TOT_INJRY_CNT) AS BIGINT) AS injuries
+FROM units GROUP BY CUBE (VEH_MAKE_ID, VEH_BODY_STYL_ID, VEH_COLOR_ID)
+"""

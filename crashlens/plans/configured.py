@@ -1,7 +1,15 @@
-"""The report batch run from a configuration that names every file and folder."""
+"""The report batch run from a configuration that names every file and folder.
+
+    python -m crashlens.plans.configured reports.json
+
+``reports.json`` holds one object with a path for each key of INPUT_KEYS and OUTPUT_KEYS.
+"""
 
 from __future__ import annotations
 
+import argparse
+import json
+import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,3 +65,22 @@ def configured_report_run(spark: SparkSession, config: dict[str, str]) -> DataFr
     read = [counted(key, "input", tables[table]) for key, table in INPUT_KEYS.items()]
     written = [counted(key, "output", reports.where(F.col("analysis") == answer)) for key, answer in OUTPUT_KEYS.items()]
     return reduce(DataFrame.unionByName, read + written)
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="python -m crashlens.plans.configured",
+                                     description="Write the ten crash reports that a configuration names.")
+    parser.add_argument("config", help="JSON file with a path for every table and report")
+    args = parser.parse_args(argv)
+    with open(args.config, encoding="utf-8") as file:
+        config = json.load(file)
+
+    from crashlens.session import build_session
+
+    for row in configured_report_run(build_session("crash-configured-reports"), config).collect():
+        print(f"{row['kind']:6} {row['row_count']:>12} {config[row['config_key']]}")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -207,12 +207,14 @@ def join_single_key(units: DataFrame, damages: DataFrame) -> DataFrame:
 
 
 def join_three_way(units: DataFrame, primary_person: DataFrame, charges: DataFrame) -> DataFrame:
-    """Every unit-person-charge combination sharing crash and unit."""
-    return (
-        units.select(*UNIT_KEY, "VEH_MAKE_ID")
-        .join(primary_person.select(*UNIT_KEY, "DRVR_LIC_TYPE_ID"), UNIT_KEY)
-        .join(charges.select(*UNIT_KEY, "CHARGE"), UNIT_KEY)
-    )
+    """Every unit-person-charge combination sharing crash and unit.
+
+    The second join has a key more than the first, a digest of the unit, so that both sides are
+    dealt anew.  Spark splits a unit with very many rows only where a join reads a shuffle of
+    its own and hands its result on to another; a join on the same key would reuse the first."""
+    unit = F.xxhash64(*UNIT_KEY).alias("_unit")
+    pairs = units.select(*UNIT_KEY, "VEH_MAKE_ID").join(primary_person.select(*UNIT_KEY, "DRVR_LIC_TYPE_ID"), UNIT_KEY)
+    return pairs.select("*", unit).join(charges.select(*UNIT_KEY, "CHARGE", unit), [*UNIT_KEY, "_unit"]).drop("_unit")
 
 
 def join_top_n_membership(units: DataFrame) -> DataFrame:

@@ -48,18 +48,17 @@ def monthly_casualty_trend(units: DataFrame) -> DataFrame:
     crashes and deaths of the same month a year before.
 
     Months without crashes have zeros; the year before is NULL where it lies before the
-    first month.  The only unpartitioned window runs over one row per month."""
+    first month.  All joins are between tables of one row per month."""
     month = F.trunc(utc_day("first_report"), "month")
     found = crash_casualties(units).groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("crashes"), F.sum("deaths").alias("deaths"), F.sum("injuries").alias("injuries"))
-    gap = Window.orderBy("month")
-    until = F.coalesce(F.add_months(F.lead("month").over(gap), -1), F.col("month"))
-    months = found.withColumn("_until", until).withColumn(
-        "_each", F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))))
-    counts = [F.when(F.col("_each") == F.col("month"), F.col(c)).otherwise(0).alias(c) for c in ("crashes", "deaths", "injuries")]
-    by_month = months.select(F.col("_each").alias("month"), *counts)
-    return by_month.select(
-        "*", F.lag("crashes", 12).over(gap).alias("crashes_year_before"), F.lag("deaths", 12).over(gap).alias("deaths_year_before"))
+    months = found.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        "first", F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
+    before = found.select(F.add_months("month", 12).alias("month"), F.col("crashes").alias("_crashes"), F.col("deaths").alias("_deaths"))
+    has_before = F.add_months("month", -12) >= F.col("first")
+    return months.join(found, "month", "left").join(before, "month", "left").select(
+        "month", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("crashes", "deaths", "injuries")),
+        *(F.when(has_before, F.coalesce(f"_{c}", F.lit(0))).alias(f"{c}_year_before") for c in ("crashes", "deaths")))
 
 
 def restraint_use_by_seat_position(primary_person: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.plans.configured import INPUT_KEYS, OUTPUT_KEYS, MissingKeyError, configured_report_run
+from crashlens.plans.configured import INPUT_KEYS, OUTPUT_KEYS, MissingKeyError, configured_report_run, main
 from crashlens.sources import load_table
 
 
-def test_every_file_and_folder_is_configured(spark, odd):
+def test_every_file_and_folder_is_configured(spark, odd, capsys):
     root = tempfile.mkdtemp(prefix="crashlens-test-")
     config = {key: f"{root}/{key}" for key in (*INPUT_KEYS, *OUTPUT_KEYS)}
     rows = {}
@@ -25,6 +26,12 @@ def test_every_file_and_folder_is_configured(spark, odd):
     assert {key: got[key] for key in INPUT_KEYS} == {key: ("input", n) for key, n in rows.items()}
     assert got["output_path_analysis1"] == ("output", 1) and got["output_path_analysis10"][1] <= 5
     assert len(got) == 16
+    file = f"{root}/reports.json"
+    with open(file, "w", encoding="utf-8") as out:
+        json.dump(config, out)
+    assert main([file]) == 0
+    lines = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert sorted((kind, int(n), path) for kind, n, path in lines) == sorted((*got[key], path) for key, path in config.items())
 
 
 def test_a_missing_key_is_named(spark):

@@ -104,10 +104,11 @@ def test_batch_writes_ten_reports_matching_sql(spark, sf001):
 
 def test_batch_with_cached_inputs_gives_the_same_reports(spark, odd):
     inputs = {name: f"{odd}/{name}.parquet" for name in batch.CRASH_TABLES}
+    kept = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
     plain = batch.run_report_batch(spark, inputs, batch.default_outputs(_fresh())).collect()
     cached = batch.run_report_batch(spark, inputs, batch.default_outputs(_fresh()), cache_inputs=True).collect()
     assert as_bag(cached) == as_bag(plain)
-    assert not spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == kept
 
 
 def test_batch_refuses_clashing_paths(spark, sf001):

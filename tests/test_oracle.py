@@ -8,7 +8,7 @@ import pytest
 from crash_rows import as_bag, duck, rows
 from crashlens import jobs
 from crashlens.plans import (
-    analyses, batch, breakdowns, cleaned, crashes, profiles, readings, safety, steps, trends, vehicles,
+    analyses, as_of, batch, breakdowns, cleaned, crashes, patterns, profiles, readings, safety, steps, trends, vehicles,
 )
 from crashlens.sources import views
 
@@ -65,6 +65,9 @@ CASES = {
     "double_reported_crashes": (jobs.double_reported_crashes, vehicles.DOUBLE_REPORTED_CRASHES_SQL),
     "unit_report_history": (jobs.unit_report_history, vehicles.UNIT_REPORT_HISTORY_SQL),
     "clean_person_vehicles": (jobs.clean_person_vehicles, cleaned.CLEAN_PERSON_VEHICLES_SQL),
+    "casualty_cube": (jobs.casualty_cube, breakdowns.CASUALTY_CUBE_SQL),
+    "rows_with_report_as_of": (jobs.rows_with_report_as_of, as_of.ROWS_WITH_REPORT_AS_OF_SQL),
+    "frequent_factor_sets": (jobs.frequent_factor_sets, patterns.FREQUENT_FACTOR_SETS_SQL),
     "project_columns": (jobs.project_columns, steps.PROJECT_COLUMNS_SQL),
     "rename_columns": (jobs.rename_columns, steps.RENAME_COLUMNS_SQL),
     "derive_columns": (jobs.derive_columns, steps.DERIVE_COLUMNS_SQL),

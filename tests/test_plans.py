@@ -7,9 +7,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens import jobs
-from crashlens.plans import analyses
+from crashlens.plans import analyses, steps
 
 
 def _plan(df) -> str:
@@ -18,7 +19,7 @@ def _plan(df) -> str:
 
 # Jobs that write tables or reports, or iterate, when called; their plans are checked
 # through the plans they are built from.
-_RUNS_WHEN_CALLED = {"latest_unit_reports", "csv_sink", "crash_report_batch", "vin_linked_crash_groups"}
+_RUNS_WHEN_CALLED = {"latest_unit_reports", "csv_sink", "crash_report_batch", "vin_linked_crash_groups", "merged_reports_by_partition"}
 
 
 def _all_jobs():
@@ -59,3 +60,20 @@ def test_windows_are_partitioned_or_bounded(spark, sf001):
             if "Window [" in line and "windowspecdefinition(" in line:
                 # An unpartitioned window may only number the rows a top-k kept.
                 assert _window_is_partitioned(line) or "TakeOrderedAndProject" in lines[i + 1], name
+
+
+def test_a_unit_with_most_rows_is_split_in_any_session(spark):
+    """Both joins of units, people and charges split a hot unit, without a session setting for it."""
+    session = spark.newSession()
+    for key, value in {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "4k",
+                       "adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "shuffle.partitions": "16"}.items():
+        session.conf.set(f"spark.sql.{key}", value)
+    unit = F.when(F.col("id") % 2 == 0, 6).otherwise(F.col("id"))  # half of all people are in unit 6
+    people = session.range(0, 20_000, 1, 8).select(
+        unit.alias("CRASH_ID"), (unit % 7).cast("int").alias("UNIT_NBR"), F.uuid().alias("DRVR_LIC_TYPE_ID"))
+    ids = session.range(20_000).where("id % 2 = 1 OR id = 6")
+    units = ids.select(F.col("id").alias("CRASH_ID"), (F.col("id") % 7).cast("int").alias("UNIT_NBR"), F.uuid().alias("VEH_MAKE_ID"))
+    charges = units.withColumnRenamed("VEH_MAKE_ID", "CHARGE")
+    joined = steps.join_three_way(units, people, charges)
+    assert len(joined.collect()) == 20_000
+    assert _plan(joined).count("SortMergeJoin(skew=true)") == 2

@@ -8,7 +8,9 @@ import tempfile
 from crash_rows import as_bag
 from crashlens.plans import analyses, steps
 from crashlens.sources import load_table
+from crashlens.streaming.corrected import corrected_casualties, start_corrected_casualties
 from crashlens.streaming.ingest import ingest_distinct_units
+from crashlens.streaming.pairs import start_unit_person_pairs
 from crashlens.streaming.running import keep_alcohol_zip_counts, keep_casualty_totals, keep_daily_unit_reports
 from crashlens.functions import utc_day
 from pyspark.sql import functions as F
@@ -71,6 +73,41 @@ def test_dedup_ingest_adds_no_copy_on_restart(spark, odd):
     assert as_bag(got.collect()) == as_bag(units.distinct().collect())
 
 
+def test_amended_reports_take_old_figures_back(spark, tmp_path):
+    columns = "CRASH_ID long, UNIT_NBR int, VEH_MAKE_ID string, TOT_INJRY_CNT int, DEATH_CNT int, day int"
+    batches = [
+        [(1, 1, "A", 1, 0, 3), (1, 2, "A", None, None, 1), (2, 1, None, 2, 1, 1)],
+        [(1, 1, "B", 4, 1, 5), (1, 1, "A", 9, 9, 2), (2, 1, None, 2, 1, 1)],  # amended to another make; an older report; a copy
+        [(1, 2, "A", 0, 0, 1), (1, 1, "B", 4, 2, 5), (2, 1, "C", 2, 1, 1)],  # same times: more deaths, then injuries, then the first make
+    ]
+    expected = [[(None, 1, 1, 2), ("A", 2, 0, 1)], [(None, 1, 1, 2), ("A", 1, 0, 0), ("B", 1, 1, 4)],
+                [("A", 1, 0, 0), ("B", 1, 2, 4), ("C", 1, 1, 2)]]
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for rows, answer in zip(batches, expected, strict=True):
+        reports = spark.createDataFrame(rows, columns).withColumn("RPT_TS", F.make_timestamp(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)))
+        reports.drop("day").write.mode("append").parquet(landing)
+        start_corrected_casualties(spark, landing, out, ckpt)  # each time a restart with the same checkpoint
+        assert as_bag(corrected_casualties(spark, out).collect()) == as_bag(answer)
+    start_corrected_casualties(spark, landing, out, ckpt)
+    assert as_bag(corrected_casualties(spark, out).collect()) == as_bag(expected[-1])
+
+
+def test_pairs_come_once_whichever_side_is_first(spark, odd, tmp_path):
+    units = load_table(spark, odd, "units").where("CRASH_ID % 8 = 0")
+    people = load_table(spark, odd, "primary_person").where("CRASH_ID % 8 = 0")
+    first, late = _split(units, 2)
+    early, last = _split(people, 2)
+    roads = [str(tmp_path / name) for name in ("units", "people")]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    for left, right in [(first, last.limit(0)), (late.limit(0), early), (late.union(first), last.union(early))]:
+        left.write.mode("append").parquet(roads[0])
+        right.write.mode("append").parquet(roads[1])
+        start_unit_person_pairs(spark, *roads, out, ckpt)  # each time a restart with the same checkpoint
+    want = units.distinct().join(people.distinct(), ["CRASH_ID", "UNIT_NBR"]).select(
+        "CRASH_ID", "UNIT_NBR", "VEH_BODY_STYL_ID", "PRSN_NBR", "PRSN_INJRY_SEV_ID", units["RPT_TS"], people["RPT_TS"])
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(want.collect())
+
+
 def test_command_line_runs_each_job_once(spark, odd):
     from crashlens.streaming.__main__ import main
 
@@ -81,9 +118,11 @@ def test_command_line_runs_each_job_once(spark, odd):
     people.repartition(2).write.parquet(f"{root}/people_landing")
     units.write.parquet(f"{root}/units.parquet")
     for job, landing in [("casualty-totals", "units_landing"), ("daily-reports", "units_landing"),
-                         ("alcohol-zips", "people_landing"), ("ingest-units", "units_landing")]:
+                         ("alcohol-zips", "people_landing"), ("ingest-units", "units_landing"),
+                         ("corrected-casualties", "units_landing"), ("unit-people", "units_landing")]:
         args = [job, "--landing", f"{root}/{landing}", "--target", f"{root}/{job}-out",
-                "--checkpoint", f"{root}/{job}-ckpt", "--units", f"{root}/units.parquet"]
+                "--checkpoint", f"{root}/{job}-ckpt", "--units", f"{root}/units.parquet",
+                "--people-landing", f"{root}/people_landing"]
         assert main(args) == 0
     read = spark.read.parquet
     assert as_bag(read(f"{root}/casualty-totals-out").collect()) == as_bag(steps.group_multi_sum(units).collect())
@@ -91,3 +130,7 @@ def test_command_line_runs_each_job_once(spark, odd):
     assert as_bag(read(f"{root}/alcohol-zips-out").collect()) == as_bag(
         analyses.alcohol_zip_pairs(units, people).collect())
     assert read(f"{root}/ingest-units-out").count() == units.distinct().count()
+    pairs = units.distinct().join(people.distinct(), ["CRASH_ID", "UNIT_NBR"])
+    assert read(f"{root}/unit-people-out").count() == pairs.count()
+    units_counted = corrected_casualties(spark, f"{root}/corrected-casualties-out").agg(F.sum("units")).first()[0]
+    assert units_counted == units.select("CRASH_ID", "UNIT_NBR").distinct().count()
