@@ -3,9 +3,10 @@
 A window of WINDOW words is repeated if the same words also stand in a document with a
 smaller doc_id.  Windows are grouped by their anchor, the smallest hash of any SHINGLE words
 in them: equal windows have equal anchors, and neighbouring windows mostly share theirs, so a
-document falls into overlapping passages, one per anchor.  Passages whose anchor only one
-document has need no search.  The others are dealt to shards by anchor; each shard is
-indexed by a compressed FM-index, and backward search of its passages reports where they
+document falls into overlapping passages, one per anchor.  A passage whose anchor only one
+document has repeats nothing, and equal passages are told by a digest.  Only where passages
+with one anchor differ are their words needed: these are dealt to shards by anchor, each shard
+is indexed by a compressed FM-index, and backward search of its passages reports where they
 match an earlier document for WINDOW words or more.
 """
 
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.fm_index import FMIndex, earlier_matches
-from crashlens.llm.numbering import kept
-from crashlens.llm.words import run_hashes, run_starts, sliced, texts_of
+from crashlens.llm.numbering import written
+from crashlens.llm.words import mix64, run_hashes, run_starts, sliced, texts_of
 
 WINDOW = 50
 SHINGLE = 8
@@ -40,49 +41,57 @@ def _least_in_reach(hashes: np.ndarray, reach: int) -> np.ndarray:
     return np.minimum(hashes[:len(hashes) - (reach - width)], hashes[reach - width:])
 
 
+def _contents(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A digest of the words in each [start, end), from running sums; stretches may overlap."""
+    base = 0x9FB21C651E98DF25
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(hashes), factor, dtype=np.uint64)))
+                        for factor in (base, pow(base, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1]))
+    return mix64((sums[end] - sums[start]) * inverses[start] + (end - start).astype(np.uint64)).view(np.int64)
+
+
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: its number of words, their digest, and its passages by anchor."""
     for batch in sliced(batches):
         texts = texts_of(batch.column("text"))
         words = texts.words()
-        anchor = start = end = np.zeros(0, np.int64)
-        row = np.zeros(0, np.int64)
+        anchor = content = start = end = row = np.zeros(0, np.int64)
         if len(words) >= WINDOW and len(at := run_starts(words.first, WINDOW)):
-            least = _least_in_reach(run_hashes(words.hashes(), SHINGLE), WINDOW - SHINGLE + 1)[at]
+            hashes = words.hashes()
+            least = _least_in_reach(run_hashes(hashes, SHINGLE), WINDOW - SHINGLE + 1)[at]
             row = words.row[at]
             new = np.append(True, (least[1:] != least[:-1]) | (row[1:] != row[:-1]))
             # text that repeats itself keeps one anchor for long; its passages are cut short
             runs = np.flatnonzero(new)
             begin = np.flatnonzero((np.arange(len(at)) - runs[np.cumsum(new) - 1]) % WINDOW == 0)
             last = np.append(begin[1:], len(at)) - 1
-            row, anchor = row[begin], least[begin].view(np.int64)
-            start, end = at[begin] - words.first[row], at[last] + WINDOW - words.first[row]
+            row, anchor, start, end = row[begin], least[begin].view(np.int64), at[begin], at[last] + WINDOW
+            content = _contents(hashes, start, end)
+            start, end = start - words.first[row], end - words.first[row]
         digests = [hashlib.sha256(b" ".join(texts.buf[a:b].tobytes().split())).hexdigest()
                    for a, b in zip(texts.offsets[:-1], texts.offsets[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(words.counts), pa.array(digests, pa.string()),
-             _lists(anchor, row, texts.rows), _lists(start.astype(np.int32), row, texts.rows),
+             _lists(anchor, row, texts.rows), _lists(content, row, texts.rows), _lists(start.astype(np.int32), row, texts.rows),
              _lists(end.astype(np.int32), row, texts.rows)],
-            ["doc_id", "n_words", "digest", "anchors", "starts", "ends"])
+            ["doc_id", "n_words", "digest", "anchors", "contents", "starts", "ends"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each wanted passage, as hashes, with a hash of them all."""
+    """The words of each wanted passage, as hashes."""
     for batch in sliced(batches):
         words = texts_of(batch.column("text")).words()
         hashes = words.hashes()
         found = []
         for row, passages in enumerate(batch.column("passages").to_pylist()):
-            for passage in passages:
-                own = hashes[words.first[row] + passage["start"]:words.first[row] + passage["end"]].tobytes()
-                content = int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "little", signed=True)
-                found.append((passage["anchor"], content, row, passage["start"], own))
+            for p in passages:
+                own = hashes[words.first[row] + p["start"]:words.first[row] + p["end"]]
+                found.append((p["anchor"], p["content"], row, own.tobytes()))
         if found:
-            anchor, content, row, start, own = zip(*found, strict=True)
+            anchor, content, row, own = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), batch.column("doc_id").take(pa.array(row)),
-                 pa.array(start, pa.int32()), pa.array(own, pa.binary())],
-                ["anchor", "content", "doc_id", "start", "words"])
+                 pa.array(own, pa.binary())], ["anchor", "content", "first", "words"])
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,30 +144,31 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_stretches(documents: DataFrame, scanned: DataFrame) -> DataFrame:
-    """(doc_id, text, stretches) of the documents with words to remove, copies of whole texts aside."""
-    passages = scanned.select("doc_id", F.explode(F.arrays_zip(
-        F.col("anchors").alias("anchor"), F.col("starts").alias("start"), F.col("ends").alias("end"))).alias("p"))
-    shared = kept(passages.groupBy("p.anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                  .where("low < high").select("anchor"))
-    wanted = passages.join(shared, F.col("p.anchor") == F.col("anchor")).groupBy("doc_id").agg(
-        F.collect_list("p").alias("passages"))
-    texts = kept(documents.join(wanted, "doc_id"))
-    # cut again where they are needed: written down, they would take more room than the texts
-    found = texts.mapInArrow(_passages, "anchor long, content long, doc_id long, start int, words binary")
+    """(doc_id, text, stretches) of the documents with words to remove, copies of whole texts aside.
+
+    Texts are shuffled once, by doc_id, for both joins that need them."""
+    passages = scanned.select("doc_id", F.explode(F.arrays_zip(*(
+        F.col(f"{name}s").alias(name) for name in ("anchor", "content", "start", "end")))).alias("p")).select("doc_id", "p.*")
+    contents = written(passages.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "start", "end")).alias("first"), F.max("doc_id").alias("last")), "passages")
+    shared = contents.groupBy("anchor").agg(F.min("first.doc_id").alias("low"), F.max("last").alias("high"), F.count(F.lit(1)).alias("contents"))
+    shared = written(shared.where("low < high").select("anchor", (F.col("contents") > 1).alias("differ")), "shared-anchors")
     # equal passages are searched once, for the first document that has them
-    firsts = found.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.first("words").alias("words"))
-    matches = kept(firsts.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        _searched, "anchor long, content long, first long, froms array<int>, tos array<int>"))
-    places = found.select("anchor", "content", "doc_id", "start", (F.octet_length("words") / 8).cast("int").alias("length"))
-    whole = F.array(F.struct(F.col("start"), (F.col("start") + F.col("length")).alias("end")))
+    wanted = contents.join(shared.where("differ"), "anchor").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("anchor", "content", "first.start", "first.end")).alias("passages"))
+    found = documents.join(wanted, "doc_id").mapInArrow(_passages, "anchor long, content long, first long, words binary")
+    matches = found.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
+        _searched, "anchor long, content long, first long, froms array<int>, tos array<int>").where(F.size("froms") > 0)
+    known = contents.join(shared.select("anchor"), "anchor").select("anchor", "content", F.col("first.doc_id").alias("first"))
+    places = passages.join(known, ["anchor", "content"]).join(matches.drop("first"), ["anchor", "content"], "left")
+    whole = F.array(F.struct("start", "end"))
     parts = F.transform(F.arrays_zip("froms", "tos"), lambda m: F.struct(
         (F.col("start") + m["froms"]).alias("start"), (F.col("start") + m["tos"]).alias("end")))
     stretches = (
-        places.join(matches, ["anchor", "content"])
-        .select("doc_id", F.when(F.col("first") < F.col("doc_id"), whole).otherwise(parts).alias("own"))
+        places.select("doc_id", F.when(F.col("first") < F.col("doc_id"), whole).otherwise(parts).alias("own"))
         .where(F.size("own") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("own")).alias("stretches"))
     )
-    return texts.select("doc_id", "text").join(stretches, "doc_id")
+    return documents.join(stretches, "doc_id")
 
 
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -171,12 +181,13 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     document, which doesn't repeat itself.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    scanned = kept(documents.mapInArrow(
-        _scanned, "doc_id long, n_words long, digest string, anchors array<long>, starts array<int>, ends array<int>"))
+    scanned = written(documents.mapInArrow(
+        _scanned, "doc_id long, n_words long, digest string, anchors array<long>, contents array<long>, starts array<int>, ends array<int>"),
+        "scanned-texts")
     named = scanned.where(F.col("doc_id").isNotNull() & (F.col("n_words") >= WINDOW))
-    copies = kept(named.groupBy("digest").agg(F.min("doc_id").alias("first")))
+    copies = written(named.groupBy("digest").agg(F.min("doc_id").alias("first")), "first-copies")
     distinct = named.join(copies.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    edited = kept(repeated_stretches(documents, distinct).mapInArrow(_removed, "id long, removed long, left string"))
+    edited = written(repeated_stretches(documents, distinct).mapInArrow(_removed, "id long, removed long, left string"), "edited-texts")
     nothing = F.sha2(F.lit("").cast("binary"), 256)
     copy = F.col("first") < F.col("doc_id")
     return (
