@@ -13,14 +13,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.spans import SPAN, find_spans
+from crashlens.llm.spans import SPAN, bound, find_spans, in_blocks
 
 # Possessive quantifiers and a fixed start keep matching linear on long runs of one class.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?+[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IBAN = (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Characters of a bank account number (IBAN) in each country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:"
+        + "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items())
+        + r")(?![A-Za-z0-9])")
 SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 CONTEXT = 40  # characters before and after a span in which context words count
@@ -93,19 +102,23 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         find_spans(text, "phone", 3, PHONE, passes=lambda v: length(v).between(10, 15))))
     more = F.concat(find_spans(text, "iban", 4, IBAN, passes=mod97), find_spans(text, "ssn", 5, SOCIAL_SECURITY))
 
-    def scored(span: Column) -> Column:
+    def scored(span: Column, stretch: Column, first: Column) -> Column:
+        """The span with its score, by the words around it in a stretch of text that begins at ``first``."""
         start = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        near = F.lower(F.concat(F.substring(text, start + 1, span["start"] - start), F.lit(" "),
-                                F.substring(text, span["end"] + 1, F.lit(CONTEXT))))
+        near = F.lower(F.concat(F.substring(stretch, start - first + 1, span["start"] - start), F.lit(" "),
+                                F.substring(stretch, span["end"] - first + 1, F.lit(CONTEXT))))
         score = F.lit(0.0)
         for kind, rule in KINDS.items():
             raised = F.when(near.rlike(rf"\b({rule.words})"), min(1.0, rule.score + 0.3)).otherwise(rule.score)
             score = F.when(span["kind"] == kind, raised).otherwise(score)
         return F.struct(*(span[c].alias(c) for c in ("start", "rank", "end", "kind", "value")), score.alias("score"))
 
-    reported = F.filter(F.transform(F.array_sort(F.concat("patterns", "_more")), scored),
-                        lambda s: s["kind"].isin(*BASE_KINDS) | (s["score"] >= REPORTED))
-    return (
-        documents.withColumns({"patterns": base.cast(f"array<{SPAN}>"), "_more": more})
-        .withColumn("personal", reported).drop("_more")
-    )
+    def scored_block(block: Column) -> Column:
+        first = F.greatest(F.array_min(F.transform(block, lambda s: s["start"])) - CONTEXT, F.lit(0))
+        until = F.array_max(F.transform(block, lambda s: s["end"])) + CONTEXT
+        return bound(F.struct(first.alias("first"), F.substring(text, first + 1, until - first).alias("text")),
+                     lambda stretch: F.transform(block, lambda span: scored(span, stretch["text"], stretch["first"])))
+
+    every = bound(F.array_sort(F.concat("patterns", more)), lambda spans: F.flatten(F.transform(in_blocks(spans), scored_block)))
+    reported = F.filter(every, lambda s: s["kind"].isin(*BASE_KINDS) | (s["score"] >= REPORTED))
+    return documents.withColumn("patterns", base.cast(f"array<{SPAN}>")).withColumn("personal", reported)

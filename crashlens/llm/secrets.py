@@ -14,14 +14,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.spans import SPAN, find_spans, masked
+from crashlens.llm.spans import SPAN, bound, find_spans, masked, without_matches
 
 ASSIGNED = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}+"
 HEXADECIMAL = r"[0-9a-f]{16,}+"
+KNOWN = rf"{ASSIGNED[:-2]}{{12,}}+)|{ACCESS_KEY}|{HEXADECIMAL}"
 # A whole run of token characters that has both a letter and a digit.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+")
 WINDOW = 20
+PIECE = 100  # characters whose windows are searched together
 # Bits per character that the window must reach, by character class.
 HEXADECIMAL_BITS = 3.1
 MIXED_BITS = 3.8
@@ -33,11 +35,27 @@ ALLOWED = (
 )
 
 
+def _pieces(value: Column, width: int) -> Column:
+    """The value in pieces that begin with the last characters of the one before, so that every
+    window lies in a piece and no piece is long."""
+    def widened(pieces: Column) -> Column:
+        return F.transform(pieces, lambda piece, i: F.concat(
+            F.when(i > 0, F.right(F.get(pieces, i - 1), F.lit(width - 1))).otherwise(""), piece))
+
+    return bound(F.regexp_extract_all(value, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), widened)
+
+
 def window_entropy(value: Column, width: int = WINDOW) -> Column:
-    """The largest Shannon entropy, in bits per character, of any ``width`` characters in a row.
+    """The largest Shannon entropy, in bits per character, of any ``width`` characters in a row;
+    0 for a shorter value."""
+    return F.coalesce(F.array_max(F.transform(_pieces(value, width), lambda piece: _piece_entropy(piece, width))), F.lit(0.0))
+
+
+def _piece_entropy(value: Column, width: int) -> Column:
+    """The largest entropy of a window in a short text.
 
     The sum of n log n over the window's character counts changes only by the character that
-    enters and the one that leaves.  Shorter values give 0.
+    enters and the one that leaves.
     """
     weigh = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(width + 2)))
     count = lambda piece, letter: F.length(piece) - F.length(F.replace(piece, letter, F.lit("")))
@@ -58,44 +76,25 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
 
 def _looks_random(value: Column) -> Column:
     bits = F.when(value.rlike("^[0-9a-fA-F]+$"), HEXADECIMAL_BITS).otherwise(MIXED_BITS)
-    return ~value.rlike(ALLOWED) & (window_entropy(value) >= bits)
-
-
-def _outside(span: Column, patterns: Column) -> Column:
-    """The parts of a span that no pattern's span covers, as spans."""
-    def part(start: Column, end: Column) -> Column:
-        value = F.substring(span["value"], start - span["start"] + 1, end - start)
-        found = F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"), span["kind"].alias("kind"),
-                         value.alias("value"))
-        return F.filter(F.array(found).cast(f"array<{SPAN}>"), lambda s: s["start"] < s["end"])
-
-    def cut(state: Column, pattern: Column) -> Column:
-        return F.struct(F.greatest(state["at"], pattern["end"]).alias("at"),
-                        F.concat(state["found"], part(state["at"], pattern["start"])).alias("found"))
-
-    begin = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-    over = F.filter(patterns, lambda p: (p["start"] < span["end"]) & (span["start"] < p["end"]))
-    return F.aggregate(over, begin, cut, lambda state: F.concat(state["found"], part(state["at"], span["end"])))
+    # the search ends at the first piece that is random enough
+    return ~value.rlike(ALLOWED) & F.exists(_pieces(value, WINDOW), lambda piece: _piece_entropy(piece, WINDOW) >= bits)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
     """Add to every document ``patterns``, the spans of known forms, and ``secrets``, all spans.
 
-    Spans are sorted by start, then in the order assign, access, hex, entropy; what a
-    pattern covers isn't reported again for its entropy, but the rest of the string may be.  A NULL or empty text has none.
-    Repeated rows get equal spans; other columns pass through, unless they have these names.
+    Spans are sorted by start, then in the order assign, access, hex, entropy.  What a known form
+    covers isn't searched again for its entropy, but the rest of the string is.  A NULL or empty
+    text has none.  Repeated rows get equal spans; other columns pass through, unless they have
+    these names.  Time grows in proportion to the text, however long it or a string in it is.
     """
     text = F.coalesce("text", F.lit(""))
     patterns = F.array_sort(F.concat(
         find_spans(text, "assign", 0, ASSIGNED, group=1, passes=lambda value: F.length(value) >= 12),
         find_spans(text, "access", 1, ACCESS_KEY), find_spans(text, "hex", 2, HEXADECIMAL)))
-    random = find_spans(text, "entropy", 3, CANDIDATE)
-    apart = F.filter(F.flatten(F.transform("_random", lambda s: _outside(s, F.col("patterns")))),
-                     lambda s: s["value"].rlike(CANDIDATE) & _looks_random(s["value"]))
-    return (
-        documents.withColumns({"patterns": patterns, "_random": random})
-        .withColumn("secrets", F.array_sort(F.concat("patterns", apart)).cast(f"array<{SPAN}>")).drop("_random")
-    )
+    random = bound(without_matches(text, KNOWN), lambda rest: find_spans(rest, "entropy", 3, CANDIDATE, passes=_looks_random))
+    return documents.withColumn("patterns", patterns).withColumn(
+        "secrets", F.array_sort(F.concat("patterns", random)).cast(f"array<{SPAN}>"))
 
 
 def without_secrets(documents: DataFrame) -> DataFrame:
