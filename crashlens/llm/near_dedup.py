@@ -4,7 +4,8 @@ A text is its sequence of five-word shingles, each labelled with how often it oc
 before.  Every sketch of a text takes the smallest labelled shingles under its own hash and
 keeps them in text order, so texts that share a sketch have the same shingles in the same
 order; it tells edits from mere word overlap.  Texts that meet in a sketch and whose coarse
-signatures agree are candidates, and a banded alignment of their shingles decides.
+signatures agree are candidates, and a banded alignment of their word pairs decides.  A changed
+word breaks five shingles but only two pairs, so texts with many small edits stay near.
 
 Equal texts are one text from the start.  Texts that meet in a sketch are linked to one
 leader each, never all with all: the text nearest to what most of them have in common, such
@@ -23,13 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.numbering import kept
+from crashlens.llm.numbering import kept, written
 from crashlens.llm.words import Texts, in_row, mix64, repeats, sliced, texts_of, windows
 from crashlens.operators.graph import connected_components
 
-SHINGLE = 5  # words
-SIMILARITY = 0.8  # aligned shingles / (shingles of both texts - aligned)
-SKETCHES = 16  # a pair at SIMILARITY shares none with a chance of 1 in 100,000
+SHINGLE = 5  # words that are sampled together
+ALIGNED = 2  # words that are aligned together
+SIMILARITY = 0.8  # aligned pairs / (pairs of both texts - aligned); one word in twenty may change
+SKETCHES = 16  # texts that differ in one word in twenty share none with a chance of 1 in 100
 SAMPLED = 3  # shingles per sketch
 # Signature places, and the agreement from which a pair is aligned (four deviations below
 # SIMILARITY): for texts and their leaders, and for pairs across groups.
@@ -42,15 +44,13 @@ _CHUNK = 1 << 15
 _FACTORS = mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def labelled_shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each row's shingles in text order, labelled by occurrence, and where rows start.
-
-    A text of one to four words is one shingle.
-    """
+def labelled_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each row's runs of ``width`` words in text order, labelled by occurrence, and
+    where rows start.  A text of fewer words is one shingle."""
     words = texts.words()
     hashes, row = words.hashes(), words.row
-    keys, starts = windows(hashes, words.first, SHINGLE)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE))
+    keys, starts = windows(hashes, words.first, width)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < width))
     whole = np.array([mix64(np.bitwise_xor.reduce(mix64(hashes[a:b] + np.arange(b - a, dtype=np.uint64)), keepdims=True))[0]
                       for a, b in zip(words.first[short], words.first[short + 1], strict=True)], dtype=np.uint64)
     keys, rows = np.concatenate([keys, whole]), np.concatenate([row[starts], short])
@@ -122,8 +122,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return matched / max(len(a) + len(b) - matched, 1)
 
 
+def _per_text(texts: Texts, width: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each row's labelled shingles, and their numbers."""
+    shingles, first = labelled_shingles(texts, width)
+    return [shingles[a:b] for a, b in zip(first[:-1], first[1:], strict=True)], np.diff(first)
+
+
 def _sketched(documents: DataFrame) -> DataFrame:
-    """Per document: a hash of its word sequence, its sketches, its signature and its shingles' size."""
+    """Per document: a hash of its word sequence, its sketches, and its word pairs' signature and size."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             texts = texts_of(batch.column("text"))
@@ -132,12 +138,11 @@ def _sketched(documents: DataFrame) -> DataFrame:
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
             twice = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix64(hashes), dtype=np.uint64)])
             total = [(s[words.first[1:]] - s[words.first[:-1]]).astype(np.int64) for s in (sums, twice)]
-            shingles, first = labelled_shingles(texts)
-            own = [shingles[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+            (own, _), (pairs, sizes) = (_per_text(texts, width) for width in (SHINGLE, ALIGNED))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(total[0]), pa.array(total[1]),
                  pa.array([order_sketches(s).view(np.int64) if len(s) else [] for s in own], pa.list_(pa.int64())),
-                 pa.array([signature(s, COARSE[0]).tobytes() for s in own], pa.binary()), pa.array(np.diff(first) * 8)],
+                 pa.array([signature(s, COARSE[0]).tobytes() for s in pairs], pa.binary()), pa.array(sizes * 8)],
                 ["doc_id", "words1", "words2", "sketches", "signature", "bytes"])
 
     return documents.mapInArrow(
@@ -188,17 +193,15 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whether the two texts of each pair are near duplicates."""
     for batch in batches:
         for part in sliced(sliced(iter([batch]), "text"), "leader_text"):
-            (a, at_a), (b, at_b) = (labelled_shingles(texts_of(part.column(c))) for c in ("leader_text", "text"))
-            near = [aligned_similarity(a[at_a[i]:at_a[i + 1]], b[at_b[i]:at_b[i + 1]]) >= SIMILARITY
-                    for i in range(part.num_rows)]
+            sides = (_per_text(texts_of(part.column(c)), ALIGNED)[0] for c in ("leader_text", "text"))
+            near = [aligned_similarity(a, b) >= SIMILARITY for a, b in zip(*sides, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [part.column("leader"), part.column("doc_id"), pa.array(near, pa.bool_())], ["leader", "doc_id", "near"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
-        shingles, first = labelled_shingles(texts_of(batch.column("text")))
-        own = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        own = [pairs.tobytes() for pairs in _per_text(texts_of(batch.column("text")), ALIGNED)[0]]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "shingles"])
 
 
@@ -281,7 +284,7 @@ def _across_groups(documents: DataFrame, distinct: DataFrame, groups: DataFrame)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents that are the same but for small edits.
+    """Group documents that are the same but for small edits: about one word in twenty, anywhere.
 
     Returns doc_id and class_id, the smallest doc_id of its group, for every document.  Groups
     are closed under links: two texts of a group may differ by more than one link allows.
@@ -290,7 +293,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     repeated rows; columns other than doc_id and text are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    rows = kept(_sketched(documents))
+    rows = written(_sketched(documents), "sketched-texts")
     copies = ["words1", "words2"]
     firsts = kept(rows.where(F.col("doc_id").isNotNull()).groupBy(*copies).agg(F.min("doc_id").alias("first")))
     distinct = rows.join(firsts.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
@@ -299,7 +302,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .repartition("sketch").sortWithinPartitions("sketch", "doc_id").mapInArrow(_linked, "leader long, doc_id long")
         .distinct())
     ids = met.select("doc_id").union(met.select("leader")).distinct()
-    texts = kept(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]))
+    texts = written(documents.join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts-with-candidates")
     leaders = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
     links = kept(met.join(texts, "doc_id").join(leaders, "leader").mapInArrow(
         _aligned, "leader long, doc_id long, near boolean")).where("near")
