@@ -93,15 +93,47 @@ def best_fit_decreasing(histogram: list[tuple[int, int]], capacity: int) -> tupl
 
 
 def smallest_capacity(histogram: list[tuple[int, int]], shards: int) -> list[list[tuple[int, int]]]:
-    """The packing into at most ``shards`` shards of nearly the least capacity that allows it."""
+    """The packing into at most ``shards`` shards of the least capacity for which one is found."""
     total = sum(size * count for size, count in histogram)
-    capacity = max(-(-total // shards), histogram[0][0]) if histogram else 1
-    step = max(1, capacity // 100_000)
-    while True:
-        placed, used = best_fit_decreasing(histogram, capacity)
+    low = max(-(-total // shards), histogram[0][0]) if histogram else 1
+    step, (placed, used) = max(1, low // 1000), best_fit_decreasing(histogram, low)
+    high = low
+    while used > shards:  # the first capacity that is enough, then halve the range below it
+        low, high, step = high + 1, high + step, step * 4
+        placed, used = best_fit_decreasing(histogram, high)
+    while low < high and high - low > low // 100_000:
+        middle = (low + high) // 2
+        tried, used = best_fit_decreasing(histogram, middle)
         if used <= shards:
-            return placed
-        capacity, step = capacity + step, step * 4
+            placed, high = tried, middle
+        else:
+            low = middle + 1
+    return placed
+
+
+def evened_out(histogram: list[tuple[int, int]], placed: list[list[tuple[int, int]]], shards: int) -> list[list[tuple[int, int]]]:
+    """Move whole groups from the fullest shard to the emptiest for as long as that brings them closer."""
+    held: list[dict[int, int]] = [{} for _ in range(shards)]  # groups of each histogram entry
+    loads = [0] * shards
+    for entry, ((size, _), own) in enumerate(zip(histogram, placed, strict=True)):
+        for shard, n in own:
+            held[shard][entry] = held[shard].get(entry, 0) + n
+            loads[shard] += size * n
+    while True:
+        full, free = loads.index(max(loads)), loads.index(min(loads))
+        gap = loads[full] - loads[free]
+        movable = [entry for entry in held[full] if histogram[entry][0] < gap]
+        if not movable:
+            break
+        entry = min(movable, key=lambda e: abs(gap - 2 * histogram[e][0]))
+        size = histogram[entry][0]
+        n = min(held[full][entry], max(1, gap // (2 * size)))
+        held[full][entry] -= n
+        if not held[full][entry]:
+            del held[full][entry]
+        held[free][entry] = held[free].get(entry, 0) + n
+        loads[full], loads[free] = loads[full] - n * size, loads[free] + n * size
+    return [[(shard, own[entry]) for shard, own in enumerate(held) if entry in own] for entry in range(len(histogram))]
 
 
 def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
@@ -128,7 +160,8 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     counts = whole.groupBy("_item").count().withColumn("_single", F.lit(False)).unionByName(
         copies.groupBy("_item").count().withColumn("_single", F.lit(True)))
     histogram = sorted(((r["_item"], r["_single"], r["count"]) for r in counts.toLocalIterator()), reverse=True)
-    placed = smallest_capacity([(size, n) for size, _, n in histogram], shards)
+    sizes = [(size, n) for size, _, n in histogram]
+    placed = evened_out(sizes, smallest_capacity(sizes, shards), shards)
 
     plan = []
     for (size, single, _), own in zip(histogram, placed, strict=True):
