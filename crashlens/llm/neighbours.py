@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.numbering import kept
 
-CENTROIDS = 32  # of each half; a query's visits to a list fit one 64-bit mask
+CENTROIDS = 32  # of each half, at least; of the second always, so that a query's visits to a list fit one mask
+MOST_CENTROIDS = 512  # of the first half, in tables of four million vectors and more
 FIT_VECTORS = 20_000  # the codebooks are fitted on at most so many
 FIT_QUERIES = 400
 RECALL = 0.97  # share of the sample's true neighbours that the visited cells must hold
@@ -34,10 +35,21 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = _scaled(vectors)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two that brings its largest number near 1: squares neither
+    overflow nor vanish, and cosines stay the same to the last bit."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def centroids_for(vectors: int) -> int:
+    """Centroids of the first half: they grow with the square root of the table."""
+    return int(min(max(CENTROIDS, vectors**0.5 / 4), MOST_CENTROIDS))
+
+
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less the points' own norms."""
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
@@ -74,9 +86,9 @@ class MultiIndex:
         return masks
 
 
-def _centroids(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def _centroids(points: np.ndarray, number: int, rng: np.random.Generator) -> np.ndarray:
     distinct = np.unique(points, axis=0)
-    centroids = distinct[rng.permutation(len(distinct))[:CENTROIDS]]
+    centroids = distinct[rng.permutation(len(distinct))[:number]]
     for _ in range(12):
         nearest = _distances(points, centroids).argmin(axis=1)
         sums = np.zeros_like(centroids)
@@ -86,11 +98,11 @@ def _centroids(points: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return centroids
 
 
-def fit_index(vectors: np.ndarray, neighbours: int) -> MultiIndex:
+def fit_index(vectors: np.ndarray, neighbours: int, first_centroids: int = CENTROIDS) -> MultiIndex:
     """Fit both codebooks, and measure which share of vectors holds RECALL of the true neighbours."""
     rng, unit = np.random.default_rng(11), _unit(vectors)
     middle = (unit.shape[1] + 1) // 2
-    index = MultiIndex(_centroids(unit[:, :middle], rng), _centroids(unit[:, middle:], rng), 1.0)
+    index = MultiIndex(_centroids(unit[:, :middle], first_centroids, rng), _centroids(unit[:, middle:], CENTROIDS, rng), 1.0)
     near1, near2 = index.halves(unit)
     cell = near1.argmin(axis=1) * len(index.second) + near2.argmin(axis=1)
     sizes = np.bincount(cell, minlength=len(index.first) * len(index.second))
@@ -149,13 +161,15 @@ def _nearest_of_one_length(rows: DataFrame, k: int) -> DataFrame:
     """The result of nearest_vectors for rows (id, vector, query) whose vectors have the same length."""
     result = "query_id long, vec_id long, score double"
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).select("vector").toArrow()
-    index = fit_index(_matrix(sample["vector"].combine_chunks()), k)
+    index = fit_index(_matrix(sample["vector"].combine_chunks()), k, centroids_for(rows.count()))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near1, near2 = index.halves(_unit(_matrix(batch.column("vector"))))
+            vectors = _scaled(_matrix(batch.column("vector")))
+            near1, near2 = index.halves(_unit(vectors))
+            places = pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("query"), batch.column("vector"),
+                [batch.column("id"), batch.column("query"), pa.ListArray.from_arrays(places, pa.array(vectors.ravel())),
                  pa.array(near1.argmin(axis=1).astype(np.int32)), pa.array(near2.argmin(axis=1).astype(np.int64))],
                 ["id", "query", "vector", "list", "second"])
 
