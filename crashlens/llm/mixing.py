@@ -117,11 +117,13 @@ def mixed_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
 
     A document that is cut keeps its first words.  Rows with the same doc_id are drawn alike.
     """
-    draws = mix.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("draws").alias("_draw"))
-    first = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+" + WORD + "+){"), F.col("_draw.words"), F.lit("}+"))
-    cut = F.when(F.col("_draw.words") < F.col("_size"), F.regexp_substr("text", first)).otherwise(F.col("text"))
+    draws = mix.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "size", F.explode("draws").alias("draw"))
+    rows = documents.select(F.struct("*").alias("row"))
+    first = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+" + WORD + "+){"), F.col("draw.words"), F.lit("}+"))
+    cut = F.when(F.col("draw.words") < F.col("size"), F.regexp_substr("row.text", first)).otherwise(F.col("row.text"))
     return (
-        documents.join(draws, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", cut)
-        .repartition("_draw.shard", F.pmod(F.col("_draw.place"), F.lit(PARTS)))
-        .sortWithinPartitions("_draw.shard", "_draw.place").select(*documents.columns)
+        rows.join(draws, F.col("row.doc_id").eqNullSafe(F.col("id"))).withColumn("cut", cut)
+        .repartition("draw.shard", F.pmod(F.col("draw.place"), F.lit(PARTS)))
+        .sortWithinPartitions("draw.shard", "draw.place")
+        .select(*(F.col("cut" if c == "text" else f"row.`{c}`").alias(c) for c in documents.columns))
     )

@@ -318,6 +318,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents less all but one of each group; rows without doc_id stay."""
     classes = near_duplicates(documents)
-    first = classes.where(F.col("doc_id") == F.col("class_id")).select(F.col("class_id").alias("_first")).distinct()
-    named = documents.join(first, F.col("doc_id") == F.col("_first")).drop("_first").dropDuplicates(["doc_id"])
+    first = classes.where(F.col("doc_id") == F.col("class_id")).select("class_id").distinct()
+    rows = documents.select(F.struct("*").alias("row"))
+    named = rows.join(first, F.col("row.doc_id") == F.col("class_id")).select("row.*").dropDuplicates(["doc_id"])
     return named.unionByName(documents.where(F.col("doc_id").isNull()))

@@ -34,10 +34,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def running_totals(df: DataFrame, group: list[str], order: str, amount: Column, total: str) -> DataFrame:
+def running_totals(df: DataFrame, group: list[str], order: str, amount: Column, total: str, ties: tuple[str, ...] = ()) -> DataFrame:
     """Add column ``total``: the sum of ``amount`` over the rows before this one in its group.
 
-    Rows stand in a pseudo-random order that depends only on ``order`` (a unique id).  Each
+    Rows stand in a pseudo-random order that depends only on ``order`` (an id, which ``ties``
+    make unique); rows with one id stand side by side.  Each
     group is dealt into PARTS by the id's hash; a part's start is the sum of the parts before
     it, so only sums of parts, never the rows of a group, meet in one task.  NULL is a group
     like any other.  ``df`` is read twice: pass a written table.
@@ -52,7 +53,7 @@ def running_totals(df: DataFrame, group: list[str], order: str, amount: Column,
     same = F.col("_part") == F.col("_p")
     for i, c in enumerate(group):
         same &= F.col(c).eqNullSafe(F.col(f"_g{i}"))
-    before = Window.partitionBy(*keys, "_part").orderBy(F.xxhash64(order, F.lit(1)), order).rowsBetween(
+    before = Window.partitionBy(*keys, "_part").orderBy(F.xxhash64(order, F.lit(1)), order, *ties).rowsBetween(
         Window.unboundedPreceding, -1)
     inside = rows.withColumn("_before", F.coalesce(F.sum("_amount").over(before), F.lit(0)))
     return inside.join(starts, same).select(*df.columns, (F.col("_start") + F.col("_before")).alias(total))

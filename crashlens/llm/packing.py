@@ -7,6 +7,8 @@ bucket, batches take as many texts as the token budget holds at the bucket's len
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,25 +61,35 @@ def length_buckets(histogram: list[tuple[int, int]], buckets: int) -> list[int]:
     return found[::-1]
 
 
-def pack_documents(documents: DataFrame, length: Column | None = None, *, buckets: int = BUCKETS,
+def pack_documents(documents: DataFrame, length: Column | None = None, *, draw: str | None = None, buckets: int = BUCKETS,
                    batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Give every document a length bucket, a batch and a row in the batch.
 
     ``length`` is the number of tokens of a row's text, its words unless stated.  Returns
     doc_id, length, padded_length (the bucket's), bucket, batch (gapless from 0 in its
-    bucket) and batch_row.  A batch has batch_tokens // padded_length rows; a text longer
-    than the budget is a batch of its own and is not cut.  A NULL or empty text has length 0
-    and takes one token's room.  Repeated rows each get a place.  An empty table gives no rows.
+    bucket) and batch_row.  A batch has at most batch_tokens // padded_length rows, and all of a
+    bucket are nearly equally full; a text longer than the budget is a batch of its own and is
+    not cut.  A bucket's documents are dealt to its batches in turn, so rows with the same
+    doc_id go to different batches while there are enough.
+
+    Name in ``draw`` a column that numbers the rows uniquely where documents are repeated on
+    purpose; it is returned as well.  A NULL or empty text has length 0 and takes one token's
+    room.  Repeated rows each get a place.  An empty table gives no rows.
     """
-    rows = kept(documents.select("doc_id", (word_count("text") if length is None else length).cast("long").alias("length")))
+    ids = ["doc_id", *([draw] if draw else [])]
+    rows = kept(documents.select(*ids, (word_count("text") if length is None else length).cast("long").alias("length")))
     counts = rows.groupBy(F.greatest("length", F.lit(1)).alias("length")).count()
-    ends = length_buckets(sorted((r["length"], r["count"]) for r in counts.toLocalIterator()), buckets) or [1]
-    edges = F.array(*(F.lit(end).cast("long") for end in ends))
+    histogram = sorted((r["length"], r["count"]) for r in counts.toLocalIterator())
+    ends = length_buckets(histogram, buckets) or [1]
+    texts = [0] * len(ends)
+    for size, count in histogram:
+        texts[bisect_left(ends, size)] += count
+    batches = [max(1, -(-n // max(1, batch_tokens // end))) for n, end in zip(texts, ends, strict=True)]
+    edges, of_bucket = (F.array(*(F.lit(value).cast("long") for value in values)) for values in (ends, batches))
     bucketed = rows.withColumn("bucket", F.size(F.filter(edges, lambda end: end < F.col("length"))))
-    per_batch = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("padded_length")))
     return (
-        running_totals(bucketed, ["bucket"], "doc_id", F.lit(1), "place")
-        .withColumn("padded_length", edges[F.col("bucket")])
-        .select("doc_id", "length", "padded_length", "bucket",
-                F.floor(F.col("place") / per_batch).alias("batch"), (F.col("place") % per_batch).alias("batch_row"))
+        running_totals(bucketed, ["bucket"], "doc_id", F.lit(1), "place", tuple(ids[1:]))
+        .withColumns({"padded_length": edges[F.col("bucket")], "batches": of_bucket[F.col("bucket")]})
+        .select(*ids, "length", "padded_length", "bucket", (F.col("place") % F.col("batches")).alias("batch"),
+                F.floor(F.col("place") / F.col("batches")).alias("batch_row"))
     )
