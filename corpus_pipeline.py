@@ -4,14 +4,20 @@ Toxic documents go, one document of each near-duplicate group stays, secrets are
 sources are mixed to their target weights, and what is left is packed into batches.  Each
 stage's result is written as Parquet to the shared checkpoint folder and read by the next,
 so a lost executor costs no earlier stage.
+
+A NULL text counts as an empty one; all documents without words are one group of duplicates.
+Of repeated rows one stays.  Documents without doc_id are never taken for duplicates.  An empty
+table gives no batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.llm import mixing, near_dedup, packing, secrets, toxicity
 from crashlens.llm.jobs import held_out
+from crashlens.llm.numbering import written
 from crashlens.session import scratch_path
 
 
@@ -37,8 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The batch and row of every document."""
-    return packing.pack_documents(docs)
+    """The batches, with their texts.
+
+    The mix may take a document several times, the last time cut short.  Each time is a ``draw``
+    with a number of its own, and the draws of one document go to different batches."""
+    draws = written(docs.withColumn("draw", F.monotonically_increasing_id()).select("draw", "doc_id", "text"), "draws")
+    places = packing.pack_documents(draws, draw="draw").drop("doc_id")
+    return draws.join(places, "draw")
 
 
 STAGES = [
