@@ -61,19 +61,20 @@ def length_buckets(histogram: list[tuple[int, int]], buckets: int) -> list[int]:
     return found[::-1]
 
 
-def pack_documents(documents: DataFrame, length: Column | None = None, *, draw: str | None = None, buckets: int = BUCKETS,
-                   batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+def pack_documents(documents: DataFrame, length: Column | None = None, *, draw: str | None = None, draws: int = 1,
+                   buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """Give every document a length bucket, a batch and a row in the batch.
 
     ``length`` is the number of tokens of a row's text, its words unless stated.  Returns
     doc_id, length, padded_length (the bucket's), bucket, batch (gapless from 0 in its
     bucket) and batch_row.  A batch has at most batch_tokens // padded_length rows, and all of a
     bucket are nearly equally full; a text longer than the budget is a batch of its own and is
-    not cut.  A bucket's documents are dealt to its batches in turn, so rows with the same
-    doc_id go to different batches while there are enough.
+    not cut.
 
-    Name in ``draw`` a column that numbers the rows uniquely where documents are repeated on
-    purpose; it is returned as well.  A NULL or empty text has length 0 and takes one token's
+    Where documents are repeated on purpose, name in ``draw`` a column that numbers the rows
+    uniquely, which is returned as well, and in ``draws`` how often one occurs at most.  A
+    bucket's documents are dealt to its batches in turn, at least ``draws`` of them, so rows
+    with the same doc_id never share a batch.  A NULL or empty text has length 0 and takes one token's
     room.  Repeated rows each get a place.  An empty table gives no rows.
     """
     ids = ["doc_id", *([draw] if draw else [])]
@@ -84,7 +85,7 @@ def pack_documents(documents: DataFrame, length: Column | None = None, *, draw:
     texts = [0] * len(ends)
     for size, count in histogram:
         texts[bisect_left(ends, size)] += count
-    batches = [max(1, -(-n // max(1, batch_tokens // end))) for n, end in zip(texts, ends, strict=True)]
+    batches = [max(draws, -(-n // max(1, batch_tokens // end))) for n, end in zip(texts, ends, strict=True)]
     edges, of_bucket = (F.array(*(F.lit(value).cast("long") for value in values)) for values in (ends, batches))
     bucketed = rows.withColumn("bucket", F.size(F.filter(edges, lambda end: end < F.col("length"))))
     return (
