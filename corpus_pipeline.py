@@ -48,7 +48,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The mix may take a document several times, the last time cut short.  Each time is a ``draw``
     with a number of its own, and the draws of one document go to different batches."""
     draws = written(docs.withColumn("draw", F.monotonically_increasing_id()).select("draw", "doc_id", "text"), "draws")
-    places = packing.pack_documents(draws, draw="draw").drop("doc_id")
+    places = packing.pack_documents(draws, draw="draw", draws=mixing.MOST_PASSES).drop("doc_id")
     return draws.join(places, "draw")
 
 
