@@ -25,7 +25,9 @@ from crashlens.plans import (
     lags,
     patterns,
     profiles,
+    projection,
     readings,
+    release,
     safety,
     steps,
     trends,
@@ -122,6 +124,7 @@ unit_count_reconciliation = _job(safety.unit_count_reconciliation, "units", "pri
 
 crash_severity_by_unit_count = _job(trends.crash_severity_by_unit_count, "units")
 monthly_casualty_trend = _job(trends.monthly_casualty_trend, "units")
+late_death_projection = _job(projection.late_death_projection, "units")
 restraint_use_by_seat_position = _job(trends.restraint_use_by_seat_position, "primary_person")
 adjusted_injury_odds = _job(trends.adjusted_injury_odds, "primary_person")
 
@@ -177,6 +180,13 @@ def clean_person_vehicles(spark: SparkSession, tables_dir: str, target: str | No
         target or scratch_path(spark, "clean_person_vehicles"), set_aside or scratch_path(spark, "people_without_unit"))
 
 
+def deidentified_person_release(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the person table made fit for publication to ``target`` (default: a new folder
+    under the checkpoint folder) and return it read back."""
+    return release.write_person_release(
+        _t(spark, tables_dir, "primary_person"), target or scratch_path(spark, "person_release"))
+
+
 # ----- approximate answers -----
 
 approx_distinct_hit_and_run_vins = _job(approximate.approx_distinct_hit_and_run_vins, "units", "primary_person")
