@@ -1,6 +1,6 @@
 """Toxicity scores learned by weak supervision.
 
-Many noisy voters look at a bounded sample of labelled texts: a seed lexicon, patterns of
+Many noisy voters look at a bounded sample of labelled texts: a seed lexicon, words and
 word beginnings that are typical of toxic texts in any language, and the annotators'
 labels.  A generative label model (expectation maximisation) estimates how often each
 voter fires on toxic and on clean texts and how far voters repeat each other, and gives
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.labelled import labelled_sample
 from crashlens.llm.numbering import kept
-from crashlens.llm.words import SLICE_BYTES, Texts, sliced, texts_of
+from crashlens.llm.words import SLICE_BYTES, Texts, sliced, span_hashes, texts_of
 
 # English words of abuse that start the vote before any label is seen.
 SEED_LEXICON = (
@@ -32,13 +32,12 @@ SEED_LEXICON = (
     "vermin", "worthless",
 )
 SAMPLE = 12_000  # labelled texts that the model is fitted on, at most
-SAMPLE_TEXT_BYTES = 100_000  # longer texts aren't drawn for fitting; scoring reads every text whole
 VOTERS = 200
 FEATURES = 4_096
-LENGTHS = (4, 5, 6, 7, 8)  # bytes of a word's beginning that make a pattern
+WHOLE = 0
+LENGTHS = (WHOLE, 4, 5, 6, 7, 8)  # letters of a word's beginning that make a pattern
 SCORE_SCHEMA = "doc_id long, score double, predicted int"
 
-_MASKS = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=np.uint64)
 # What a character is to words: it parts them, it belongs to one, or a word may begin at it
 # whatever stands before.
 _BREAK, _LETTER, _ANYWHERE = range(3)
@@ -84,31 +83,31 @@ def _kind_of_bytes(buf: np.ndarray) -> np.ndarray:
     return out
 
 
-def _beginnings(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The first eight bytes of each word as one number, zero after its end; its row.
+def word_patterns(texts: Texts) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """The row of each word, and for each of LENGTHS the hashes and rows of the patterns found.
 
-    A word is a run of letters.  In scripts without word spaces one begins at every character.
+    A word is a run of letters, and its patterns are its first letters and the whole word.  In
+    scripts without word spaces one begins at every character: the character itself stands for
+    the whole word, and other patterns have half as many characters.
     """
     n = len(texts.buf)
     kind = _kind_of_bytes(texts.buf)
     edge = np.ones(n + 1, dtype=bool)
     edge[1:-1] = kind[1:] != kind[:-1]
     edge[texts.offsets] = True
-    starts = np.flatnonzero((kind == _LETTER) & edge[:-1] | (kind == _ANYWHERE) & (texts.buf & 0xC0 != 0x80))
+    heads = np.flatnonzero(np.append(texts.buf & 0xC0 != 0x80, True))  # where characters begin, and the end
+    starts = heads[:-1][(kind[heads[:-1]] == _LETTER) & edge[heads[:-1]] | (kind[heads[:-1]] == _ANYWHERE)]
+    letters = kind[starts] == _LETTER
     edges = np.flatnonzero(edge)
     ends = edges[np.searchsorted(edges, starts, side="right")]
-    padded = np.concatenate([texts.buf, np.zeros(8, np.uint8)])
-    packed = np.zeros(len(starts), dtype=np.uint64)
-    for k in range(8):
-        packed |= padded[starts + k].astype(np.uint64) << np.uint64(8 * k)
+    first, last = np.searchsorted(heads, starts), np.searchsorted(heads, ends)
     row = np.searchsorted(texts.offsets, starts, side="right") - 1
-    return packed & _MASKS[np.minimum(ends - starts, 8)], row
-
-
-def _pattern(packed: np.ndarray, length: int) -> np.ndarray:
-    """The pattern of ``length`` bytes of each word; shorter words count as a whole at eight."""
-    cut = packed & _MASKS[length]
-    return cut if length == 8 else np.where(packed >> np.uint64(8 * (length - 1)) != 0, cut, np.uint64(0))
+    found = {WHOLE: (span_hashes(texts.buf, starts, np.where(letters, ends, heads[np.minimum(first + 1, len(heads) - 1)])), row)}
+    for length in LENGTHS[1:]:
+        stop = first + np.where(letters, length, length // 2)
+        fits = np.flatnonzero((stop <= last) & (letters | (length % 2 == 0)))
+        found[length] = span_hashes(texts.buf, starts[fits], heads[stop[fits]]), row[fits]
+    return row, found
 
 
 @dataclass
@@ -123,16 +122,16 @@ class Model:
 
     def counts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(row, slot, occurrences) of the patterns found, and the words per row."""
-        packed, row = _beginnings(texts)
+        words, patterns = word_patterns(texts)
         found = []
         for length, known in self.patterns.items():
-            values = _pattern(packed, length)
+            values, row = patterns[length]
             at = np.minimum(np.searchsorted(known, values), len(known) - 1)
             hit = np.flatnonzero(known[at] == values)
             found.append(row[hit] * len(self.weights) + self.slots[length][at[hit]])
         pairs, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
         width = max(1, len(self.weights))
-        return pairs // width, pairs % width, n, np.bincount(row, minlength=texts.rows)
+        return pairs // width, pairs % width, n, np.bincount(words, minlength=texts.rows)
 
     def score(self, texts: Texts) -> np.ndarray:
         row, slot, n, words = self.counts(texts)
@@ -150,19 +149,19 @@ def _model_of(chosen: list[tuple[int, int]]) -> Model:
 
 
 def _seed_patterns() -> list[tuple[int, int]]:
-    return [(8, int.from_bytes(w.encode()[:8], "little")) for w in SEED_LEXICON]
+    values, _ = word_patterns(texts_of(pa.array(SEED_LEXICON)))[1][WHOLE]
+    return [(WHOLE, int(value)) for value in values]
 
 
 def _pattern_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per word pattern of a slice: the texts that have it, and how many of them are toxic."""
     for batch in sliced(batches):
-        packed, row = _beginnings(texts_of(batch.column("text")))
         toxic = batch.column("label").to_numpy() == 1
-        for length in LENGTHS:
-            order = np.lexsort((row, values := _pattern(packed, length)))
+        for length, (values, row) in word_patterns(texts_of(batch.column("text")))[1].items():
+            order = np.lexsort((row, values))
             v, r = values[order], row[order]
-            new = v != 0
-            new[1:] &= (v[1:] != v[:-1]) | (r[1:] != r[:-1])
+            new = np.ones(len(v), dtype=bool)
+            new[1:] = (v[1:] != v[:-1]) | (r[1:] != r[:-1])
             known, at = np.unique(v[new], return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(known), length, np.int32)), pa.array(known.view(np.int64)),
@@ -245,8 +244,7 @@ def toxicity_model(documents: DataFrame, labels: DataFrame, where=None) -> Model
     The texts stay on the executors: the driver gets the chosen patterns, and which of them
     each text has.  Without labels of both kinds, any word of the seed lexicon makes a text toxic.
     """
-    short = documents.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    sample = kept(labelled_sample(short, labels, "toxic", SAMPLE, where).select(
+    sample = kept(labelled_sample(documents, labels, "toxic", SAMPLE, where).select(
         "doc_id", F.when(F.col("label") != 0, 1).otherwise(0).alias("label"), F.lower("text").alias("text")))
     per_label = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(per_label) < 2:

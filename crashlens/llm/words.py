@@ -44,7 +44,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def span_hashes(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans [start, end), which are sorted and do not overlap."""
+    """64-bit hashes of the byte spans [start, end), sorted by start and by end."""
     per_byte, powers, inverses = _tables()
     out = np.empty(len(starts), dtype=np.uint64)
     i = 0
