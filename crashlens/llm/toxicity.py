@@ -1,11 +1,11 @@
 """Toxicity scores learned by weak supervision.
 
-Many noisy voters look at a bounded sample of labelled texts: a seed lexicon, words and
-word beginnings that are typical of toxic texts in any language, and the annotators'
-labels.  A generative label model (expectation maximisation) estimates how often each
+Many noisy voters look at a bounded sample of labelled texts: a seed lexicon, and words and
+word beginnings that are typical of toxic texts in any language.  A generative label model
+(expectation maximisation, calibrated by the annotators' labels) estimates how often each
 voter fires on toxic and on clean texts and how far voters repeat each other, and gives
-every text a posterior label.  A logistic classifier over word patterns learns from these
-posteriors and scores the whole corpus; it sees nothing but the text.
+every text a posterior label, whatever its annotator said.  A logistic classifier over word patterns learns from the mean
+of posterior and annotator's label, and scores the whole corpus; it sees nothing but the text.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ SEED_LEXICON = (
 )
 SAMPLE = 12_000  # labelled texts that the model is fitted on, at most
 VOTERS = 200
+SAME_VOTE = 0.7  # voters with a higher correlation share a vote
 FEATURES = 4_096
 WHOLE = 0
 LENGTHS = (WHOLE, 4, 5, 6, 7, 8)  # letters of a word's beginning that make a pattern
@@ -184,29 +185,28 @@ def _typical_patterns(sample: DataFrame, toxic: int, clean: int) -> list[tuple[i
     return [(r["length"], r["pattern"] % (1 << 64)) for r in found.collect()]
 
 
-def posterior_labels(votes: np.ndarray, answers: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> np.ndarray:
     """The generative label model: each text's chance to be toxic, from 0/1 votes (texts x voters).
 
-    A 0 means clean where ``answers`` is set for the voter; other voters only abstain.
-    Expectation maximisation from ``start`` estimates each voter's firing rate on toxic and
-    on clean texts.  Voters that fire together beyond what the class explains share one
-    vote: each one's evidence is divided by the sum of its correlations within the classes
-    (voters that answer both ways are taken as independent of the others).
+    Expectation maximisation estimates how often each voter fires on toxic and on clean texts.
+    Both rates are taken half from ``start``, such as the annotators' labels, and half from the
+    posteriors, which keeps them on the class that is meant; a text's own label has no vote on it.
+    Voters that nearly always fire together, such as the beginnings of one word, share one vote:
+    each one's evidence is divided by the sum of its correlations above SAME_VOTE, taken within
+    the classes.
     """
-    chance = np.clip(start.astype(float), 0.02, 0.98)
+    chance = start = np.clip(start.astype(float), 0.02, 0.98)
     for _ in range(rounds):
-        rate1 = (chance @ votes + 0.5) / (chance.sum() + 1)
-        rate0 = ((1 - chance) @ votes + 0.05) / ((1 - chance).sum() + 1)
-        rest = votes - np.outer(chance, rate1) - np.outer(1 - chance, rate0)
+        toxic = (start + chance) / 2
+        rate1 = (toxic @ votes + 0.5) / (toxic.sum() + 1)
+        rate0 = ((1 - toxic) @ votes + 0.05) / ((1 - toxic).sum() + 1)
+        rest = votes - np.outer(toxic, rate1) - np.outer(1 - toxic, rate0)
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-        together = np.abs((rest.T @ rest) / np.outer(spread, spread)).clip(0, 1)
-        together[answers], together[:, answers] = 0, 0
+        together = (rest.T @ rest) / np.outer(spread, spread)
         np.fill_diagonal(together, 1)
-        share = 1 / np.where(together > 0.1, together, 0).sum(axis=0)
-        yes = np.log(rate1 / rate0) * share
-        no = np.where(answers, np.log((1 - rate1) / (1 - rate0)), 0.0) * share
-        prior = np.log(chance.mean() / (1 - chance.mean()))
-        logit = prior + votes @ yes + (1 - votes) @ no
+        share = 1 / np.where(together > SAME_VOTE, together, 0).sum(axis=0)
+        yes, no = np.log(rate1 / rate0) * share, np.log((1 - rate1) / (1 - rate0)) * share
+        logit = np.log(toxic.mean() / (1 - toxic.mean())) + votes @ yes + (1 - votes) @ no
         chance = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return chance
 
@@ -217,12 +217,11 @@ def fit(model: Model, texts: pa.Table) -> None:
     row = np.repeat(np.arange(len(toxic)), pc.list_value_length(texts["slots"]).to_numpy())
     slot, n = (np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy() for c in texts[name].chunks)])
                for name in ("slots", "occurrences"))
-    votes = np.zeros((len(toxic), VOTERS + 1))
+    votes = np.zeros((len(toxic), VOTERS))
     voter = slot < VOTERS
     votes[row[voter], slot[voter]] = 1
-    votes[:, -1] = toxic  # the annotators
-    answers = np.arange(votes.shape[1]) == votes.shape[1] - 1
-    target = posterior_labels(votes, answers, toxic)
+    # a text whose annotator and posterior disagree teaches little
+    target = (posterior_labels(votes, toxic) + toxic) / 2
 
     # logistic regression on the posteriors: Adam over the sparse pattern counts
     x, size, width = np.log1p(n), np.log1p(words) / 10, len(model.weights)
