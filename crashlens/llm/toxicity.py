@@ -4,8 +4,9 @@ Many noisy voters look at a bounded sample of labelled texts: a seed lexicon, an
 word beginnings that are typical of toxic texts in any language.  A generative label model
 (expectation maximisation, calibrated by the annotators' labels) estimates how often each
 voter fires on toxic and on clean texts and how far voters repeat each other, and gives
-every text a posterior label, whatever its annotator said.  A logistic classifier over word patterns learns from the mean
-of posterior and annotator's label, and scores the whole corpus; it sees nothing but the text.
+every text a posterior label, whatever its annotator said.  A logistic classifier over word
+patterns learns from the mean of posterior and annotator's label, and scores the whole corpus;
+it sees nothing but the text.
 """
 
 from __future__ import annotations
