@@ -3,6 +3,8 @@
 The state holds one report per unit.  When a later report arrives, the unit's old figures are
 taken back and the new ones added, also if the vehicle's make was amended; older reports and
 copies change nothing.  State is never dropped, since a report may be amended years later.
+The units of a range of crash numbers share one entry of the state, so a micro-batch costs one
+call per range that it touches, not one per unit.
 
 Each micro-batch adds its corrections up per make and writes them to a folder of its own, so
 the answer is the sum of few small rows.  A batch that is repeated after a failure writes the
@@ -11,6 +13,7 @@ same folder again, and no unit is lost or counted twice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,51 +22,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from crashlens.schema import UNIT_KEY
 from crashlens.streaming.running import read_report_stream
 
-_REPORT = "at long, deaths int, injuries int, make string"
+RANGE_CRASHES = 1000
+_REPORTS = "reports string"  # JSON: a list per unit, with the columns of _REPORT
+_REPORT = ("crash", "unit", "at", "deaths", "injuries", "make")
 _CORRECTION = "VEH_MAKE_ID string, units long, deaths long, injuries long"
 MEASURES = ("units", "deaths", "injuries")
 
 
+def _rank(report: tuple) -> tuple:
+    """A report with a larger rank replaces another: received later, or at the same time with
+    more deaths, then more injuries (NULL below any number)."""
+    return tuple((value is not None, value or 0) for value in report[:3])
+
+
 def _later(new: tuple, old: tuple | None) -> bool:
-    """Whether a report replaces another: received later, or at the same time with more deaths,
-    then more injuries (NULL below any number), then the make that comes first (NULL last)."""
+    """Whether a report replaces another; of equal ranks, the make that comes first wins (NULL last)."""
     if old is None:
         return True
-    rank_new, rank_old = ((at, deaths is not None, deaths or 0, injuries is not None, injuries or 0)
-                          for at, deaths, injuries, _ in (new, old))
-    if rank_new != rank_old:
-        return rank_new > rank_old
+    if new[:3] != old[:3]:
+        return _rank(new) > _rank(old)
     return new[3] is not None and (old[3] is None or new[3] < old[3])
 
 
-def _corrections(key: tuple, reports: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a unit's arriving reports change in the totals of its make, or makes."""
-    known = state.getOption
-    best = known
-    for frame in reports:
-        for row in zip(frame["at"], frame["deaths"], frame["injuries"], frame["make"], strict=True):
-            report = tuple(None if pd.isna(value) else value for value in row)
-            if _later(report, best):
-                best = report
-    if best == known:
+def _numbers(column: pd.Series) -> list[int | None]:
+    return [None if pd.isna(value) else int(value) for value in column.tolist()] if column.hasnans else column.tolist()
+
+
+def _corrections(key: tuple, arriving: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the arriving reports of a range of crashes change in the totals of their makes."""
+    latest = {(crash, unit): tuple(report) for crash, unit, *report in json.loads(state.get[0])} if state.exists else {}
+    replaced: dict[tuple, tuple | None] = {}
+    for frame in arriving:
+        numbers = [_numbers(frame[name]) for name in _REPORT[:-1]]
+        for crash, unit, *report in zip(*numbers, frame["make"].tolist(), strict=True):
+            known = latest.get((crash, unit))
+            if _later(tuple(report), known):
+                replaced.setdefault((crash, unit), known)
+                latest[crash, unit] = tuple(report)
+    if not replaced:
         return
-    state.update(best)
-    changes = [(best[3], 1, best[1] or 0, best[2] or 0)]
-    if known:
-        changes.append((known[3], -1, -(known[1] or 0), -(known[2] or 0)))
-    yield pd.DataFrame(changes, columns=["VEH_MAKE_ID", *MEASURES])
+    state.update((json.dumps([(*unit, *report) for unit, report in latest.items()]),))
+    changes: dict[str | None, list[int]] = {}
+    for unit, before in replaced.items():
+        for report, sign in ((latest[unit], 1), (before, -1)):
+            if report:
+                sums = changes.setdefault(report[3], [0, 0, 0])
+                for i, value in enumerate((1, report[1] or 0, report[2] or 0)):
+                    sums[i] += sign * value
+    yield pd.DataFrame([(make, *sums) for make, sums in changes.items()], columns=["VEH_MAKE_ID", *MEASURES])
 
 
 def casualty_corrections(units: DataFrame) -> DataFrame:
     """The stream of changes to the totals per make that a stream of units rows brings."""
     reports = units.select(
-        *UNIT_KEY, F.unix_micros("RPT_TS").alias("at"), F.col("DEATH_CNT").cast("long").alias("deaths"),
+        F.floor(F.col("CRASH_ID") / RANGE_CRASHES).alias("crash_range"), F.pmod("CRASH_ID", F.lit(RANGE_CRASHES)).alias("crash"),
+        F.col("UNIT_NBR").alias("unit"), F.unix_micros("RPT_TS").alias("at"), F.col("DEATH_CNT").cast("long").alias("deaths"),
         F.col("TOT_INJRY_CNT").cast("long").alias("injuries"), F.col("VEH_MAKE_ID").alias("make"))
-    return reports.groupBy(*UNIT_KEY).applyInPandasWithState(
-        _corrections, _CORRECTION, _REPORT, "append", GroupStateTimeout.NoTimeout)
+    return reports.groupBy("crash_range").applyInPandasWithState(
+        _corrections, _CORRECTION, _REPORTS, "append", GroupStateTimeout.NoTimeout)
 
 
 def start_corrected_casualties(spark: SparkSession, landing: str, target: str, checkpoint: str, *, once: bool = True,

@@ -92,6 +92,17 @@ def test_amended_reports_take_old_figures_back(spark, tmp_path):
     assert as_bag(corrected_casualties(spark, out).collect()) == as_bag(expected[-1])
 
 
+def test_units_of_a_crash_range_share_one_state_entry(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for deaths in (0, 1):
+        spark.range(5000, 5400).select(
+            F.col("id").alias("CRASH_ID"), F.lit(1).alias("UNIT_NBR"), F.lit("A").alias("VEH_MAKE_ID"), F.lit(None).cast("int").alias("TOT_INJRY_CNT"),
+            F.when(F.col("id") % 4 == 0, deaths).alias("DEATH_CNT"), F.timestamp_seconds(F.lit(deaths)).alias("RPT_TS")).write.mode("append").parquet(landing)
+        query = start_corrected_casualties(spark, landing, out, ckpt)
+        assert query.recentProgress[0].stateOperators[0].numRowsTotal == 1
+        assert as_bag(corrected_casualties(spark, out).collect()) == [("A", 400, 100 * deaths, 0)]
+
+
 def test_pairs_come_once_whichever_side_is_first(spark, odd, tmp_path):
     units = load_table(spark, odd, "units").where("CRASH_ID % 8 = 0")
     people = load_table(spark, odd, "primary_person").where("CRASH_ID % 8 = 0")
