@@ -29,19 +29,25 @@ def check_digit(vin: Column) -> Column:
     return F.when(rest == 10, "X").otherwise(rest.cast("string"))
 
 
+def _without_place(vin: str) -> Column:
+    """The VIN without the character at ``position``."""
+    return F.concat(F.substring(vin, 1, F.col("position") - 1), F.substring(vin, F.col("position") + 1, VIN_LENGTH))
+
+
 def vin_typing_errors(vehicles: DataFrame, vin: str = "VIN") -> DataFrame:
     """Pairs of real VINs that differ in exactly one character, the ``position`` where they do,
     and the one that is likely right: the only one with a valid check digit, else NULL.
 
     Every VIN is listed under each of the 17 texts that are left when one character is taken
     out.  VINs that meet there differ in that character alone, so at most 33 can meet, however
-    many vehicles there are.  Repeated VINs count once."""
+    many vehicles there are.  The texts meet by their hash and are compared afterwards.
+    Repeated VINs count once."""
     vins = vehicles.where(is_real_vin(vin)).select(F.col(vin).alias("vin")).distinct()
-    rest = F.concat(F.substring("vin", 1, F.col("position") - 1), F.expr("substring(vin, position + 1)"))
-    listed = vins.select("vin", F.explode(F.sequence(F.lit(1), F.lit(VIN_LENGTH))).alias("position")).select("vin", "position", rest.alias("rest"))
-    met = listed.groupBy("position", "rest").agg(F.array_sort(F.collect_list("vin")).alias("vins")).where(F.size("vins") > 1)
-    first = met.select("position", "vins", F.posexplode("vins").alias("place", "vin_a"))
-    pairs = first.select("position", "vin_a", F.explode(F.expr("slice(vins, place + 2, size(vins))")).alias("vin_b"))
+    places = vins.select("vin", F.explode(F.sequence(F.lit(1), F.lit(VIN_LENGTH))).alias("position"))
+    listed = places.select("vin", "position", F.xxhash64("position", _without_place("vin")).alias("rest"))
+    other = listed.withColumnRenamed("vin", "vin_b").hint("merge")  # 17 times as large as Spark takes it for
+    pairs = listed.withColumnRenamed("vin", "vin_a").join(other, ["position", "rest"]).where(
+        (F.col("vin_a") < F.col("vin_b")) & (_without_place("vin_a") == _without_place("vin_b")))
     valid_a, valid_b = (F.substring(name, CHECK_PLACE, 1) == check_digit(F.col(name)) for name in ("vin_a", "vin_b"))
     likely = F.when(valid_a & ~valid_b, F.col("vin_a")).when(valid_b & ~valid_a, F.col("vin_b"))
     return pairs.select("vin_a", "vin_b", "position", likely.alias("likely_vin"))

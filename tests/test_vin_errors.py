@@ -13,6 +13,12 @@ def plain_check_digit(vin: str) -> str:
     return "X" if rest == 10 else str(rest)
 
 
+def test_vins_are_not_gathered_in_lists(spark):
+    vins = spark.createDataFrame([("1M8GDM9AXKP042788",)], "VIN string")
+    plan = vin_typing_errors(vins)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "collect_list" not in plan
+
+
 def test_known_check_digits(spark):
     vins = ["1M8GDM9AXKP042788", "11111111111111111"]
     got = spark.createDataFrame([(v,) for v in vins], "vin string").select(check_digit(F.col("vin"))).collect()
