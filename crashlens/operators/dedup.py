@@ -19,14 +19,12 @@ def latest_rows(df: DataFrame, keys: list[str], ts: str) -> DataFrame:
     Keys and times compare NULL-safely, so no key is lost.  The latest time per key comes
     from the key and time columns alone, and a semi-join drops older rows before whole rows
     are compared, so a key with very many rows is neither gathered into one task nor sorted.
+    Key and time are joined as one struct, whose NULL fields are equal; rows dealt out by it
+    are compared where they are, so whole rows are shuffled once.
     """
-    latest = df.groupBy(*keys).agg(F.max(ts).alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_latest")
-    cond = reduce(
-        lambda a, b: a & b,
-        [df[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys] + [df[ts].eqNullSafe(latest["_latest"])],
-    )
-    return df.join(latest, cond, "left_semi").distinct()
+    latest = df.groupBy(*keys).agg(F.max(ts).alias("_latest")).select(F.struct(*keys, F.col("_latest").alias(ts)).alias("_last_report"))
+    rows = df.withColumn("_report", F.struct(*keys, ts))
+    return rows.join(latest, F.col("_report") == F.col("_last_report"), "left_semi").distinct().drop("_report")
 
 
 def fold_latest_rows(merged: DataFrame, arriving: DataFrame, keys: list[str], ts: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.functions import one_spelling
 from crashlens.plans.vehicles import merge_latest_unit_reports
 from crashlens.schema import NOT_AVAILABLE, UNIT_KEY
+from crashlens.session import scratch_path
 
 PERSON_COLUMNS = [
     "PRSN_NBR", "PRSN_TYPE_ID", "PRSN_OCCPNT_POS_ID", "PRSN_REST_ID", "PRSN_INJRY_SEV_ID", "PRSN_AGE",
@@ -25,7 +26,8 @@ VEHICLE_COLUMNS = [
 def clean_person_vehicles(primary_person: DataFrame, units: DataFrame) -> DataFrame:
     """One row per distinct person row and latest report of its unit, every text cleaned:
     one spelling per label, and NULL for empty text, NA and UNKNOWN."""
-    people = primary_person.distinct().select(*UNIT_KEY, *PERSON_COLUMNS, F.col("DEATH_CNT").alias("PRSN_DEATH_CNT"))
+    # Dealt out by unit, copies are found and units joined without another shuffle.
+    people = primary_person.repartition(*UNIT_KEY).distinct().select(*UNIT_KEY, *PERSON_COLUMNS, F.col("DEATH_CNT").alias("PRSN_DEATH_CNT"))
     latest = merge_latest_unit_reports(units).select(*UNIT_KEY, *VEHICLE_COLUMNS, F.col("DEATH_CNT").alias("UNIT_DEATH_CNT"))
     pairs = people.join(latest, UNIT_KEY)
 
@@ -37,8 +39,16 @@ def clean_person_vehicles(primary_person: DataFrame, units: DataFrame) -> DataFr
 
 
 def people_without_unit(primary_person: DataFrame, units: DataFrame) -> DataFrame:
-    """Distinct person rows, unchanged, whose unit has no units row."""
-    return primary_person.join(units.select(*UNIT_KEY), UNIT_KEY, "left_anti").select(*primary_person.columns).distinct()
+    """Distinct person rows, unchanged, whose unit has no units row.
+
+    The missing units, few as a rule, are found from the keys alone and written first; Spark
+    then knows their size and need not shuffle all people to pick theirs."""
+    spark = primary_person.sparkSession
+    path = scratch_path(spark, "missing-units")
+    primary_person.select(*UNIT_KEY).distinct().join(units.select(*UNIT_KEY), UNIT_KEY, "left_anti").write.parquet(path)
+    missing = spark.read.parquet(path)
+    same_unit = [primary_person[key].eqNullSafe(missing[key]) for key in UNIT_KEY]
+    return primary_person.join(missing, same_unit, "left_semi").distinct()
 
 
 def write_clean_person_vehicles(primary_person: DataFrame, units: DataFrame, target: str, set_aside: str) -> DataFrame:

@@ -178,3 +178,15 @@ def test_folding_deliveries_equals_merging_everything(spark, odd):
     merged = fold_latest_rows(merged, second, keys, "RPT_TS")
     merged = fold_latest_rows(merged, third, keys, "RPT_TS")
     assert as_bag(merged.collect()) == as_bag(latest_rows(units, keys, "RPT_TS").collect())
+
+
+def test_latest_rows_shuffles_whole_rows_once(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (None, 3, "c"), (None, None, "d"), (2, None, "e")], "k int, ts int, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = latest_rows(rows, ["k"], "ts")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 3  # whole rows once; keys with their times twice
+        assert sorted(map(str, map(tuple, got.collect()))) == ["(1, 2, 'b')", "(2, None, 'e')", "(None, 3, 'c')"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
