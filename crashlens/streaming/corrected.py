@@ -46,7 +46,8 @@ def _later(new: tuple, old: tuple | None) -> bool:
     return new[3] is not None and (old[3] is None or new[3] < old[3])
 
 
-def _numbers(column: pd.Series) -> list[int | None]:
+def whole_numbers(column: pd.Series) -> list[int | None]:
+    """A column's values as Python numbers, None for NULL."""
     return [None if pd.isna(value) else int(value) for value in column.tolist()] if column.hasnans else column.tolist()
 
 
@@ -55,7 +56,7 @@ def _corrections(key: tuple, arriving: Iterator[pd.DataFrame], state: GroupState
     latest = {(crash, unit): tuple(report) for crash, unit, *report in json.loads(state.get[0])} if state.exists else {}
     replaced: dict[tuple, tuple | None] = {}
     for frame in arriving:
-        numbers = [_numbers(frame[name]) for name in _REPORT[:-1]]
+        numbers = [whole_numbers(frame[name]) for name in _REPORT[:-1]]
         for crash, unit, *report in zip(*numbers, frame["make"].tolist(), strict=True):
             known = latest.get((crash, unit))
             if _later(tuple(report), known):

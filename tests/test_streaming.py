@@ -119,6 +119,22 @@ def test_pairs_come_once_whichever_side_is_first(spark, odd, tmp_path):
     assert as_bag(spark.read.parquet(out).collect()) == as_bag(want.collect())
 
 
+def test_pairs_of_a_crash_range_share_one_state_entry(spark, tmp_path):
+    landings = [str(tmp_path / name) for name in ("units", "people")]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    crashes = spark.range(5000, 5300).select(F.col("id").alias("CRASH_ID"), F.lit(1).alias("UNIT_NBR"), F.timestamp_seconds("id").alias("RPT_TS"))
+    units = crashes.select("*", F.lit(None).cast("string").alias("VEH_BODY_STYL_ID"), F.lit("X").alias("VEH_MAKE_ID"))
+    swapped = crashes.select("*", F.lit("X").alias("VEH_BODY_STYL_ID"), F.lit(None).cast("string").alias("VEH_MAKE_ID"))
+    people = crashes.select("*", F.lit(None).cast("int").alias("PRSN_NBR"), F.lit("A").alias("PRSN_INJRY_SEV_ID"))
+    for left, right, pairs in [(units, people.limit(0), 0), (units.limit(0), people, 300), (swapped.union(units), people, 600)]:
+        left.write.mode("append").parquet(landings[0])
+        right.write.mode("append").parquet(landings[1])
+        query = start_unit_person_pairs(spark, *landings, out, ckpt)
+        assert [operator.numRowsTotal for operator in query.recentProgress[0].stateOperators] == [1]
+        assert spark.read.parquet(out).count() == pairs
+    assert spark.read.parquet(out).where("PRSN_NBR IS NULL AND unit_received = timestamp_seconds(CRASH_ID)").count() == 600
+
+
 def test_command_line_runs_each_job_once(spark, odd):
     from crashlens.streaming.__main__ import main
 
