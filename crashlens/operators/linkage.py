@@ -86,24 +86,42 @@ def _blocking_sets(fields: list[str], equal: np.ndarray, records: int) -> list[t
     return sets or [tuple(fields)]
 
 
-def _candidate_pairs(nodes: DataFrame, fields: list[str], sets: list[tuple[str, ...]]) -> DataFrame:
-    record = F.struct("node", *fields)
+def _pattern(levels: list[Column]) -> Column:
+    """The levels of all fields as one number, in base four."""
+    return reduce(lambda code, level: code * 4 + level, levels, F.lit(0))
+
+
+def _smallest(sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The sets that contain no other one."""
+    return [chosen for chosen in sets if not any(set(other) < set(chosen) for other in sets)]
+
+
+def _compared_pairs(nodes: DataFrame, fields: list[str], sets: list[tuple[str, ...]]) -> DataFrame:
+    """Pairs of nodes ``a`` and ``b`` that share the fields of a set, each with its ``pattern`` of agreement.
+
+    Records are first listed by the smallest sets only: a larger set finds no new pair unless the
+    block of a smaller one was too large to compare all its records.  Only those are listed again."""
+    first_sets = _smallest(sets)
     keys = F.filter(F.array(*(
-        F.when(reduce(Column.__and__, [F.col(f).isNotNull() for f in chosen]), F.xxhash64(F.lit(i), *chosen)) for i, chosen in enumerate(sets)
+        F.when(reduce(Column.__and__, [F.col(f).isNotNull() for f in chosen]), F.xxhash64(F.lit(i), *chosen)) for i, chosen in enumerate(first_sets)
     )), lambda key: key.isNotNull())
-    listed = nodes.select(record.alias("record"), F.explode(keys).alias("key"))
-    blocks = listed.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("record").alias("first")).where("size > 1").checkpoint()
+    listed = nodes.select(F.struct("node", *fields).alias("record"), F.explode(keys).alias("key"))
+    blocks = listed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
+    pattern = _pattern([compared(F.col("a")[f], F.col("b")[f]) for f in fields]).alias("pattern")
+    pair = [F.col("a")["node"].alias("a"), F.col("b")["node"].alias("b"), pattern]
     small = listed.join(blocks.where(F.col("size") <= LARGEST_BLOCK).select("key"), "key")
     pairs = small.withColumnRenamed("record", "a").join(small.withColumnRenamed("record", "b"), "key").where(
-        F.col("a")["node"] < F.col("b")["node"]).select("a", "b")
-    to_first = listed.join(blocks.where(F.col("size") > LARGEST_BLOCK), "key").where(
-        F.col("record")["node"] != F.col("first")["node"]).select(F.col("first").alias("a"), F.col("record").alias("b"))
-    return pairs.unionByName(to_first).distinct()
-
-
-def _pattern(levels: list[Column]) -> Column:
-    """The levels of all fields as one number, in base four."""
-    return reduce(lambda code, level: code * 4 + level, levels, F.lit(0))
+        F.col("a")["node"] < F.col("b")["node"]).select(*pair)
+    large = blocks.where(F.col("size") > LARGEST_BLOCK).select("key")
+    if large.isEmpty():
+        return pairs.distinct()
+    crowded = listed.join(large, "key").checkpoint()
+    firsts = crowded.groupBy("key").agg(F.min("record").alias("a"))
+    pairs = pairs.unionByName(crowded.withColumnRenamed("record", "b").join(firsts, "key").where(
+        F.col("a")["node"] != F.col("b")["node"]).select(*pair))
+    if larger := [chosen for chosen in sets if chosen not in first_sets]:
+        pairs = pairs.unionByName(_compared_pairs(crowded.select("record.*").distinct(), fields, larger))
+    return pairs.distinct()
 
 
 def link_records(records: DataFrame, record_id: str, fields: list[str], *, least_chance: float = LEAST_CHANCE) -> DataFrame:
@@ -120,9 +138,7 @@ def link_records(records: DataFrame, record_id: str, fields: list[str], *, least
     nodes = records.groupBy(*fields).agg(F.min(record_id).alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
     total = records.count()
     levels = _chance_levels(nodes, fields, total)
-    pairs = _candidate_pairs(nodes, fields, _blocking_sets(fields, levels[:, EQUAL], total))
-    pairs = pairs.select(F.col("a")["node"].alias("a"), F.col("b")["node"].alias("b"),
-                         _pattern([compared(F.col("a")[f], F.col("b")[f]) for f in fields]).alias("pattern")).checkpoint()
+    pairs = _compared_pairs(nodes, fields, _blocking_sets(fields, levels[:, EQUAL], total)).checkpoint()
     alike = _pattern([F.when(F.col(f).isNull(), MISSING).otherwise(EQUAL) for f in fields]).alias("pattern")
     copies = nodes.groupBy(alike).agg(F.sum(F.col("copies") - 1).alias("count"))
     seen = pairs.groupBy("pattern").count().unionByName(copies).groupBy("pattern").agg(F.sum("count")).collect()
@@ -130,7 +146,9 @@ def link_records(records: DataFrame, record_id: str, fields: list[str], *, least
     digits = codes[:, None] // 4 ** np.arange(len(fields))[::-1] % 4
     chances = match_chances(digits, np.array([row[1] for row in seen], dtype=float), levels, total)
     linked = [int(code) for code, chance in zip(codes, chances, strict=True) if chance >= least_chance]
-    groups = connected_components(nodes, "node", pairs.where(F.col("pattern").isin(linked)), "a", "b")
-    numbers = nodes.join(groups, "node").select(*(F.col(f).alias(f"_{f}") for f in fields), F.when(alike.isin(linked), F.col("component")).alias("_person"))
+    groups = connected_components(nodes, "node", pairs.where(F.col("pattern").isin(linked)), "a", "b").where("component != node")
+    # A record without copies that is alone or the first of its person has its own number.
+    shared = nodes.join(groups, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    numbers = shared.select(*(F.col(f).alias(f"_{f}") for f in fields), F.when(alike.isin(linked), F.coalesce("component", "node")).alias("_person"))
     same = reduce(Column.__and__, [F.col(f).eqNullSafe(F.col(f"_{f}")) for f in fields])
-    return records.join(numbers, same).select(*records.columns, F.coalesce("_person", F.col(record_id)).alias("person_no"))
+    return records.join(numbers, same, "left").select(*records.columns, F.coalesce("_person", F.col(record_id)).alias("person_no"))

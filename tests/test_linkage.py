@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from crashlens.operators.linkage import CLOSE, DIFFERENT, EQUAL, MISSING, link_records, match_chances
+from crashlens.operators.linkage import CLOSE, DIFFERENT, EQUAL, LARGEST_BLOCK, MISSING, _compared_pairs, link_records, match_chances
 
 SCHEMA = "id long, name string, town string, born string, code string, person int"
 
@@ -58,3 +58,15 @@ def test_chances_follow_from_the_comparisons():
     by_chance = np.array([[0, 0.98, 0.01, 0.01]] * 3)
     chances = match_chances(patterns, np.array([500.0, 100, 4000, 10]), by_chance, 1000)
     assert chances[0] > 0.99 and chances[1] > 0.9 and chances[2] < 0.1 and chances[3] < 0.5
+
+
+def test_only_large_blocks_are_listed_by_larger_sets(spark):
+    fields, sets = ["name", "town", "born"], [("name",), ("name", "town"), ("name", "born")]
+    few = [(i, "ann", "oslo", "1990") for i in range(3)]
+    many = [(100 + i, "eve", f"town {i // 2}", None) for i in range(LARGEST_BLOCK + 2)]  # too many of one name, two in each town
+    frame = spark.createDataFrame(few + many, "node long, name string, town string, born string")
+    got = {(r["a"], r["b"]) for r in _compared_pairs(frame, fields, sets).collect()}
+    towns = {(100 + i, 101 + i) for i in range(0, len(many), 2)}
+    assert got == {(0, 1), (0, 2), (1, 2)} | towns | {(100, 100 + i) for i in range(1, len(many))}
+    plan = _compared_pairs(frame.limit(3), fields, sets)._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(0, name" in plan and "xxhash64(1, " not in plan
