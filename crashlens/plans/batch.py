@@ -79,7 +79,7 @@ def load_inputs(spark: SparkSession, inputs: dict[str, str], fmt: str = "parquet
 
     ``fmt`` is ``parquet`` or ``csv`` (``inputs`` holds paths) or ``table`` (``inputs``
     holds catalog table names, such as a bucketed layout's tables).  Set ``multi_line`` for
-    CSV whose quoted values hold line breaks; Spark can't split such files.
+    CSV whose quoted values hold line breaks.
     """
     tables = {}
     for name in CRASH_TABLES:

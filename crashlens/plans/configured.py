@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.plans.batch import load_inputs, run_report_batch
+from crashlens.plans.batch import check_paths, load_inputs, run_report_batch
+from crashlens.sources import cut_large_files
 
 # Configuration keys: the table that each input path holds, and the answer that each output folder gets.
 INPUT_KEYS = {
@@ -55,6 +56,8 @@ def configured_report_run(spark: SparkSession, config: dict[str, str]) -> DataFr
         raise MissingKeyError(f"missing in the configuration: {', '.join(missing)}")
     inputs = {table: config[key] for key, table in INPUT_KEYS.items()}
     outputs = {answer: config[key] for key, answer in OUTPUT_KEYS.items()}
+    check_paths(inputs, outputs)
+    inputs = {table: cut_large_files(spark, path) for table, path in inputs.items()}  # once for both uses below
     reports = run_report_batch(spark, inputs, outputs, fmt="csv", multi_line=True)
     tables = load_inputs(spark, inputs, "csv", multi_line=True)
 

@@ -9,11 +9,13 @@ from crashlens.sources.csv import (
     write_csv,
     write_csv_report,
 )
+from crashlens.sources.csv_ranges import cut_large_files
 from crashlens.sources.tables import load_table, load_tables, table_path
 from crashlens.sources.views import register_views
 
 __all__ = [
     "CSV_NULL_TEXT",
+    "cut_large_files",
     "load_table",
     "load_tables",
     "read_csv_inferred",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.schema import TABLE_COLUMNS, conform
+from crashlens.sources.csv_ranges import cut_large_files
 
 # The text that stands for NULL in every CSV this library writes or reads.
 CSV_NULL_TEXT = "\\N"
@@ -61,8 +62,10 @@ def read_csv_strings(spark: SparkSession, path: str, *, multi_line: bool = False
 
     Values come back exactly as written: no trimming, no case change, leading zeros
     kept; NULL stays NULL and ``NA`` stays two letters of text.  Set ``multi_line``
-    only when values may hold line breaks, since it stops Spark splitting a file.
+    only when values may hold line breaks, since large files are then copied in smaller
+    ones first (see :func:`cut_large_files`).
     """
+    path = cut_large_files(spark, path) if multi_line else path
     read = _reader(spark, multi_line).option("inferSchema", "false").csv(path)
     return _unescaped(read) if escaped else read
 
@@ -76,6 +79,7 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = Fals
     change between deliveries.  Jobs should use :func:`read_csv_table`, which types
     columns by name.
     """
+    path = cut_large_files(spark, path) if multi_line else path
     read = _reader(spark, multi_line).option("inferSchema", "true").csv(path)
     return _unescaped(read) if escaped else read
 

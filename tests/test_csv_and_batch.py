@@ -13,6 +13,7 @@ from crash_rows import as_bag, duck
 from crashlens.plans import batch
 from crashlens.schema import MissingColumnsError
 from crashlens.sources import (
+    cut_large_files,
     load_table,
     read_csv_inferred,
     read_csv_report,
@@ -148,3 +149,22 @@ def test_inferred_scan_types_columns_from_data(spark):
     df = read_csv_inferred(spark, out)
     assert dict(df.dtypes) == {"a": "int", "zip": "int", "t": "string"}
     assert sorted(r.zip for r in df.collect()) == [1234, 77001]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("largest", [60, 250])
+def test_large_files_with_line_breaks_are_read_by_many_tasks(spark, tmp_path, line_end, largest):
+    # Rows made up for the test: breaks, quotes and commas in values, and a value longer than a range.
+    values = ['"a\nb"', '"say ""no"",\n""yes"""', '5" pipe', '"\n"', '""', '"""\n"""', r'"\N"', "", '"x,\n1,y"', "plain",
+              '"' + "long, \n" * 40 + '"', '"id\nno"']
+    for file in range(2):
+        rows = [f"{file * 100 + i},{v},{i % 3}" for i, v in enumerate(values * 3)]
+        text = line_end.join(['"id\nno",v,w', *rows]) + line_end
+        (tmp_path / f"{file}.csv").write_text(text, encoding="utf-8", newline="")
+    path = str(tmp_path)
+    cut = cut_large_files(spark, path, largest)
+    assert len(glob.glob(f"{cut}/part-*")) > 10
+    assert cut_large_files(spark, path) == path
+    whole, ranges = (read_csv_strings(spark, p, multi_line=True) for p in (path, cut))
+    assert whole.columns == ranges.columns and whole.count() == 72
+    assert as_bag(ranges.collect()) == as_bag(whole.collect())
